@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmart.plans import kpis, star
+from marketmart.operators.components import connected_components
+from marketmart.plans import analytics, kpis, quality, star
 from marketmart.sources import raw
 
 
@@ -147,3 +148,189 @@ def low_rated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_days_late(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.order_days_late(_star(spark, source_dir).dim_order)
+
+
+# Quality reports
+
+def source_value_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_value_quarantine(raw.Sources(spark, source_dir))
+
+
+def reference_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.reference_integrity_report(raw.Sources(spark, source_dir))
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(raw.Sources(spark, source_dir))
+
+
+def star_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.star_key_checks(_star(spark, source_dir))
+
+
+# Analyses
+
+def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.monthly_revenue_by_state(st.fact_order_item, st.dim_customer)
+
+
+def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.monthly_revenue_by_category(st.fact_order_item, st.dim_product)
+
+
+def category_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.category_share_trend(st.fact_order_item, st.dim_product)
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.seller_scorecard(st.fact_order_item, st.dim_seller,
+                                      st.sources["order_reviews"],
+                                      kpis.order_days_late(st.dim_order))
+
+
+def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.top_sellers_by_revenue(st.fact_order_item, st.dim_seller)
+
+
+def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.delivery_performance_by_state(kpis.order_days_late(st.dim_order),
+                                                   st.dim_order, st.dim_customer)
+
+
+def delivery_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.delivery_distance(st.fact_order_item, st.dim_customer, st.dim_seller,
+                                       st.dim_geolocation)
+
+
+def average_order_value_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.average_order_value_monthly(st.sources["order_lines"], st.dim_order)
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.basket_size_distribution(raw.Sources(spark, source_dir)["order_lines"])
+
+
+def installments_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.installments_by_payment_type(_star(spark, source_dir).fact_payment)
+
+
+def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.freight_ratio_by_category(st.sources["order_lines"], st.dim_product)
+
+
+def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.review_score_by_delay(st.sources["order_reviews"],
+                                           kpis.order_days_late(st.dim_order))
+
+
+def sentiment_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.sentiment_by_category(st.dim_review, st.dim_product)
+
+
+def repeat_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.repeat_customers_by_state(st.dim_order, st.dim_customer)
+
+
+def cohort_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.cohort_retention_monthly(st.dim_order, st.dim_customer)
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.rfm_segments(st.dim_order, st.dim_customer, st.fact_payment)
+
+
+def orders_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.orders_by_weekday_hour(_star(spark, source_dir).dim_order)
+
+
+def revenue_by_time_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.revenue_by_time_of_day(st.fact_order_item, st.dim_time)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = raw.Sources(spark, source_dir)
+    return analytics.payment_reconciliation(s["order_lines"], s["order_payments"])
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_response_time(raw.Sources(spark, source_dir)["order_reviews"])
+
+
+def product_rank_in_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.product_rank_in_category(st.fact_order_item, st.dim_product)
+
+
+def revenue_growth_mom(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.revenue_growth_mom(st.fact_order_item, st.dim_order)
+
+
+def state_to_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.state_to_state_flows(st.fact_order_item, st.dim_seller, st.dim_customer)
+
+
+def order_status_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_status_mix_monthly(_star(spark, source_dir).dim_order)
+
+
+def fulfillment_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fulfillment_stage_times(_star(spark, source_dir).dim_order)
+
+
+def late_delivery_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.late_delivery_by_seller(st.sources["order_lines"],
+                                             kpis.order_days_late(st.dim_order))
+
+
+def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_word_scores(raw.Sources(spark, source_dir)["order_reviews"])
+
+
+def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = raw.Sources(spark, source_dir)["order_lines"]
+    return connected_components(lines, "product_id", "order_id")
+
+
+def active_sellers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.active_sellers_monthly(_star(spark, source_dir).fact_order_item)
+
+
+def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.repeat_purchase_gaps(st.dim_order, st.dim_customer)
+
+
+def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.approx_distinct_buyers_monthly(st.dim_order, st.dim_customer)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.approx_delivery_time_quantiles(st.dim_order, st.dim_customer)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(raw.Sources(spark, source_dir)["order_lines"])
+
+
+def sample_reviews_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sample_reviews_by_score(raw.Sources(spark, source_dir)["order_reviews"])
