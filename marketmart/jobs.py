@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
-from marketmart.plans import analytics, kpis, quality, star
+from marketmart.plans import analytics, kpis, pipeline, quality, star
+from marketmart.session import output_root
+from marketmart.sources import sinks
 from marketmart.sources import raw
 
 
@@ -334,3 +336,40 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_reviews_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.sample_reviews_by_score(raw.Sources(spark, source_dir)["order_reviews"])
+
+
+# Whole jobs and sinks
+
+STAR_DATABASE = "marketmart_star"
+
+
+def _csv_folder(spark: SparkSession, csv_dir: str | None) -> str:
+    return csv_dir or f"{output_root(spark)}/marketmart_star_csv"
+
+
+def build_star_schema(spark: SparkSession, source_dir: str, csv_dir: str | None = None,
+                      database: str = STAR_DATABASE) -> DataFrame:
+    return pipeline.build_star_schema(spark, source_dir, _csv_folder(spark, csv_dir), database)
+
+
+def write_star_csv(spark: SparkSession, source_dir: str,
+                   csv_dir: str | None = None) -> DataFrame:
+    return sinks.write_star_csv(spark, pipeline.star_tables(spark, source_dir),
+                                _csv_folder(spark, csv_dir))
+
+
+def publish_star_tables(spark: SparkSession, source_dir: str,
+                        database: str = STAR_DATABASE) -> DataFrame:
+    return sinks.publish_tables(spark, pipeline.star_tables(spark, source_dir), database)
+
+
+def load_star(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Reload the report tables saved as CSV (saving them first when no folder is given)."""
+    if csv_dir is None:
+        csv_dir = _csv_folder(spark, None)
+        write_star_csv(spark, source_dir, csv_dir)
+    return sinks.loaded_star_counts(sinks.load_star(spark, csv_dir))
+
+
+def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.kpi_report_job(spark, source_dir)
