@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
-from marketmart.plans import analytics, kpis, pipeline, quality, star
-from marketmart.session import output_root
+from marketmart.plans import analytics, kpis, merges, pipeline, quality, star
+from marketmart.session import job_folder, output_root
 from marketmart.sources import sinks
 from marketmart.sources import raw
 
@@ -373,3 +373,21 @@ def load_star(spark: SparkSession, source_dir: str, csv_dir: str | None = None)
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.kpi_report_job(spark, source_dir)
+
+
+# Current-state tables
+
+def merge_order_updates(spark: SparkSession, source_dir: str,
+                        target: str | None = None) -> DataFrame:
+    """Apply all order export lines to the order table at ``target`` (new if not given)."""
+    target = target or job_folder(spark, "order_state", fresh=True)
+    return merges.merge_order_updates(spark, raw.Sources(spark, source_dir)["shop_orders"],
+                                      target)
+
+
+def merge_customer_updates(spark: SparkSession, source_dir: str,
+                           target: str | None = None) -> DataFrame:
+    """Apply all customer export lines to the customer table at ``target``."""
+    target = target or job_folder(spark, "customer_state", fresh=True)
+    return merges.merge_customer_updates(spark, raw.Sources(spark, source_dir)["buyers"],
+                                         target)

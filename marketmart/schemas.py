@@ -124,16 +124,33 @@ STAR_COLUMNS: dict[str, str] = {
 STAR_TABLES = list(STAR_COLUMNS)
 
 
-def ddl(columns: list[tuple[str, str]]) -> str:
-    """DDL text for a list of (name, type)."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns)
+_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,2)": T.DecimalType(18, 2), "decimal(28,2)": T.DecimalType(28, 2),
+}
+
+
+def struct(columns: str | list[tuple[str, str]]) -> T.StructType:
+    """A nullable StructType from "name type, ..." text or (name, type) pairs.
+
+    Only the simple types used by this package are known; no Spark session is needed.
+    """
+    if isinstance(columns, str):
+        pairs = []
+        for part in columns.replace("decimal(18, 2)", "decimal(18,2)").split(", "):
+            name, kind = part.strip().split(" ", 1)
+            pairs.append((name, kind.strip()))
+        columns = pairs
+    return T.StructType([T.StructField(n, _TYPES[k], True) for n, k in columns])
 
 
 def source_schema(table: str) -> T.StructType:
     """Declared schema of a raw source table."""
-    return T.StructType.fromDDL(ddl(SOURCE_COLUMNS[table]))
+    return struct(SOURCE_COLUMNS[table])
 
 
 def star_schema(table: str) -> T.StructType:
     """Declared schema of a star table."""
-    return T.StructType.fromDDL(STAR_COLUMNS[table])
+    return struct(STAR_COLUMNS[table])

@@ -1,0 +1,47 @@
+"""Persistent keyed tables kept as numbered Parquet snapshots under one folder.
+
+``<root>/v=<n>/`` holds the whole table after the n-th change.  A snapshot counts only
+once Spark's job commit has written its ``_SUCCESS`` marker, so a write stopped midway
+is ignored and simply redone.  Readers always take the newest committed snapshot.
+Older snapshots stay in place for time travel; removing them is left to the operator.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from marketmart.sources.raw import _hadoop_path
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _hadoop_path(spark, root)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(p):
+        m = _VERSION.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest committed snapshot, or an empty table of ``schema``."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+
+
+def write_next(df: DataFrame, root: str) -> int:
+    """Write ``df`` as the next snapshot and return its number."""
+    versions = committed_versions(df.sparkSession, root)
+    n = (versions[-1] + 1) if versions else 1
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={n}")
+    return n
