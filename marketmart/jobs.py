@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
-from marketmart.plans import analytics, kpis, merges, pipeline, quality, star
+from marketmart.plans import analytics, kpis, merges, models, pipeline, quality, star
 from marketmart.session import job_folder, output_root
 from marketmart.sources import sinks
 from marketmart.sources import raw
@@ -391,3 +391,33 @@ def merge_customer_updates(spark: SparkSession, source_dir: str,
     target = target or job_folder(spark, "customer_state", fresh=True)
     return merges.merge_customer_updates(spark, raw.Sources(spark, source_dir)["buyers"],
                                          target)
+
+
+# Models
+
+def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.review_score_model(raw.Sources(spark, source_dir)["order_reviews"])
+
+
+def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    features = models.late_delivery_features(st.dim_order, st.fact_order_item,
+                                             st.dim_customer, st.dim_seller,
+                                             st.dim_geolocation, st.dim_product)
+    return models.late_delivery_model(features)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return models.product_recommendations(st.fact_order_item, st.dim_order, st.dim_customer)
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    history = models.category_monthly_demand(st.fact_order_item, st.dim_order, st.dim_product)
+    return models.linear_trend_forecast(history)
+
+
+def zip_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return models.zip_delivery_clusters(st.dim_customer, st.dim_geolocation)

@@ -142,7 +142,7 @@ def delivery_performance_by_state(days_late: DataFrame, dim_order: DataFrame,
                  F.avg(d).alias("avg_days_late")))
 
 
-def _haversine(lat1, lng1, lat2, lng2) -> F.Column:
+def haversine_km(lat1, lng1, lat2, lng2) -> F.Column:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
@@ -175,7 +175,7 @@ def delivery_distance(fact_order_item: DataFrame, dim_customer: DataFrame,
                   "seller_id")
             .join(cgeo, "customer_zip").join(sgeo, "seller_zip")
             .select("order_id", "seller_id", "customer_zip", "seller_zip",
-                    _haversine(F.col("clat"), F.col("clng"), F.col("slat"), F.col("slng"))
+                    haversine_km(F.col("clat"), F.col("clng"), F.col("slat"), F.col("slng"))
                     .alias("distance_km")))
 
 
