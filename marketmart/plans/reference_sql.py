@@ -1,19 +1,409 @@
-"""DuckDB SQL stating the expected result of queries, for cross-engine tests.
+"""DuckDB SQL stating what queries return, for cross-engine tests.
 
-Each ``sql/<query>.sql`` file is one query over the raw tables registered as views
-under their table names.  Spark and DuckDB must give the same rows.
+Each constant is one query over the raw tables registered as views under their table
+names.  The SQL restates each result from its definition (first export line per key,
+strict time text, exact decimals) independently of the Spark plans, so a test can run
+both engines on the same tables and compare rows.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+_TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def sql_text(name: str) -> str:
-    return resources.files("marketmart.plans").joinpath("sql", f"{name}.sql").read_text()
+def _ts(c: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({c}, '{_TIME_RE}') "
+            f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+def _zip(c: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({c}, '[0-9]+(\\.0+)?') "
+            f"THEN TRY_CAST(regexp_extract({c}, '^([0-9]+)', 1) AS BIGINT) END)")
+
+
+def _dec(c: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]{{1,2}})?') "
+            f"THEN TRY_CAST({c} AS DECIMAL(18,2)) END)")
+
+
+def _whole(c: str) -> str:
+    return f"(CASE WHEN NOT isnan({c}) AND {c} = floor({c}) THEN CAST({c} AS BIGINT) END)"
+
+
+def _month(c: str) -> str:
+    return f"CAST(date_trunc('month', {c}) AS DATE)"
+
+
+def _days_late(d: str, e: str) -> str:
+    return f"CAST(floor(date_diff('microsecond', {e}, {d}) / 86400000000.0) AS BIGINT)"
+
+
+def _first(table: str, key: str) -> str:
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY {key} ORDER BY src_line) AS _rn FROM {table}) WHERE _rn = 1)")
+
+
+_TIMES = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+          "order_delivered_customer_date", "order_estimated_delivery_date"]
+
+DIM_ORDER_CTE = (
+    "dim_order AS (SELECT order_id, customer_id, order_status, "
+    + ", ".join(f"{_ts(c)} AS {c}" for c in _TIMES)
+    + f" FROM {_first('shop_orders', 'order_id')})")
+
+DIM_CUSTOMER_CTE = (
+    "dim_customer AS (SELECT customer_id, customer_unique_id, "
+    f"{_zip('customer_zip_code_prefix')} AS customer_zip_code_prefix, customer_city, "
+    f"customer_state FROM {_first('buyers', 'customer_id')})")
+
+DIM_SELLER_CTE = (
+    f"dim_seller AS (SELECT seller_id, {_zip('seller_zip_code_prefix')} AS "
+    f"seller_zip_code_prefix, seller_city, seller_state FROM {_first('sellers', 'seller_id')})")
+
+DIM_PRODUCT_CTE = (
+    "dim_product AS (SELECT p.product_id, t.product_category_name_english, "
+    + ", ".join(f"{_whole('p.' + c)} AS {c}" for c in
+                ["product_weight_g", "product_length_cm", "product_height_cm",
+                 "product_width_cm"])
+    + f" FROM {_first('products', 'product_id')} p LEFT JOIN category_translation t "
+      "ON p.product_category_name = t.product_category_name)")
+
+FACT_ORDER_ITEM_CTE = (
+    "pay AS (SELECT order_id, coalesce(sum(v), 0) AS total FROM (SELECT order_id, "
+    f"{_dec('payment_value')} AS v FROM order_payments) GROUP BY order_id), "
+    f"ord_rows AS (SELECT order_id, customer_id, {_ts('order_purchase_timestamp')} AS ts "
+    "FROM shop_orders), "
+    "fact_order_item AS (SELECT l.order_id || '_' || CAST(l.order_item_id AS VARCHAR) AS "
+    "order_item_id, l.order_id, o.customer_id, l.product_id, l.seller_id, "
+    "CAST(year(o.ts) * 10000 + month(o.ts) * 100 + day(o.ts) AS BIGINT) AS date_key, "
+    "CAST(hour(o.ts) * 10000 + minute(o.ts) * 100 + second(o.ts) AS BIGINT) AS order_time_key, "
+    "CAST(l.price AS DECIMAL(18,2)) AS price, CAST(l.freight_value AS DECIMAL(18,2)) AS "
+    "freight_value, CAST(p.total AS DECIMAL(18,2)) AS total_order_value, "
+    f"{_ts('l.shipping_limit_date')} AS shipping_limit_date "
+    "FROM order_lines l LEFT JOIN ord_rows o ON l.order_id = o.order_id "
+    "LEFT JOIN pay p ON l.order_id = p.order_id)")
+
+FACT_PAYMENT_CTE = (
+    "fact_payment AS (SELECT order_id || '_' || CAST(payment_sequential AS VARCHAR) AS "
+    "payment_id, order_id, payment_sequential, payment_type, payment_installments, "
+    f"{_dec('payment_value')} AS payment_value FROM order_payments)")
+
+_BLANK = "'[\\t\\n\\v\\f\\r \\x{85}\\p{Z}]*'"
+
+SENTIMENT_CTE = (
+    "rv AS (SELECT DISTINCT src_line, review_id, review_comment_message AS m FROM "
+    "order_reviews), "
+    "tk AS (SELECT src_line, regexp_extract_all(lower(m), '\\p{L}+') AS toks FROM rv "
+    f"WHERE m IS NOT NULL AND NOT regexp_full_match(m, {_BLANK})), "
+    "ex AS (SELECT src_line, toks[i] AS tok, CASE WHEN i > 1 THEN toks[i - 1] END AS prev "
+    "FROM tk, range(1, len(tk.toks) + 1) AS r(i)), "
+    "lex AS (SELECT lower(term) AS term, polarity, multiplier FROM review_lexicon), "
+    "contrib AS (SELECT ex.src_line, CASE WHEN m.multiplier IS NULL THEN "
+    "CAST(p.polarity AS DECIMAL(12,8)) ELSE greatest(-1, least(1, "
+    "CAST(p.polarity AS DECIMAL(12,8)) * CAST(m.multiplier AS DECIMAL(12,8)))) END AS w "
+    "FROM ex JOIN lex p ON p.term = ex.tok AND p.polarity IS NOT NULL "
+    "LEFT JOIN lex m ON m.term = ex.prev AND m.multiplier IS NOT NULL), "
+    "sums AS (SELECT src_line, sum(w) AS s, count(w) AS n FROM contrib GROUP BY src_line), "
+    "sentiment AS (SELECT rv.src_line, rv.review_id, CASE WHEN coalesce(n, 0) = 0 THEN "
+    "'Neutral' WHEN s > 0.1 * n THEN 'Positive' WHEN s < -0.1 * n THEN 'Negative' "
+    "ELSE 'Neutral' END AS sentiment_label, CASE WHEN coalesce(n, 0) = 0 THEN 0.0 ELSE "
+    "CAST(round_even(s / n, 4) AS DOUBLE) END AS sentiment_score "
+    "FROM rv LEFT JOIN sums USING (src_line))")
+
+DIM_REVIEW_CTE = (
+    SENTIMENT_CTE + ", "
+    "prods AS (SELECT DISTINCT order_id, product_id FROM order_lines), "
+    "dim_review AS (SELECT r.review_id, r.order_id, p.product_id, r.review_score, "
+    "r.review_comment_title, r.review_comment_message, s.sentiment_label, "
+    f"s.sentiment_score, {_ts('r.review_creation_date')} AS review_creation_date, "
+    f"{_ts('r.review_answer_timestamp')} AS review_answer_timestamp FROM order_reviews r "
+    "LEFT JOIN sentiment s ON r.src_line = s.src_line LEFT JOIN prods p "
+    "ON r.order_id = p.order_id)")
+
+DAYS_LATE_CTE = (
+    "order_days_late AS (SELECT order_id, "
+    f"{_month('order_purchase_timestamp')} AS purchase_month, "
+    f"{_days_late('order_delivered_customer_date', 'order_estimated_delivery_date')} AS "
+    "days_late FROM dim_order WHERE order_status = 'delivered' AND "
+    "order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT "
+    "NULL), late_b AS (SELECT *, CASE WHEN days_late <= 0 THEN 'On Time' WHEN days_late <= 7 "
+    "THEN '1–7 days late' ELSE '7+ days late' END AS delivery_status FROM order_days_late)")
+
+
+def _trim(cte: str) -> str:
+    return (f"SELECT * EXCLUDE (_lo, _hi) FROM (SELECT *, min(month) OVER () AS _lo, "
+            f"max(month) OVER () AS _hi FROM {cte}) WHERE month > _lo AND month < _hi")
+
+
+DIM_ORDER = f"WITH {DIM_ORDER_CTE} SELECT * FROM dim_order"
+DIM_CUSTOMER = f"WITH {DIM_CUSTOMER_CTE} SELECT * FROM dim_customer"
+DIM_SELLER = f"WITH {DIM_SELLER_CTE} SELECT * FROM dim_seller"
+DIM_PRODUCT = f"WITH {DIM_PRODUCT_CTE} SELECT * FROM dim_product"
+FACT_ORDER_ITEM = f"WITH {FACT_ORDER_ITEM_CTE} SELECT * FROM fact_order_item"
+FACT_PAYMENT = f"WITH {FACT_PAYMENT_CTE} SELECT * FROM fact_payment"
+SCORE_REVIEW_SENTIMENT = f"WITH {SENTIMENT_CTE} SELECT * FROM sentiment"
+DIM_REVIEW = f"WITH {DIM_REVIEW_CTE} SELECT * FROM dim_review"
+
+DIM_DATE = (
+    f"WITH d AS (SELECT DISTINCT CAST({_ts('order_purchase_timestamp')} AS DATE) AS full_date "
+    "FROM shop_orders) SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + "
+    "day(full_date) AS BIGINT) AS date_key, full_date, CAST(year(full_date) AS INT) AS year, "
+    "CAST(quarter(full_date) AS INT) AS quarter, CAST(month(full_date) AS INT) AS month, "
+    "strftime(full_date, '%B') AS month_name, CAST(isodow(full_date) - 1 AS INT) AS "
+    "day_of_week, strftime(full_date, '%A') AS day_name, isodow(full_date) >= 6 AS "
+    "is_weekend FROM d WHERE full_date IS NOT NULL")
+
+DIM_TIME = (
+    f"WITH t AS (SELECT DISTINCT hour(x) AS h, minute(x) AS mi, second(x) AS s FROM "
+    f"(SELECT {_ts('order_purchase_timestamp')} AS x FROM shop_orders) WHERE x IS NOT NULL) "
+    "SELECT CAST(h * 10000 + mi * 100 + s AS BIGINT) AS time_key, "
+    "lpad(CAST(h AS VARCHAR), 2, '0') || ':' || lpad(CAST(mi AS VARCHAR), 2, '0') || ':' || "
+    "lpad(CAST(s AS VARCHAR), 2, '0') AS full_time, CAST(h AS INT) AS hour, "
+    "CAST(mi AS INT) AS minute, CAST(s AS INT) AS second, CASE WHEN h BETWEEN 5 AND 11 THEN "
+    "'Morning' WHEN h BETWEEN 12 AND 16 THEN 'Afternoon' WHEN h BETWEEN 17 AND 20 THEN "
+    "'Evening' ELSE 'Night' END AS time_of_day FROM t")
+
+DIM_GEOLOCATION = (
+    f"WITH g AS (SELECT {_zip('geolocation_zip_code_prefix')} AS z, * FROM geolocation) "
+    "SELECT z AS zip_code_prefix, "
+    "CAST(round_even(avg(CAST(geolocation_lat AS DECIMAL(30,15))), 6) AS DOUBLE) AS "
+    "geolocation_lat, CAST(round_even(avg(CAST(geolocation_lng AS DECIMAL(30,15))), 6) AS "
+    "DOUBLE) AS geolocation_lng, arg_min(geolocation_city, src_line) FILTER (WHERE "
+    "geolocation_city IS NOT NULL) AS geolocation_city, arg_min(geolocation_state, src_line) "
+    "FILTER (WHERE geolocation_state IS NOT NULL) AS geolocation_state FROM g "
+    "WHERE z IS NOT NULL GROUP BY z")
+
+MONTHLY_REVENUE = (
+    f"WITH {DIM_ORDER_CTE}, {FACT_ORDER_ITEM_CTE}, m AS (SELECT "
+    f"{_month('o.order_purchase_timestamp')} AS month, CAST(sum(f.price) AS DECIMAL(28,2)) "
+    "AS revenue FROM fact_order_item f JOIN dim_order o ON f.order_id = o.order_id WHERE "
+    "o.order_purchase_timestamp IS NOT NULL GROUP BY 1) " + _trim("m"))
+
+MONTHLY_ORDER_VOLUME = (
+    f"WITH {DIM_ORDER_CTE}, m AS (SELECT {_month('order_purchase_timestamp')} AS month, "
+    "count(DISTINCT order_id) AS order_count FROM dim_order WHERE order_purchase_timestamp "
+    "IS NOT NULL GROUP BY 1) " + _trim("m"))
+
+MONTHLY_NEW_CUSTOMERS = (
+    f"WITH {DIM_ORDER_CTE}, f AS (SELECT customer_id, min(order_purchase_timestamp) AS t "
+    "FROM dim_order WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1), m AS (SELECT "
+    f"{_month('t')} AS month, count(customer_id) AS new_customers FROM f GROUP BY 1) "
+    + _trim("m"))
+
+TOP_CATEGORIES_BY_REVENUE = (
+    f"WITH {DIM_PRODUCT_CTE}, {FACT_ORDER_ITEM_CTE} SELECT p.product_category_name_english "
+    "AS category, CAST(sum(f.price) AS DECIMAL(28,2)) AS revenue FROM fact_order_item f "
+    "JOIN dim_product p ON f.product_id = p.product_id WHERE "
+    "p.product_category_name_english IS NOT NULL GROUP BY 1 ORDER BY revenue DESC, "
+    "category LIMIT 10")
+
+TOP_STATES_BY_ORDERS = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE} SELECT c.customer_state, "
+    "count(DISTINCT o.order_id) AS order_count FROM dim_order o JOIN dim_customer c ON "
+    "o.customer_id = c.customer_id WHERE c.customer_state IS NOT NULL GROUP BY 1 ORDER BY "
+    "order_count DESC, customer_state LIMIT 15")
+
+PAYMENT_MIX = (
+    f"WITH {FACT_PAYMENT_CTE}, t AS (SELECT payment_type, CAST(coalesce(sum(payment_value), "
+    "0) AS DECIMAL(28,2)) AS payment_value FROM fact_payment WHERE payment_type IS NOT NULL "
+    "GROUP BY 1) SELECT payment_type, payment_value, CASE WHEN sum(payment_value) OVER () = 0 "
+    "THEN NULL ELSE 100.0 * CAST(payment_value AS DOUBLE) / CAST(sum(payment_value) OVER () "
+    "AS DOUBLE) END AS pct FROM t")
+
+ORDER_DAYS_LATE = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE} SELECT order_id, purchase_month, days_late, "
+    "delivery_status FROM late_b")
+
+DELIVERY_PERFORMANCE = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, b(delivery_status) AS (VALUES ('On Time'), "
+    "('1–7 days late'), ('7+ days late')), c AS (SELECT b.delivery_status, count(l.order_id) "
+    "AS order_count FROM b LEFT JOIN late_b l USING (delivery_status) GROUP BY 1) "
+    "SELECT delivery_status, order_count, CASE WHEN sum(order_count) OVER () = 0 THEN NULL "
+    "ELSE 100.0 * order_count / sum(order_count) OVER () END AS pct FROM c")
+
+MONTHLY_DELIVERY_DELAY = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, m AS (SELECT purchase_month AS month, "
+    "avg(days_late) AS avg_days_late, avg(days_late) > 0 AS is_late FROM late_b WHERE "
+    "purchase_month IS NOT NULL GROUP BY 1) " + _trim("m"))
+
+REVIEW_SCORE_DISTRIBUTION = (
+    f"WITH {DIM_REVIEW_CTE} SELECT review_score, count(*) AS review_count FROM dim_review "
+    "WHERE review_score IS NOT NULL GROUP BY 1")
+
+LOW_REVIEW_SHARE = (
+    f"WITH {DIM_REVIEW_CTE} SELECT CASE WHEN count(review_score) = 0 THEN NULL ELSE "
+    "100.0 * count_if(review_score IN (1, 2)) / count(review_score) END AS pct_low "
+    "FROM dim_review")
+
+CUSTOMER_RETENTION = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, p AS (SELECT c.customer_unique_id, "
+    "count(DISTINCT o.order_id) AS n FROM dim_order o JOIN dim_customer c ON o.customer_id = "
+    "c.customer_id GROUP BY 1), s AS (SELECT 'One-time' AS segment, count_if(n = 1) AS "
+    "customers FROM p UNION ALL SELECT 'Repeat (2+)', count_if(n >= 2) FROM p) SELECT "
+    "segment, customers, CASE WHEN sum(customers) OVER () = 0 THEN NULL ELSE 100.0 * "
+    "customers / sum(customers) OVER () END AS pct FROM s")
+
+SENTIMENT_BREAKDOWN = (
+    f"WITH {DIM_REVIEW_CTE}, c AS (SELECT sentiment_label, count(*) AS review_count FROM "
+    "dim_review GROUP BY 1) SELECT sentiment_label, review_count, 100.0 * review_count / "
+    "sum(review_count) OVER () AS pct FROM c")
+
+LOW_RATED_CATEGORIES = (
+    f"WITH {DIM_REVIEW_CTE}, {DIM_PRODUCT_CTE}, c AS (SELECT "
+    "p.product_category_name_english AS category, count(r.review_score) AS total_reviews, "
+    "count_if(r.review_score <= 2) AS low_reviews FROM dim_review r JOIN dim_product p ON "
+    "r.product_id = p.product_id WHERE p.product_category_name_english IS NOT NULL GROUP BY 1) "
+    "SELECT category, total_reviews, low_reviews, 100.0 * low_reviews / total_reviews AS "
+    "pct_low FROM c WHERE total_reviews >= 100 ORDER BY pct_low DESC, category LIMIT 10")
+
+MONTHLY_REVENUE_BY_STATE = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, {DIM_CUSTOMER_CTE} SELECT make_date(CAST(date_key // "
+    "10000 AS INT), CAST(date_key // 100 % 100 AS INT), 1) AS month, c.customer_state, "
+    "CAST(sum(f.price) AS DECIMAL(28,2)) AS revenue, count(DISTINCT f.order_id) AS "
+    "order_count FROM fact_order_item f JOIN dim_customer c ON f.customer_id = "
+    "c.customer_id WHERE f.date_key IS NOT NULL AND c.customer_state IS NOT NULL "
+    "GROUP BY 1, 2")
+
+MONTHLY_REVENUE_BY_CATEGORY = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, {DIM_PRODUCT_CTE} SELECT make_date(CAST(date_key // "
+    "10000 AS INT), CAST(date_key // 100 % 100 AS INT), 1) AS month, "
+    "p.product_category_name_english AS category, CAST(sum(f.price) AS DECIMAL(28,2)) AS "
+    "revenue, count(*) AS item_count FROM fact_order_item f JOIN dim_product p ON "
+    "f.product_id = p.product_id WHERE f.date_key IS NOT NULL AND "
+    "p.product_category_name_english IS NOT NULL GROUP BY 1, 2")
+
+CATEGORY_SHARE_TREND = (
+    f"WITH m AS ({MONTHLY_REVENUE_BY_CATEGORY}) SELECT month, category, revenue, "
+    "CASE WHEN sum(revenue) OVER (PARTITION BY month) = 0 THEN NULL ELSE 100.0 * "
+    "CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END "
+    "AS month_share, CAST(rank() OVER (PARTITION BY month ORDER BY revenue DESC) AS INT) "
+    "AS rank_in_month FROM m")
+
+TOP_SELLERS_BY_REVENUE = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, {DIM_SELLER_CTE}, s AS (SELECT seller_id, "
+    "CAST(sum(price) AS DECIMAL(28,2)) AS revenue, count(DISTINCT order_id) AS order_count "
+    "FROM fact_order_item GROUP BY 1 ORDER BY revenue DESC, seller_id LIMIT 20) SELECT "
+    "s.seller_id, d.seller_state, s.revenue, s.order_count FROM s LEFT JOIN dim_seller d "
+    "ON s.seller_id = d.seller_id")
+
+DELIVERY_PERFORMANCE_BY_STATE = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, {DAYS_LATE_CTE} SELECT c.customer_state, "
+    "count(*) AS order_count, count_if(days_late <= 0) AS on_time, count_if(days_late "
+    "BETWEEN 1 AND 7) AS late_1_7, count_if(days_late >= 8) AS late_8_plus, avg(days_late) "
+    "AS avg_days_late FROM late_b l JOIN dim_order o ON l.order_id = o.order_id JOIN "
+    "dim_customer c ON o.customer_id = c.customer_id WHERE c.customer_state IS NOT NULL "
+    "GROUP BY 1")
+
+BASKET_SIZE_DISTRIBUTION = (
+    "WITH o AS (SELECT order_id, count(DISTINCT order_item_id) AS items FROM order_lines "
+    "GROUP BY 1), c AS (SELECT items, count(*) AS order_count FROM o GROUP BY 1) SELECT "
+    "items, order_count, 100.0 * order_count / sum(order_count) OVER () AS pct FROM c")
+
+INSTALLMENTS_BY_PAYMENT_TYPE = (
+    f"WITH {FACT_PAYMENT_CTE} SELECT payment_type, payment_installments, count(*) AS "
+    "payment_count, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(28,2)) AS total_value, "
+    "avg(CAST(payment_value AS DOUBLE)) AS avg_value FROM fact_payment WHERE payment_type "
+    "IS NOT NULL AND payment_installments IS NOT NULL GROUP BY 1, 2")
+
+REVIEW_SCORE_BY_DELAY = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, b(delivery_status) AS (VALUES ('On Time'), "
+    "('1–7 days late'), ('7+ days late')), r AS (SELECT DISTINCT src_line, order_id, "
+    "review_score FROM order_reviews WHERE review_score IS NOT NULL), j AS (SELECT "
+    "l.delivery_status, r.review_score FROM r JOIN late_b l ON r.order_id = l.order_id) "
+    "SELECT b.delivery_status, count(j.review_score) AS review_count, avg(j.review_score) "
+    "AS avg_score, CASE WHEN count(j.review_score) = 0 THEN NULL ELSE 100.0 * "
+    "count_if(j.review_score IN (1, 2)) / count(j.review_score) END AS pct_low FROM b LEFT "
+    "JOIN j USING (delivery_status) GROUP BY 1")
+
+ORDERS_BY_WEEKDAY_HOUR = (
+    f"WITH {DIM_ORDER_CTE} SELECT CAST(isodow(order_purchase_timestamp) - 1 AS INT) AS "
+    "day_of_week, CAST(hour(order_purchase_timestamp) AS INT) AS hour, count(DISTINCT "
+    "order_id) AS order_count FROM dim_order WHERE order_purchase_timestamp IS NOT NULL "
+    "GROUP BY 1, 2")
+
+ORDER_STATUS_MIX_MONTHLY = (
+    f"WITH {DIM_ORDER_CTE}, c AS (SELECT {_month('order_purchase_timestamp')} AS month, "
+    "order_status, count(*) AS order_count FROM dim_order WHERE order_purchase_timestamp IS "
+    "NOT NULL GROUP BY 1, 2) SELECT month, order_status, order_count, 100.0 * order_count / "
+    "sum(order_count) OVER (PARTITION BY month) AS pct FROM c")
+
+PAYMENT_RECONCILIATION = (
+    "WITH l AS (SELECT order_id, sum(coalesce(CAST(price AS DECIMAL(18,2)), 0) + "
+    "coalesce(CAST(freight_value AS DECIMAL(18,2)), 0)) AS it FROM (SELECT DISTINCT "
+    "order_id, price, freight_value, src_line FROM order_lines) GROUP BY 1), p AS (SELECT "
+    f"order_id, coalesce(sum({_dec('payment_value')}), 0) AS pt FROM (SELECT DISTINCT "
+    "order_id, payment_value, src_line FROM order_payments) GROUP BY 1), j AS (SELECT "
+    "coalesce(l.order_id, p.order_id) AS order_id, CAST(coalesce(it, 0) AS DECIMAL(28,2)) "
+    "AS items_total, CAST(coalesce(pt, 0) AS DECIMAL(28,2)) AS paid_total, l.order_id IS "
+    "NOT NULL AS has_lines, p.order_id IS NOT NULL AS has_payments FROM l FULL JOIN p ON "
+    "l.order_id = p.order_id) SELECT order_id, items_total, paid_total, CAST(paid_total - "
+    "items_total AS DECIMAL(28,2)) AS difference, has_lines, has_payments FROM j WHERE "
+    "paid_total <> items_total")
+
+REVENUE_BY_TIME_OF_DAY = (
+    f"WITH {FACT_ORDER_ITEM_CTE} SELECT CASE WHEN order_time_key // 10000 BETWEEN 5 AND 11 "
+    "THEN 'Morning' WHEN order_time_key // 10000 BETWEEN 12 AND 16 THEN 'Afternoon' WHEN "
+    "order_time_key // 10000 BETWEEN 17 AND 20 THEN 'Evening' ELSE 'Night' END AS "
+    "time_of_day, count(*) AS item_count, CAST(sum(price) AS DECIMAL(28,2)) AS revenue "
+    "FROM fact_order_item WHERE order_time_key IS NOT NULL GROUP BY 1")
+
+REVENUE_GROWTH_MOM = (
+    f"WITH {DIM_ORDER_CTE}, {FACT_ORDER_ITEM_CTE}, m AS (SELECT "
+    f"{_month('o.order_purchase_timestamp')} AS month, CAST(sum(f.price) AS DECIMAL(28,2)) "
+    "AS revenue FROM fact_order_item f JOIN dim_order o ON f.order_id = o.order_id WHERE "
+    "o.order_purchase_timestamp IS NOT NULL GROUP BY 1) SELECT a.month, a.revenue, "
+    "b.revenue AS prev_revenue, CASE WHEN b.revenue IS NULL OR b.revenue = 0 THEN NULL "
+    "ELSE 100.0 * CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS "
+    "growth_pct FROM m a LEFT JOIN m b ON b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)")
+
+REVIEW_RESPONSE_TIME = (
+    f"WITH r AS (SELECT DISTINCT src_line, {_ts('review_creation_date')} AS c, "
+    f"{_ts('review_answer_timestamp')} AS a FROM order_reviews) SELECT {_month('c')} AS "
+    "month, count(*) AS review_count, count(a) AS answered, avg(date_diff('microsecond', "
+    "c, a) / 3600000000.0) AS avg_response_hours FROM r WHERE c IS NOT NULL GROUP BY 1")
+
+QUERIES: dict[str, str] = {
+    "dim_order": DIM_ORDER,
+    "dim_customer": DIM_CUSTOMER,
+    "dim_seller": DIM_SELLER,
+    "dim_product": DIM_PRODUCT,
+    "dim_date": DIM_DATE,
+    "dim_time": DIM_TIME,
+    "dim_geolocation": DIM_GEOLOCATION,
+    "dim_review": DIM_REVIEW,
+    "fact_order_item": FACT_ORDER_ITEM,
+    "fact_payment": FACT_PAYMENT,
+    "score_review_sentiment": SCORE_REVIEW_SENTIMENT,
+    "monthly_revenue": MONTHLY_REVENUE,
+    "monthly_order_volume": MONTHLY_ORDER_VOLUME,
+    "monthly_new_customers": MONTHLY_NEW_CUSTOMERS,
+    "top_categories_by_revenue": TOP_CATEGORIES_BY_REVENUE,
+    "top_states_by_orders": TOP_STATES_BY_ORDERS,
+    "payment_mix": PAYMENT_MIX,
+    "order_days_late": ORDER_DAYS_LATE,
+    "delivery_performance": DELIVERY_PERFORMANCE,
+    "monthly_delivery_delay": MONTHLY_DELIVERY_DELAY,
+    "review_score_distribution": REVIEW_SCORE_DISTRIBUTION,
+    "low_review_share": LOW_REVIEW_SHARE,
+    "customer_retention": CUSTOMER_RETENTION,
+    "sentiment_breakdown": SENTIMENT_BREAKDOWN,
+    "low_rated_categories": LOW_RATED_CATEGORIES,
+    "monthly_revenue_by_state": MONTHLY_REVENUE_BY_STATE,
+    "monthly_revenue_by_category": MONTHLY_REVENUE_BY_CATEGORY,
+    "category_share_trend": CATEGORY_SHARE_TREND,
+    "top_sellers_by_revenue": TOP_SELLERS_BY_REVENUE,
+    "delivery_performance_by_state": DELIVERY_PERFORMANCE_BY_STATE,
+    "basket_size_distribution": BASKET_SIZE_DISTRIBUTION,
+    "installments_by_payment_type": INSTALLMENTS_BY_PAYMENT_TYPE,
+    "review_score_by_delay": REVIEW_SCORE_BY_DELAY,
+    "orders_by_weekday_hour": ORDERS_BY_WEEKDAY_HOUR,
+    "order_status_mix_monthly": ORDER_STATUS_MIX_MONTHLY,
+    "payment_reconciliation": PAYMENT_RECONCILIATION,
+    "revenue_by_time_of_day": REVENUE_BY_TIME_OF_DAY,
+    "revenue_growth_mom": REVENUE_GROWTH_MOM,
+    "review_response_time": REVIEW_RESPONSE_TIME,
+}
 
 
 def all_sql() -> dict[str, str]:
-    folder = resources.files("marketmart.plans").joinpath("sql")
-    return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name)
-            if p.name.endswith(".sql")}
+    return dict(QUERIES)
