@@ -37,9 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     session has none (a local test session), the caller must set one first.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+    else:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
