@@ -35,13 +35,23 @@ def parse_timestamp(c: str | Column) -> Column:
     return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def _bad_time_text(c: Column) -> Column:
+    return c.isNotNull() & (c != "") & (~c.rlike(TIME_PATTERN)
+                                        | c.try_cast("timestamp_ntz").isNull())
+
+
 def strict_timestamp(c: str | Column, what: str) -> Column:
     """Like ``parse_timestamp`` but any non-empty invalid text fails the query."""
     c = _col(c)
-    parsed = c.try_cast("timestamp_ntz")
-    bad = c.isNotNull() & (c != "") & (~c.rlike(TIME_PATTERN) | parsed.isNull())
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c))) \
-        .when(c.rlike(TIME_PATTERN), parsed).cast("timestamp_ntz")
+    return F.when(_bad_time_text(c), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c))) \
+        .when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz")).cast("timestamp_ntz")
+
+
+def require_timestamp_text(c: str | Column, what: str) -> Column:
+    """A row predicate: true for null, empty or valid time text; raises otherwise."""
+    c = _col(c)
+    return F.when(_bad_time_text(c), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c))
+                  ).otherwise(F.lit(True))
 
 
 def is_zip_prefix(c: str | Column) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmart import functions as mf
+from marketmart.functions.parse import require_timestamp_text
 from marketmart.schemas import STAR_TABLES, star_schema
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -94,8 +96,6 @@ def load_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     In ``dim_order`` the purchase, delivered and estimated times are read as text and
     parsed strictly: a non-empty value that is not a valid time raises when evaluated.
     """
-    from marketmart.functions.parse import strict_timestamp
-
     out = {}
     for name in REPORT_TABLES:
         schema = star_schema(name)
@@ -103,10 +103,14 @@ def load_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             as_text = T.StructType([
                 T.StructField(f.name, T.StringType()) if f.name in STRICT_ORDER_TIMES else f
                 for f in schema.fields])
-            df = read_csv(spark, f"{folder.rstrip('/')}/{name}", as_text)
-            df = df.select(*[strict_timestamp(f.name, f.name).alias(f.name)
-                             if f.name in STRICT_ORDER_TIMES else F.col(f.name)
-                             for f in schema.fields])
+            text = read_csv(spark, f"{folder.rstrip('/')}/{name}", as_text)
+            # A filter that raises on bad text: every query over the table evaluates it.
+            valid = F.lit(True)
+            for c in STRICT_ORDER_TIMES:
+                valid = valid & require_timestamp_text(c, c)
+            df = text.where(valid).select(*[mf.parse_timestamp(f.name).alias(f.name)
+                                            if f.name in STRICT_ORDER_TIMES else F.col(f.name)
+                                            for f in schema.fields])
         else:
             df = read_csv(spark, f"{folder.rstrip('/')}/{name}", schema)
         out[name] = df
@@ -114,10 +118,9 @@ def load_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def loaded_star_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts of reloaded tables; every column is evaluated, so bad values fail."""
+    """Row counts of reloaded tables (bad order times fail the count)."""
     parts = []
     for name, df in tables.items():
-        every_value = F.struct(*[F.col(c) for c in df.columns])
-        parts.append(df.agg(F.count(every_value).alias("row_count"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     return _union(parts)
