@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
-from marketmart.plans import analytics, kpis, merges, models, pipeline, quality, star
+from marketmart.plans import analytics, incremental, kpis, merges, models, pipeline, quality, star
 from marketmart.session import job_folder, output_root
 from marketmart.sources import sinks
 from marketmart.sources import raw
@@ -421,3 +421,11 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def zip_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     st = _star(spark, source_dir)
     return models.zip_delivery_clusters(st.dim_customer, st.dim_geolocation)
+
+
+def refresh_star_incremental(spark: SparkSession, source_dir: str,
+                             state_dir: str | None = None) -> DataFrame:
+    """Merge the folder's not yet processed lines into the star state at ``state_dir``."""
+    state_dir = state_dir or job_folder(spark, "star_refresh", fresh=True)
+    sources = raw.Sources(spark, source_dir)
+    return incremental.StarRefresh(spark, state_dir).run({t: sources[t] for t in sources})

@@ -40,10 +40,13 @@ def score_messages(df: DataFrame, lexicon: DataFrame, keys: Sequence[str],
     keys = list(keys)
     text = F.col(text_col)
     tokens = F.when(is_blank(text), F.array().cast("array<string>")).otherwise(word_tokens(text))
-    pairs = F.transform(tokens, lambda t, i: F.struct(
-        t.alias("tok"), F.when(i > 0, F.get(tokens, i - 1)).alias("prev")))
-    exploded = df.select(*keys, F.explode_outer(pairs).alias("p")).select(
-        *keys, F.col("p.tok").alias("tok"), F.col("p.prev").alias("prev"))
+    # Tokens are projected once; each token is then paired with its predecessor.
+    toks = F.col("_toks")
+    pairs = F.transform(toks, lambda t, i: F.struct(
+        t.alias("tok"), F.when(i > 0, F.get(toks, i - 1)).alias("prev")))
+    exploded = (df.select(*keys, tokens.alias("_toks"))
+                .select(*keys, F.explode_outer(pairs).alias("p"))
+                .select(*keys, F.col("p.tok").alias("tok"), F.col("p.prev").alias("prev")))
 
     terms = lexicon.select(F.lower("term").alias("term"), "polarity", "multiplier")
     polar = small_lookup(terms.filter(F.col("polarity").isNotNull())
