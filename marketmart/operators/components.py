@@ -10,8 +10,8 @@ Min-label propagation over the item-group membership graph with pointer jumping:
 4. repeat until no label changes.
 
 Labels only decrease, so the result is the smallest item id of each component.  Every
-round is cut from its lineage with a reliable checkpoint in the session's checkpoint
-folder, so a lost executor recomputes at most one round.
+round's labels are cut from their lineage with a reliable checkpoint in the session's
+shared checkpoint folder, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -25,12 +25,11 @@ from marketmart.session import checkpoint_root
 def connected_components(memberships: DataFrame, item_col: str, group_col: str,
                          max_rounds: int = 60) -> DataFrame:
     """Return (item, component_id, component_size) for every item of ``memberships``."""
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(memberships.sparkSession)
     pairs = (memberships.select(F.col(item_col).alias("item"), F.col(group_col).alias("grp"))
              .where(F.col("item").isNotNull() & F.col("grp").isNotNull())
              .distinct().checkpoint())
-    labels = pairs.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
+    labels = pairs.select("item").distinct().withColumn("label", F.col("item"))
 
     for _ in range(max_rounds):
         group_label = (pairs.join(labels, "item")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
+# Lookups whose estimated size is at most this many bytes may be broadcast to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def _ordered(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -61,11 +61,20 @@ def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def small_lookup(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast only after checking that it holds at most ``limit`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan; for scans, filters and projections of
+    files it is an upper bound of the data read."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    A larger lookup is returned unmarked, so the planner falls back to a shuffle join.
+
+def small_lookup(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark a lookup for broadcast only when its estimated size is at most ``max_bytes``.
+
+    A larger lookup is returned unmarked: the planner then uses a shuffle join, which
+    adaptive execution may still turn into a broadcast from the sizes seen at run time.
+    Checking costs no Spark job.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
+

@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_smaller(df: DataFrame, value_col: str, out_col: str = "smaller",
-                  ranges: int = 64) -> tuple[DataFrame, F.Column]:
-    """Return ``df`` with ``out_col`` added, and a column holding the non-null row total.
-
-    Rows with a null value get a null count and are not counted for others.
-    """
+def rank_of_values(df: DataFrame, value_col: str, ranges: int = 64) -> DataFrame:
+    """One row per distinct non-null value: ``smaller`` rows have a strictly smaller value,
+    ``total`` rows have a value at all."""
     v = F.col(value_col)
     counts = df.where(v.isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_c"))
     probs = [i / ranges for i in range(1, ranges)]
@@ -34,11 +31,21 @@ def count_smaller(df: DataFrame, value_col: str, out_col: str = "smaller",
     within = bucketed.withColumn("_in", F.coalesce(F.sum("_c").over(before), F.lit(0)))
     totals = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bt"))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most ``ranges`` rows: one per value range.
     offsets = totals.select(
         "_b", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy()).alias("_n"))
-    ranked = (within.join(F.broadcast(offsets), "_b")
-              .select(value_col, (F.col("_off") + F.col("_in")).cast("bigint").alias(out_col),
-                      F.col("_n").alias(f"{out_col}_total")))
-    out = df.join(ranked, value_col, "left")
-    return out, F.col(f"{out_col}_total")
+        F.sum("_bt").over(Window.partitionBy()).alias("total"))
+    return (within.join(F.broadcast(offsets), "_b")
+            .select(value_col, (F.col("_off") + F.col("_in")).cast("bigint").alias("smaller"),
+                    F.col("total").cast("bigint")))
+
+
+def count_smaller(df: DataFrame, value_col: str, out_col: str = "smaller",
+                  ranges: int = 64) -> tuple[DataFrame, F.Column]:
+    """Return ``df`` with ``out_col`` added, and a column holding the non-null row total.
+
+    Rows with a null value get a null count and are not counted for others.
+    """
+    ranked = rank_of_values(df, value_col, ranges).select(
+        value_col, F.col("smaller").alias(out_col), F.col("total").alias(f"{out_col}_total"))
+    return df.join(ranked, value_col, "left"), F.col(f"{out_col}_total")

@@ -19,8 +19,9 @@ from marketmart import functions as mf
 from marketmart.functions.calendar import LATENESS_BUCKETS
 from marketmart.operators.frames import share_of_total, small_lookup, top_n
 from marketmart.operators.heavy_hitters import frequent_items
-from marketmart.operators.ranks import count_smaller
+from marketmart.operators.ranks import rank_of_values
 from marketmart.plans.kpis import DELIVERED, monthly_item_revenue, order_months
+from marketmart.session import checkpoint_root
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -313,21 +314,23 @@ def rfm_segments(dim_order: DataFrame, dim_customer: DataFrame,
                        F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,2)")
                        .alias("monetary")))
     ref_day = F.date_add(last_day.select("d").scalar(), 1)
-    scored = per_person.withColumn("recency_days",
-                                   F.datediff(ref_day, F.col("last_day")).cast("int"))
-    scored = scored.withColumn("_neg_recency", -F.col("recency_days"))
-
-    def score(smaller: str, total: F.Column) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(smaller) / total)).cast("int")
-
-    scored, n = count_smaller(scored, "_neg_recency", "_r")
-    scored = scored.withColumn("r_score", score("_r", n))
-    scored, n = count_smaller(scored, "frequency", "_f")
-    scored = scored.withColumn("f_score", score("_f", n))
-    scored, n = count_smaller(scored, "monetary", "_m")
-    scored = scored.withColumn("m_score", score("_m", n))
-    return scored.select("customer_unique_id", "recency_days", "frequency", "monetary",
-                         "r_score", "f_score", "m_score")
+    # One row per person; written once to the checkpoint folder so that the three rank
+    # computations below read it instead of recomputing the joins.
+    checkpoint_root(dim_order.sparkSession)
+    people = (per_person.withColumn("recency_days", F.datediff(ref_day, F.col("last_day"))
+                                    .cast("int"))
+              .withColumn("_neg_recency", -F.col("recency_days"))
+              .select("customer_unique_id", "recency_days", "_neg_recency", "frequency",
+                      "monetary").checkpoint())
+    out = people
+    for value, score in (("_neg_recency", "r_score"), ("frequency", "f_score"),
+                         ("monetary", "m_score")):
+        ranks = rank_of_values(people, value)
+        out = out.join(ranks.select(value, (F.lit(1) + F.floor(
+            F.lit(5) * F.col("smaller") / F.col("total"))).cast("int").alias(score)),
+            value, "left")
+    return out.select("customer_unique_id", "recency_days", "frequency", "monetary",
+                      "r_score", "f_score", "m_score")
 
 
 def orders_by_weekday_hour(dim_order: DataFrame) -> DataFrame:
@@ -343,8 +346,9 @@ def revenue_by_time_of_day(fact_order_item: DataFrame, dim_time: DataFrame) -> D
     per_key = (fact_order_item.where(F.col("order_time_key").isNotNull())
                .groupBy("order_time_key")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("r")))
-    clock = small_lookup(dim_time.select(F.col("time_key").alias("order_time_key"),
-                                         "time_of_day"))
+    # At most 86,400 clock seconds exist, so the time dimension is always broadcast.
+    clock = F.broadcast(dim_time.select(F.col("time_key").alias("order_time_key"),
+                                        "time_of_day"))
     return (per_key.join(clock, "order_time_key")
             .groupBy("time_of_day")
             .agg(F.sum("n").alias("item_count"),
