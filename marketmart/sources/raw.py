@@ -1,17 +1,16 @@
 """Reading the raw marketplace sources and first-look reports over them.
 
-A source folder holds one Parquet table per source, named ``<table>.parquet``.  Columns
-are always selected by name and cast to their documented type; extra columns are
-ignored, so exports may add or reorder columns freely.
+A source folder holds one table per source, named ``<table>.parquet`` (or
+``<table>.csv`` for CSV exports).  Columns are always selected by name and cast to their
+documented type; extra columns are ignored, so exports may add or reorder columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketmart.schemas import LINE_TABLES, LOGICAL_SOURCES, SOURCE_COLUMNS
 
@@ -28,12 +27,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def table_path(folder: str, table: str) -> str:
-    return f"{folder.rstrip('/')}/{table}.parquet"
+# Reading CSV exports: header names, RFC 4180 quoting, free text across lines, a
+# leading byte-order mark dropped, and every value kept as text until it is cast.
+CSV_SOURCE_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+                      "encoding": "UTF-8", "inferSchema": "false", "mode": "PERMISSIVE"}
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One raw source, documented columns only, typed as documented."""
+def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{table}.{fmt}"
+
+
+def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """One raw source, documented columns only (selected by name), typed as documented.
+
+    ``fmt`` is 'parquet' for ``<table>.parquet`` or 'csv' for ``<table>.csv`` exports;
+    CSV text that does not fit a numeric column becomes null.
+    """
+    if fmt == "csv":
+        raw = spark.read.options(**CSV_SOURCE_OPTIONS).csv(table_path(folder, table, fmt))
+        return raw.select(*[F.col(f"`{name}`").try_cast(kind).alias(name)
+                            for name, kind in SOURCE_COLUMNS[table]])
     raw = spark.read.parquet(table_path(folder, table))
     return raw.select(*[F.col(f"`{name}`").cast(kind).alias(name)
                         for name, kind in SOURCE_COLUMNS[table]])
@@ -47,16 +60,17 @@ class Sources(Mapping):
     """
 
     def __init__(self, spark: SparkSession, folder: str,
-                 overrides: Mapping[str, DataFrame] | None = None):
+                 overrides: Mapping[str, DataFrame] | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder
+        self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             if table not in SOURCE_COLUMNS:
                 raise KeyError(table)
-            self._frames[table] = read_table(self.spark, self.folder, table)
+            self._frames[table] = read_table(self.spark, self.folder, table, self.fmt)
         return self._frames[table]
 
     def __iter__(self):
@@ -68,7 +82,7 @@ class Sources(Mapping):
     def require(self, tables: Iterable[str]) -> None:
         """Fail before any work when a needed table is missing from the folder."""
         missing = [t for t in tables if t not in self._frames
-                   and not path_exists(self.spark, table_path(self.folder, t))]
+                   and not path_exists(self.spark, table_path(self.folder, t, self.fmt))]
         if missing:
             raise FileNotFoundError(f"missing source tables in {self.folder}: {missing}")
 
@@ -100,15 +114,25 @@ def list_table_files(spark: SparkSession, folder: str, suffix: str = ".parquet")
     return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
 
 
-def load_source_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every ``*.parquet`` entry directly in the folder as a table named by its file name."""
-    return {name[: -len(".parquet")]: spark.read.parquet(f"{folder.rstrip('/')}/{name}")
-            for name in list_table_files(spark, folder)}
+def load_source_folder(spark: SparkSession, folder: str,
+                       fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Every ``*.<fmt>`` entry directly in the folder as a table named by its file name.
+
+    CSV entries are read with their header and inferred column types.
+    """
+    suffix = f".{fmt}"
+    out = {}
+    for name in list_table_files(spark, folder, suffix):
+        path = f"{folder.rstrip('/')}/{name}"
+        out[name[: -len(suffix)]] = (
+            spark.read.options(**{**CSV_SOURCE_OPTIONS, "inferSchema": "true"}).csv(path)
+            if fmt == "csv" else spark.read.parquet(path))
+    return out
 
 
-def loaded_tables_report(spark: SparkSession, folder: str) -> DataFrame:
+def loaded_tables_report(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """What ``load_source_folder`` loaded: table name, row and column counts."""
-    tables = load_source_folder(spark, folder)
+    tables = load_source_folder(spark, folder, fmt)
     if not tables:
         return spark.createDataFrame([], "table_name string, row_count bigint, column_count int")
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -150,13 +174,11 @@ def preview_tables(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
                         F.col(first).cast("string").alias("first_value"),
                         text.alias("row_text")))
         parts.append(head)
-    from pyspark.sql import Window
     w = Window.partitionBy("table_name").orderBy("src_line", "row_text")
     return (_union(parts).withColumn("position", F.row_number().over(w).cast("int"))
             .select("table_name", "position", "src_line", "first_value", "row_text"))
 
 
-_SIMPLE_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,3 +126,16 @@ def test_lookup_joins_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     plan = _plan(jobs.score_review_sentiment(spark, sample("sf0.001")))
     assert plan.count("BroadcastExchange") >= 2
+
+
+def test_csv_exports_read_by_header_name(spark, scratch):
+    folder = sample("sf0.001")
+    src = spark.read.parquet(f"{folder}/order_payments.parquet")
+    src.select(*reversed(src.columns)).write.options(header=True, escape='"').csv(
+        f"{scratch}/order_payments.csv")
+    got = raw.read_table(spark, scratch, "order_payments", fmt="csv")
+    want = raw.read_table(spark, folder, "order_payments")
+    assert got.schema == want.schema
+    assert sorted(got.collect()) == sorted(want.collect())
+    loaded = raw.load_source_folder(spark, scratch, fmt="csv")
+    assert list(loaded) == ["order_payments"] and loaded["order_payments"].count() == src.count()
