@@ -8,6 +8,8 @@ both engines on the same tables and compare rows.
 
 from __future__ import annotations
 
+from marketmart.schemas import SOURCE_COLUMNS
+
 _TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -362,6 +364,303 @@ REVIEW_RESPONSE_TIME = (
     "month, count(*) AS review_count, count(a) AS answered, avg(date_diff('microsecond', "
     "c, a) / 3600000000.0) AS avg_response_hours FROM r WHERE c IS NOT NULL GROUP BY 1")
 
+_LINE_TABLES = ["shop_orders", "buyers", "sellers", "products", "geolocation",
+                "order_lines", "order_payments", "order_reviews"]
+
+TABLE_ROW_COUNTS = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS row_count, count(DISTINCT src_line) AS "
+     f"distinct_lines FROM {t}" for t in _LINE_TABLES]
+    + [f"SELECT '{t}', count(*), count(*) FROM {t}"
+       for t in ("category_translation", "review_lexicon")])
+
+EXTRACT_SOURCES = " UNION ALL ".join(
+    f"SELECT '{name}' AS source_name, count(*) AS row_count FROM {t}" for name, t in [
+        ("customers", "buyers"), ("geolocation", "geolocation"), ("order_items", "order_lines"),
+        ("order_payments", "order_payments"), ("order_reviews", "order_reviews"),
+        ("orders", "shop_orders"), ("products", "products"), ("sellers", "sellers"),
+        ("category_translation", "category_translation")])
+
+_TIME_CHECKS = ([("shop_orders", c) for c in _TIMES]
+                + [("order_lines", "shipping_limit_date"),
+                   ("order_reviews", "review_creation_date"),
+                   ("order_reviews", "review_answer_timestamp")])
+_OTHER_CHECKS = [
+    ("buyers", "customer_zip_code_prefix", "regexp_full_match({c}, '[0-9]+(\\.0+)?')"),
+    ("sellers", "seller_zip_code_prefix", "regexp_full_match({c}, '[0-9]+(\\.0+)?')"),
+    ("geolocation", "geolocation_zip_code_prefix", "regexp_full_match({c}, '[0-9]+(\\.0+)?')"),
+    ("order_payments", "payment_value",
+     "regexp_full_match({c}, '[0-9]+(\\.[0-9]{{1,2}})?')"),
+] + [("products", c, "(NOT isnan({c}) AND {c} = floor({c}))") for c in
+     ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]]
+
+SOURCE_VALUE_QUARANTINE = " UNION ".join(
+    [f"SELECT '{t}' AS table_name, src_line, '{c}' AS column_name, CAST({c} AS VARCHAR) AS "
+     f"raw_value FROM {t} WHERE {c} IS NOT NULL AND {_ts(c)} IS NULL" for t, c in _TIME_CHECKS]
+    + [f"SELECT '{t}', src_line, '{c}', CAST({c} AS VARCHAR) FROM {t} WHERE {c} IS NOT NULL "
+       f"AND NOT coalesce({rule.format(c=c)}, false)" for t, c, rule in _OTHER_CHECKS])
+
+_RELATIONS = [
+    ("order_lines.order_id", "order_lines", "order_id", "shop_orders", "order_id", False),
+    ("order_lines.product_id", "order_lines", "product_id", "products", "product_id", False),
+    ("order_lines.seller_id", "order_lines", "seller_id", "sellers", "seller_id", False),
+    ("order_payments.order_id", "order_payments", "order_id", "shop_orders", "order_id", False),
+    ("order_reviews.order_id", "order_reviews", "order_id", "shop_orders", "order_id", False),
+    ("shop_orders.customer_id", "shop_orders", "customer_id", "buyers", "customer_id", False),
+    ("buyers.zip", "buyers", "customer_zip_code_prefix", "geolocation",
+     "geolocation_zip_code_prefix", True),
+    ("sellers.zip", "sellers", "seller_zip_code_prefix", "geolocation",
+     "geolocation_zip_code_prefix", True),
+]
+
+
+def _relation(name, table, col, target, tcol, as_zip):
+    v = _zip(col) if as_zip else col
+    tv = _zip(tcol) if as_zip else tcol
+    return (f"SELECT '{name}' AS relation, count(*) AS checked_rows, count_if(t.v IS NULL) AS "
+            f"orphan_rows, count(DISTINCT CASE WHEN t.v IS NULL THEN r.v END) AS orphan_keys "
+            f"FROM (SELECT DISTINCT src_line, {v} AS v FROM {table}) r LEFT JOIN (SELECT "
+            f"DISTINCT {tv} AS v FROM {target}) t ON r.v = t.v WHERE r.v IS NOT NULL")
+
+
+REFERENCE_INTEGRITY_REPORT = " UNION ALL ".join(_relation(*r) for r in _RELATIONS)
+
+_NATURAL_KEYS = {
+    "shop_orders": ["order_id"], "buyers": ["customer_id"], "sellers": ["seller_id"],
+    "products": ["product_id"], "order_lines": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"], "order_reviews": ["review_id"],
+}
+
+
+def _dup(table, keys):
+    k = ", ".join(keys)
+    content = ", ".join(c for c, _ in SOURCE_COLUMNS[table] if c != "src_line")
+    return (f"SELECT '{table}' AS table_name, sum(n_rows) AS rows, sum(n_rows) - sum(n_lines) "
+            f"AS repeated_lines, count(*) AS keys, count_if(n_lines >= 2) AS repeated_keys, "
+            f"count_if(n_versions >= 2) AS conflicting_keys FROM (SELECT {k}, count(*) AS "
+            f"n_rows, count(DISTINCT src_line) AS n_lines, count(DISTINCT "
+            f"row({content})) AS n_versions FROM {table} GROUP BY {k})")
+
+
+DUPLICATE_KEY_REPORT = " UNION ALL ".join(_dup(t, k) for t, k in _NATURAL_KEYS.items())
+
+_STAR_CTES = ", ".join([DIM_ORDER_CTE, DIM_CUSTOMER_CTE, DIM_SELLER_CTE, DIM_PRODUCT_CTE,
+                        FACT_ORDER_ITEM_CTE, FACT_PAYMENT_CTE])
+
+STAR_KEY_CHECKS = (
+    f"WITH {_STAR_CTES}, dim_date AS ({DIM_DATE}), dim_time AS ({DIM_TIME}), "
+    f"dim_geolocation AS ({DIM_GEOLOCATION}), dups AS ("
+    + " UNION ALL ".join(
+        f"SELECT count(*) AS n FROM {d} GROUP BY {k} HAVING count(*) > 1" for d, k in [
+            ("dim_customer", "customer_id"), ("dim_seller", "seller_id"),
+            ("dim_product", "product_id"), ("dim_date", "date_key"), ("dim_time", "time_key"),
+            ("dim_geolocation", "zip_code_prefix"), ("dim_order", "order_id")])
+    + ") SELECT 'dim_keys_unique' AS check_name, coalesce(sum(n), 0) AS failing_rows FROM dups"
+    + "".join(
+        f" UNION ALL SELECT '{name}', count(*) FROM {fact} f WHERE f.{col} IS NOT NULL AND "
+        f"f.{col} NOT IN (SELECT {key} FROM {dim} WHERE {key} IS NOT NULL)"
+        for name, fact, col, dim, key in [
+            ("fact_order", "fact_order_item", "order_id", "dim_order", "order_id"),
+            ("fact_customer", "fact_order_item", "customer_id", "dim_customer", "customer_id"),
+            ("fact_product", "fact_order_item", "product_id", "dim_product", "product_id"),
+            ("fact_seller", "fact_order_item", "seller_id", "dim_seller", "seller_id"),
+            ("fact_date", "fact_order_item", "date_key", "dim_date", "date_key"),
+            ("fact_time", "fact_order_item", "order_time_key", "dim_time", "time_key"),
+            ("payment_order", "fact_payment", "order_id", "dim_order", "order_id")]))
+
+
+def _last(table, key):
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY src_line DESC) AS _rn FROM {table}) WHERE _rn = 1)")
+
+
+MERGE_ORDER_UPDATES = (
+    "SELECT order_id, customer_id, order_status, "
+    + ", ".join(f"{_ts(c)} AS {c}" for c in _TIMES)
+    + f", src_line FROM {_last('shop_orders', 'order_id')}")
+
+MERGE_CUSTOMER_UPDATES = (
+    f"SELECT customer_id, customer_unique_id, {_zip('customer_zip_code_prefix')} AS "
+    "customer_zip_code_prefix, customer_city, customer_state, src_line FROM "
+    f"{_last('buyers', 'customer_id')}")
+
+_PEOPLE = ("people AS (SELECT o.order_id, o.order_purchase_timestamp AS ts, "
+           "c.customer_unique_id AS person, c.customer_state FROM dim_order o JOIN "
+           "dim_customer c ON o.customer_id = c.customer_id)")
+
+SELLER_SCORECARD = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_SELLER_CTE}, {FACT_ORDER_ITEM_CTE}, {DAYS_LATE_CTE}, "
+    "so AS (SELECT DISTINCT seller_id, order_id FROM fact_order_item), "
+    "rv AS (SELECT DISTINCT src_line, order_id, review_score FROM order_reviews), "
+    "base AS (SELECT seller_id, count(DISTINCT order_id) AS order_count, count(*) AS "
+    "item_count, CAST(sum(price) AS DECIMAL(28,2)) AS revenue, CAST(sum(freight_value) AS "
+    "DECIMAL(28,2)) AS freight FROM fact_order_item GROUP BY 1), "
+    "rs AS (SELECT so.seller_id, avg(rv.review_score) AS avg_review_score FROM so JOIN rv ON "
+    "so.order_id = rv.order_id GROUP BY 1), "
+    "ls AS (SELECT so.seller_id, avg(CASE WHEN l.days_late > 0 THEN 1.0 ELSE 0.0 END) AS "
+    "late_share FROM so JOIN order_days_late l ON so.order_id = l.order_id GROUP BY 1) "
+    "SELECT b.seller_id, d.seller_state, b.order_count, b.item_count, b.revenue, b.freight, "
+    "rs.avg_review_score, ls.late_share FROM base b LEFT JOIN dim_seller d USING (seller_id) "
+    "LEFT JOIN rs USING (seller_id) LEFT JOIN ls USING (seller_id)")
+
+DELIVERY_DISTANCE = (
+    f"WITH {DIM_CUSTOMER_CTE}, {DIM_SELLER_CTE}, {FACT_ORDER_ITEM_CTE}, "
+    f"geo AS ({DIM_GEOLOCATION}), p AS (SELECT order_id, seller_id, min(customer_id) AS "
+    "customer_id FROM fact_order_item WHERE customer_id IS NOT NULL GROUP BY 1, 2) "
+    "SELECT p.order_id, p.seller_id, c.customer_zip_code_prefix AS customer_zip, "
+    "s.seller_zip_code_prefix AS seller_zip, 2 * 6371.0 * asin(sqrt(least(1.0, "
+    "pow(sin(radians(sg.geolocation_lat - cg.geolocation_lat) / 2), 2) + "
+    "cos(radians(cg.geolocation_lat)) * cos(radians(sg.geolocation_lat)) * "
+    "pow(sin(radians(sg.geolocation_lng - cg.geolocation_lng) / 2), 2)))) AS distance_km "
+    "FROM p JOIN dim_customer c ON p.customer_id = c.customer_id JOIN dim_seller s ON "
+    "p.seller_id = s.seller_id JOIN geo cg ON cg.zip_code_prefix = c.customer_zip_code_prefix "
+    "JOIN geo sg ON sg.zip_code_prefix = s.seller_zip_code_prefix")
+
+AVERAGE_ORDER_VALUE_MONTHLY = (
+    f"WITH {DIM_ORDER_CTE}, l AS (SELECT DISTINCT order_id, price, freight_value, src_line "
+    f"FROM order_lines), m AS (SELECT {_month('o.order_purchase_timestamp')} AS month, "
+    "count(DISTINCT l.order_id) AS order_count, CAST(sum(coalesce(CAST(l.price AS "
+    "DECIMAL(18,2)), 0) + coalesce(CAST(l.freight_value AS DECIMAL(18,2)), 0)) AS "
+    "DECIMAL(28,2)) AS revenue FROM l JOIN dim_order o ON l.order_id = o.order_id WHERE "
+    "o.order_purchase_timestamp IS NOT NULL GROUP BY 1) SELECT month, order_count, revenue, "
+    "CAST(revenue AS DOUBLE) / order_count AS avg_order_value FROM m")
+
+FREIGHT_RATIO_BY_CATEGORY = (
+    f"WITH {DIM_PRODUCT_CTE}, l AS (SELECT DISTINCT product_id, price, freight_value, "
+    "src_line FROM order_lines), c AS (SELECT p.product_category_name_english AS category, "
+    "count(*) AS item_count, CAST(coalesce(sum(CAST(l.price AS DECIMAL(18,2))), 0) AS "
+    "DECIMAL(28,2)) AS price_total, CAST(coalesce(sum(CAST(l.freight_value AS "
+    "DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS freight_total FROM l JOIN dim_product p ON "
+    "l.product_id = p.product_id WHERE p.product_category_name_english IS NOT NULL "
+    "GROUP BY 1) SELECT *, CASE WHEN price_total = 0 THEN NULL ELSE CAST(freight_total AS "
+    "DOUBLE) / CAST(price_total AS DOUBLE) END AS freight_ratio FROM c")
+
+SENTIMENT_BY_CATEGORY = (
+    f"WITH {DIM_REVIEW_CTE}, {DIM_PRODUCT_CTE}, c AS (SELECT "
+    "p.product_category_name_english AS category, r.sentiment_label, count(*) AS "
+    "review_count FROM dim_review r JOIN dim_product p ON r.product_id = p.product_id WHERE "
+    "p.product_category_name_english IS NOT NULL GROUP BY 1, 2) SELECT category, "
+    "sentiment_label, review_count, 100.0 * review_count / sum(review_count) OVER "
+    "(PARTITION BY category) AS pct FROM c")
+
+REPEAT_CUSTOMERS_BY_STATE = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, {_PEOPLE}, n AS (SELECT person, "
+    "count(DISTINCT order_id) AS orders FROM people GROUP BY 1), ps AS (SELECT DISTINCT "
+    "person, customer_state FROM people WHERE customer_state IS NOT NULL) SELECT "
+    "customer_state, count(*) AS customers, count_if(orders >= 2) AS repeat_customers, "
+    "100.0 * count_if(orders >= 2) / count(*) AS repeat_pct FROM ps JOIN n USING (person) "
+    "GROUP BY 1")
+
+COHORT_RETENTION_MONTHLY = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, {_PEOPLE}, pm AS (SELECT DISTINCT person, "
+    f"{_month('ts')} AS month FROM people WHERE ts IS NOT NULL AND person IS NOT NULL), "
+    "co AS (SELECT person, min(month) AS cohort_month FROM pm GROUP BY 1), sz AS (SELECT "
+    "cohort_month, count(*) AS cohort_size FROM co GROUP BY 1), a AS (SELECT co.cohort_month, "
+    "CAST((year(pm.month) - year(co.cohort_month)) * 12 + month(pm.month) - "
+    "month(co.cohort_month) AS INT) AS months_since, count(*) AS active FROM pm JOIN co USING "
+    "(person) GROUP BY 1, 2) SELECT a.cohort_month, a.months_since, sz.cohort_size, a.active, "
+    "a.active / sz.cohort_size AS retention FROM a JOIN sz USING (cohort_month)")
+
+PRODUCT_RANK_IN_CATEGORY = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, {DIM_PRODUCT_CTE}, pr AS (SELECT f.product_id, "
+    "p.product_category_name_english AS category, CAST(coalesce(sum(f.price), 0) AS "
+    "DECIMAL(28,2)) AS revenue, count(*) AS item_count FROM fact_order_item f JOIN "
+    "dim_product p ON f.product_id = p.product_id WHERE p.product_category_name_english IS "
+    "NOT NULL GROUP BY 1, 2), r AS (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER "
+    "BY revenue DESC) AS INT) AS rank FROM pr) SELECT category, product_id, revenue, "
+    "item_count, rank FROM r WHERE rank <= 10")
+
+STATE_TO_STATE_FLOWS = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, {DIM_SELLER_CTE}, {DIM_CUSTOMER_CTE} SELECT s.seller_state, "
+    "c.customer_state, count(*) AS item_count, count(DISTINCT f.order_id) AS order_count, "
+    "CAST(sum(f.price) AS DECIMAL(28,2)) AS revenue, s.seller_state = c.customer_state AS "
+    "same_state FROM fact_order_item f JOIN dim_seller s ON f.seller_id = s.seller_id JOIN "
+    "dim_customer c ON f.customer_id = c.customer_id WHERE s.seller_state IS NOT NULL AND "
+    "c.customer_state IS NOT NULL GROUP BY 1, 2")
+
+
+def _hours(a, b):
+    return f"date_diff('microsecond', {a}, {b}) / 3600000000.0"
+
+
+FULFILLMENT_STAGE_TIMES = (
+    f"WITH {DIM_ORDER_CTE} SELECT {_month('order_purchase_timestamp')} AS month, count(*) AS "
+    f"order_count, avg({_hours('order_purchase_timestamp', 'order_approved_at')}) AS "
+    f"approve_hours, avg({_hours('order_approved_at', 'order_delivered_carrier_date')}) AS "
+    "carrier_hours, avg("
+    f"{_hours('order_delivered_carrier_date', 'order_delivered_customer_date')}) AS "
+    "deliver_hours, avg("
+    f"{_hours('order_purchase_timestamp', 'order_delivered_customer_date')}) AS total_hours "
+    "FROM dim_order WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1")
+
+LATE_DELIVERY_BY_SELLER = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, so AS (SELECT DISTINCT seller_id, order_id FROM "
+    "order_lines), s AS (SELECT so.seller_id, count(*) AS orders, count_if(l.days_late > 0) "
+    "AS late_orders FROM so JOIN order_days_late l ON so.order_id = l.order_id GROUP BY 1) "
+    "SELECT seller_id, orders, late_orders, 100.0 * late_orders / orders AS pct_late FROM s "
+    "WHERE orders >= 30 ORDER BY pct_late DESC, seller_id LIMIT 20")
+
+ACTIVE_SELLERS_MONTHLY = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, sm AS (SELECT seller_id, make_date(CAST(date_key // 10000 "
+    "AS INT), CAST(date_key // 100 % 100 AS INT), 1) AS month, sum(price) AS r FROM "
+    "fact_order_item WHERE date_key IS NOT NULL GROUP BY 1, 2), fm AS (SELECT seller_id, "
+    "min(month) AS first_month FROM sm GROUP BY 1) SELECT month, count(*) AS active_sellers, "
+    "count_if(month = first_month) AS new_sellers, CAST(sum(r) AS DOUBLE) / count(*) AS "
+    "revenue_per_seller FROM sm JOIN fm USING (seller_id) GROUP BY 1")
+
+REPEAT_PURCHASE_GAPS = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, {_PEOPLE}, s AS (SELECT person AS "
+    "customer_unique_id, order_id, lag(order_id) OVER w AS prev_order_id, CAST(row_number() "
+    "OVER w AS INT) AS order_number, date_diff('microsecond', lag(ts) OVER w, ts) / "
+    "86400000000.0 AS gap_days FROM people WHERE ts IS NOT NULL AND person IS NOT NULL "
+    "WINDOW w AS (PARTITION BY person ORDER BY ts, order_id)) SELECT * FROM s WHERE "
+    "order_number >= 2")
+
+RFM_SEGMENTS = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, {FACT_PAYMENT_CTE}, {_PEOPLE}, "
+    "paid AS (SELECT order_id, sum(payment_value) AS v FROM fact_payment GROUP BY 1), "
+    "ref AS (SELECT CAST(max(order_purchase_timestamp) AS DATE) + 1 AS d FROM dim_order), "
+    "pp AS (SELECT person AS customer_unique_id, CAST((SELECT d FROM ref) - "
+    "max(CAST(ts AS DATE)) AS INT) AS recency_days, count(DISTINCT p.order_id) AS frequency, "
+    "CAST(coalesce(sum(paid.v), 0) AS DECIMAL(28,2)) AS monetary FROM people p LEFT JOIN "
+    "paid ON p.order_id = paid.order_id WHERE ts IS NOT NULL AND person IS NOT NULL "
+    "GROUP BY 1) SELECT customer_unique_id, recency_days, frequency, monetary, "
+    "CAST(1 + floor(5 * (rank() OVER (ORDER BY -recency_days) - 1) / count(*) OVER ()) AS "
+    "INT) AS r_score, CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) "
+    "OVER ()) AS INT) AS f_score, CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / "
+    "count(*) OVER ()) AS INT) AS m_score FROM pp")
+
+
+def _long(name: str, sql: str, label: str, measures: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS kpi, {label} AS label, '{m}' AS measure, CAST({m} AS DOUBLE) AS "
+        f"value FROM ({sql})" for m in measures)
+
+
+def _month_label() -> str:
+    return "strftime(month, '%Y-%m-%d')"
+
+
+KPI_REPORT = " UNION ALL ".join([
+    _long("monthly_revenue", MONTHLY_REVENUE, _month_label(), ["revenue"]),
+    _long("monthly_order_volume", MONTHLY_ORDER_VOLUME, _month_label(), ["order_count"]),
+    _long("monthly_new_customers", MONTHLY_NEW_CUSTOMERS, _month_label(), ["new_customers"]),
+    _long("top_categories_by_revenue", TOP_CATEGORIES_BY_REVENUE, "category", ["revenue"]),
+    _long("top_states_by_orders", TOP_STATES_BY_ORDERS, "customer_state", ["order_count"]),
+    _long("payment_mix", PAYMENT_MIX, "payment_type", ["payment_value", "pct"]),
+    _long("delivery_performance", DELIVERY_PERFORMANCE, "delivery_status",
+          ["order_count", "pct"]),
+    _long("monthly_delivery_delay", MONTHLY_DELIVERY_DELAY, _month_label(),
+          ["avg_days_late", "is_late"]),
+    _long("review_score_distribution", REVIEW_SCORE_DISTRIBUTION,
+          "CAST(review_score AS VARCHAR)", ["review_count"]),
+    _long("low_review_share", LOW_REVIEW_SHARE, "''", ["pct_low"]),
+    _long("customer_retention", CUSTOMER_RETENTION, "segment", ["customers", "pct"]),
+    _long("sentiment_breakdown", SENTIMENT_BREAKDOWN, "sentiment_label",
+          ["review_count", "pct"]),
+    _long("low_rated_categories", LOW_RATED_CATEGORIES, "category",
+          ["total_reviews", "low_reviews", "pct_low"]),
+])
+
 QUERIES: dict[str, str] = {
     "dim_order": DIM_ORDER,
     "dim_customer": DIM_CUSTOMER,
@@ -402,6 +701,29 @@ QUERIES: dict[str, str] = {
     "revenue_by_time_of_day": REVENUE_BY_TIME_OF_DAY,
     "revenue_growth_mom": REVENUE_GROWTH_MOM,
     "review_response_time": REVIEW_RESPONSE_TIME,
+    "table_row_counts": TABLE_ROW_COUNTS,
+    "extract_sources": EXTRACT_SOURCES,
+    "source_value_quarantine": SOURCE_VALUE_QUARANTINE,
+    "reference_integrity_report": REFERENCE_INTEGRITY_REPORT,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT,
+    "star_key_checks": STAR_KEY_CHECKS,
+    "merge_order_updates": MERGE_ORDER_UPDATES,
+    "merge_customer_updates": MERGE_CUSTOMER_UPDATES,
+    "seller_scorecard": SELLER_SCORECARD,
+    "delivery_distance": DELIVERY_DISTANCE,
+    "average_order_value_monthly": AVERAGE_ORDER_VALUE_MONTHLY,
+    "freight_ratio_by_category": FREIGHT_RATIO_BY_CATEGORY,
+    "sentiment_by_category": SENTIMENT_BY_CATEGORY,
+    "repeat_customers_by_state": REPEAT_CUSTOMERS_BY_STATE,
+    "cohort_retention_monthly": COHORT_RETENTION_MONTHLY,
+    "product_rank_in_category": PRODUCT_RANK_IN_CATEGORY,
+    "state_to_state_flows": STATE_TO_STATE_FLOWS,
+    "fulfillment_stage_times": FULFILLMENT_STAGE_TIMES,
+    "late_delivery_by_seller": LATE_DELIVERY_BY_SELLER,
+    "active_sellers_monthly": ACTIVE_SELLERS_MONTHLY,
+    "repeat_purchase_gaps": REPEAT_PURCHASE_GAPS,
+    "rfm_segments": RFM_SEGMENTS,
+    "kpi_report": KPI_REPORT,
 }
 
 
