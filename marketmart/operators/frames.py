@@ -78,3 +78,17 @@ def small_lookup(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFr
         return F.broadcast(df)
     return df
 
+
+
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared checkpoint folder and
+    return the table read back.
+
+    Later queries over the result read columnar files with column pruning and filter
+    pushdown, instead of recomputing ``df``; nothing is left in the session cache.
+    """
+    from marketmart.session import job_folder
+
+    path = job_folder(df.sparkSession, f"tables/{label}", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

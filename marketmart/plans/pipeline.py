@@ -7,10 +7,10 @@ replaces the earlier output, so a rerun after a stop yields the same tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.operators.frames import write_and_read
 from marketmart.plans import kpis
 from marketmart.plans.star import Star
 from marketmart.schemas import STAR_TABLES
@@ -89,11 +89,11 @@ def kpi_report(tables: dict[str, DataFrame]) -> DataFrame:
 def kpi_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The investor report over star tables built once and kept for all indicators.
 
-    The six star tables the indicators read are persisted (memory, spilling to disk), so
-    the sources are read and the star built a single time for all thirteen indicators.
+    The six star tables the indicators read are built once and written as Parquet under
+    the shared checkpoint folder; all thirteen indicators then read those files.
     """
     star = Star(raw.Sources(spark, source_dir))
     used = ["fact_order_item", "dim_order", "dim_customer", "dim_product", "dim_review",
             "fact_payment"]
-    tables = {t: star.table(t).persist(StorageLevel.MEMORY_AND_DISK) for t in used}
+    tables = {t: write_and_read(star.table(t), t) for t in used}
     return kpi_report(tables)
