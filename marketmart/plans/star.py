@@ -126,7 +126,8 @@ def dim_review(order_reviews: DataFrame, order_lines: DataFrame,
     """
     scored = score_messages(order_reviews, review_lexicon, ["src_line"],
                             "review_comment_message")
-    products = order_lines.select("order_id", "product_id").distinct()
+    # Partitioned by order once: the distinct pairs and the join both use that layout.
+    products = order_lines.select("order_id", "product_id").repartition("order_id").distinct()
     return (order_reviews.join(scored, "src_line", "left")
             .join(products, "order_id", "left")
             .select("review_id", "order_id", "product_id", "review_score",
