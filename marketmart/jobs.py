@@ -429,3 +429,23 @@ def refresh_star_incremental(spark: SparkSession, source_dir: str,
     state_dir = state_dir or job_folder(spark, "star_refresh", fresh=True)
     sources = raw.Sources(spark, source_dir)
     return incremental.StarRefresh(spark, state_dir).run({t: sources[t] for t in sources})
+
+
+# Further analyses
+
+def category_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.category_delivery_delay(st.fact_order_item, st.dim_product,
+                                             kpis.order_days_late(st.dim_order))
+
+
+def seller_sentiment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = raw.Sources(spark, source_dir)
+    return analytics.seller_sentiment_trend(
+        s["order_lines"], s["order_reviews"],
+        star.review_sentiment(s["order_reviews"], s["review_lexicon"]))
+
+
+def payment_installment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _star(spark, source_dir)
+    return analytics.payment_installment_trend(st.fact_payment, st.dim_order)

@@ -565,3 +565,51 @@ def sample_reviews_by_score(order_reviews: DataFrame, fraction: float = 0.01,
     u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("src_line")), F.lit(1 << 53)) \
         .cast("double") / F.lit(float(1 << 53))
     return lines.where(u < F.lit(float(fraction)))
+
+
+def category_delivery_delay(fact_order_item: DataFrame, dim_product: DataFrame,
+                            days_late: DataFrame) -> DataFrame:
+    """Per purchase month and English category: delivered orders, mean days late and the
+    share delivered after the estimate (an order counts once in each of its categories)."""
+    order_cats = (fact_order_item.select("order_id", "product_id").distinct()
+                  .join(_category(dim_product), "product_id")
+                  .where(F.col("category").isNotNull())
+                  .select("order_id", "category").distinct())
+    late = days_late.where(F.col("purchase_month").isNotNull()).select(
+        "order_id", F.col("purchase_month").alias("month"), "days_late")
+    return (order_cats.join(late, "order_id")
+            .groupBy("month", "category")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.avg("days_late").alias("avg_days_late"),
+                 F.avg((F.col("days_late") > 0).cast("double")).alias("late_share")))
+
+
+def seller_sentiment_trend(order_lines: DataFrame, order_reviews: DataFrame,
+                           sentiment: DataFrame) -> DataFrame:
+    """Per month of review creation and seller: review lines of orders holding the
+    seller's lines, and the share of them scored Negative by the word list."""
+    seller_orders = order_lines.select("seller_id", "order_id").distinct()
+    reviews = (order_reviews.select("src_line", "order_id", "review_creation_date")
+               .dropDuplicates(["src_line"])
+               .select("src_line", "order_id",
+                       mf.month_start(mf.parse_timestamp("review_creation_date"))
+                       .alias("month"))
+               .where(F.col("month").isNotNull())
+               .join(sentiment.select("src_line", "sentiment_label"), "src_line"))
+    return (reviews.join(seller_orders, "order_id")
+            .groupBy("month", "seller_id")
+            .agg(F.count(F.lit(1)).alias("review_count"),
+                 F.avg((F.col("sentiment_label") == "Negative").cast("double"))
+                 .alias("negative_share")))
+
+
+def payment_installment_trend(fact_payment: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """Per purchase month: payments, mean instalments, and the credit-card share of value."""
+    card = F.col("payment_type") == "credit_card"
+    return (fact_payment.join(order_months(dim_order), "order_id")
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("payment_count"),
+                 F.avg(F.col("payment_installments").cast("double"))
+                 .alias("avg_installments"),
+                 F.try_divide(F.sum(F.when(card, F.col("payment_value"))).cast("double"),
+                              F.sum("payment_value").cast("double")).alias("card_value_share")))

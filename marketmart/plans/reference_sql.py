@@ -661,6 +661,33 @@ KPI_REPORT = " UNION ALL ".join([
           ["total_reviews", "low_reviews", "pct_low"]),
 ])
 
+CATEGORY_DELIVERY_DELAY = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, {FACT_ORDER_ITEM_CTE}, {DIM_PRODUCT_CTE}, "
+    "oc AS (SELECT DISTINCT f.order_id, p.product_category_name_english AS category FROM "
+    "fact_order_item f JOIN dim_product p ON f.product_id = p.product_id WHERE "
+    "p.product_category_name_english IS NOT NULL) SELECT l.purchase_month AS month, "
+    "oc.category, count(*) AS order_count, avg(l.days_late) AS avg_days_late, "
+    "avg(CASE WHEN l.days_late > 0 THEN 1.0 ELSE 0.0 END) AS late_share FROM oc JOIN "
+    "order_days_late l ON oc.order_id = l.order_id WHERE l.purchase_month IS NOT NULL "
+    "GROUP BY 1, 2")
+
+SELLER_SENTIMENT_TREND = (
+    f"WITH {SENTIMENT_CTE}, so AS (SELECT DISTINCT seller_id, order_id FROM order_lines), "
+    f"r AS (SELECT DISTINCT src_line, order_id, {_month(_ts('review_creation_date'))} AS "
+    "month FROM order_reviews) SELECT r.month, so.seller_id, count(*) AS review_count, "
+    "avg(CASE WHEN s.sentiment_label = 'Negative' THEN 1.0 ELSE 0.0 END) AS negative_share "
+    "FROM r JOIN sentiment s ON r.src_line = s.src_line JOIN so ON r.order_id = so.order_id "
+    "WHERE r.month IS NOT NULL GROUP BY 1, 2")
+
+PAYMENT_INSTALLMENT_TREND = (
+    f"WITH {DIM_ORDER_CTE}, {FACT_PAYMENT_CTE} SELECT "
+    f"{_month('o.order_purchase_timestamp')} AS month, count(*) AS payment_count, "
+    "avg(p.payment_installments) AS avg_installments, CASE WHEN sum(p.payment_value) = 0 "
+    "THEN NULL ELSE CAST(sum(CASE WHEN p.payment_type = 'credit_card' THEN p.payment_value "
+    "END) AS DOUBLE) / CAST(sum(p.payment_value) AS DOUBLE) END AS card_value_share FROM "
+    "fact_payment p JOIN dim_order o ON p.order_id = o.order_id WHERE "
+    "o.order_purchase_timestamp IS NOT NULL GROUP BY 1")
+
 QUERIES: dict[str, str] = {
     "dim_order": DIM_ORDER,
     "dim_customer": DIM_CUSTOMER,
@@ -724,6 +751,9 @@ QUERIES: dict[str, str] = {
     "repeat_purchase_gaps": REPEAT_PURCHASE_GAPS,
     "rfm_segments": RFM_SEGMENTS,
     "kpi_report": KPI_REPORT,
+    "category_delivery_delay": CATEGORY_DELIVERY_DELAY,
+    "seller_sentiment_trend": SELLER_SENTIMENT_TREND,
+    "payment_installment_trend": PAYMENT_INSTALLMENT_TREND,
 }
 
 
