@@ -73,11 +73,15 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], databas
     """Replace each table in ``database`` (created if absent), one after another.
 
     Each replacement is its own write; the set of tables is not replaced atomically.
-    Any failure raises.  Returns the row count of each table as read from the catalog.
+    Each table is stored at ``<database location>/<table>``, so a table whose files an
+    earlier session left behind is replaced as well.  Any failure raises.  Returns the
+    row count of each table as read from the catalog.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     for name in STAR_TABLES:
-        tables[name].write.mode("overwrite").format(fmt).saveAsTable(f"`{database}`.`{name}`")
+        (tables[name].write.mode("overwrite").format(fmt)
+         .option("path", f"{location}/{name}").saveAsTable(f"`{database}`.`{name}`"))
     parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in STAR_TABLES]
     return _union(parts)

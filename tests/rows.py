@@ -1,4 +1,4 @@
-"""Build small source tables from dicts; missing columns are null."""
+"""Build small made-up source tables from dicts for tests; missing columns are null."""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-worked cases for the star builders and the column rules."""
+"""Hand-worked cases for the star builders and the column rules.
+
+All rows here are made up for the tests, including the deliberately broken time, zip
+and money text.
+"""
 
 from __future__ import annotations
 
