@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution for join strategy, skew splitting and
-# partition coalescing; UTC so that zone-less times never shift; no web UI.
+# partition coalescing; UTC so that zone-less times never shift; streaming state in
+# RocksDB (off the JVM heap, changelog checkpoints) since per-key state grows with the
+# data; no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
