@@ -23,68 +23,84 @@ def _star(spark: SparkSession, source_dir: str) -> star.Star:
 # Sources and first-look reports
 
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the nine warehouse inputs by logical name; fails if one is missing."""
     return raw.extract_sources(spark, source_dir)
 
 
 def load_source_folder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tables loaded from every .parquet entry of the folder, with row and column counts."""
     return raw.loaded_tables_report(spark, source_dir)
 
 
 def preview_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five rows in export order of each table with line numbers."""
     return raw.preview_tables(spark, source_dir)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and distinct export lines of each of the ten raw tables."""
     return raw.table_row_counts(spark, source_dir)
 
 
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected against found column types of the ten raw tables."""
     return raw.schema_report(spark, source_dir)
 
 
 # Star tables
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: first exported row per customer id."""
     return _star(spark, source_dir).dim_customer
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension: first exported row per seller id."""
     return _star(spark, source_dir).dim_seller
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with English category and whole-number measures."""
     return _star(spark, source_dir).dim_product
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension over the days with purchases."""
     return _star(spark, source_dir).dim_date
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time-of-day dimension over the purchase seconds."""
     return _star(spark, source_dir).dim_time
 
 
 def dim_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zip-prefix dimension: mean coordinates, first city and state."""
     return _star(spark, source_dir).dim_geolocation
 
 
 def dim_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order dimension: first exported row per order, times parsed."""
     return _star(spark, source_dir).dim_order
 
 
 def dim_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows repeated per distinct product of the order, with sentiment."""
     return _star(spark, source_dir).dim_review
 
 
 def fact_order_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line fact with buyer, date and time keys and payment total."""
     return _star(spark, source_dir).fact_order_item
 
 
 def fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment fact with composite id and decimal value."""
     return _star(spark, source_dir).fact_payment
 
 
 def score_review_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word-list sentiment label and score per review export line."""
     s = raw.Sources(spark, source_dir)
     return star.review_sentiment(s["order_reviews"], s["review_lexicon"])
 
@@ -92,102 +108,124 @@ def score_review_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
 # Indicators
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue per purchase month, first and last month left out."""
     st = _star(spark, source_dir)
     return kpis.monthly_revenue(st.fact_order_item, st.dim_order)
 
 
 def monthly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per purchase month, edges left out."""
     return kpis.monthly_order_volume(_star(spark, source_dir).dim_order)
 
 
 def monthly_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids per month of their first purchase, edges left out."""
     return kpis.monthly_new_customers(_star(spark, source_dir).dim_order)
 
 
 def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten English categories with the highest item revenue."""
     st = _star(spark, source_dir)
     return kpis.top_categories_by_revenue(st.fact_order_item, st.dim_product)
 
 
 def top_states_by_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen customer states with the most orders."""
     st = _star(spark, source_dir)
     return kpis.top_states_by_orders(st.dim_order, st.dim_customer)
 
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment value and share per payment method."""
     return kpis.payment_mix(_star(spark, source_dir).fact_payment)
 
 
 def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders per lateness bucket, all buckets present."""
     return kpis.delivery_performance(_star(spark, source_dir).dim_order)
 
 
 def monthly_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days late per purchase month, edges left out."""
     return kpis.monthly_delivery_delay(_star(spark, source_dir).dim_order)
 
 
 def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows per score."""
     return kpis.review_score_distribution(_star(spark, source_dir).dim_review)
 
 
 def low_review_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentage of scored review rows scored one or two."""
     return kpis.low_review_share(_star(spark, source_dir).dim_review)
 
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People with one order against people with two or more."""
     st = _star(spark, source_dir)
     return kpis.customer_retention(st.dim_order, st.dim_customer)
 
 
 def sentiment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows and share per sentiment label."""
     return kpis.sentiment_breakdown(_star(spark, source_dir).dim_review)
 
 
 def low_rated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories with enough reviews and the highest share of low scores."""
     st = _star(spark, source_dir)
     return kpis.low_rated_categories(st.dim_review, st.dim_product)
 
 
 def order_days_late(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days late and lateness bucket per delivered order."""
     return kpis.order_days_late(_star(spark, source_dir).dim_order)
 
 
 # Quality reports
 
 def source_value_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values the build turns into null, per line and column."""
     return quality.source_value_quarantine(raw.Sources(spark, source_dir))
 
 
 def reference_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References that point to no row, per relation."""
     return quality.reference_integrity_report(raw.Sources(spark, source_dir))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated and conflicting natural keys per raw table."""
     return quality.duplicate_key_report(raw.Sources(spark, source_dir))
 
 
 def star_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate dimension keys and dangling fact keys of the star."""
     return quality.star_key_checks(_star(spark, source_dir))
 
 
 # Analyses
 
 def monthly_revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue and orders per purchase month and customer state."""
     st = _star(spark, source_dir)
     return analytics.monthly_revenue_by_state(st.fact_order_item, st.dim_customer)
 
 
 def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue and lines per purchase month and category."""
     st = _star(spark, source_dir)
     return analytics.monthly_revenue_by_category(st.fact_order_item, st.dim_product)
 
 
 def category_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share and rank of its month's item revenue."""
     st = _star(spark, source_dir)
     return analytics.category_share_trend(st.fact_order_item, st.dim_product)
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: orders, lines, revenue, freight, review score, late share."""
     st = _star(spark, source_dir)
     return analytics.seller_scorecard(st.fact_order_item, st.dim_seller,
                                       st.sources["order_reviews"],
@@ -195,146 +233,176 @@ def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_sellers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty sellers with the highest item revenue."""
     st = _star(spark, source_dir)
     return analytics.top_sellers_by_revenue(st.fact_order_item, st.dim_seller)
 
 
 def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lateness of delivered orders per customer state."""
     st = _star(spark, source_dir)
     return analytics.delivery_performance_by_state(kpis.order_days_late(st.dim_order),
                                                    st.dim_order, st.dim_customer)
 
 
 def delivery_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Great-circle distance per order and seller between zip centroids."""
     st = _star(spark, source_dir)
     return analytics.delivery_distance(st.fact_order_item, st.dim_customer, st.dim_seller,
                                        st.dim_geolocation)
 
 
 def average_order_value_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, revenue with freight and mean order value per month."""
     st = _star(spark, source_dir)
     return analytics.average_order_value_monthly(st.sources["order_lines"], st.dim_order)
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by number of distinct items."""
     return analytics.basket_size_distribution(raw.Sources(spark, source_dir)["order_lines"])
 
 
 def installments_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and value per method and instalment count."""
     return analytics.installments_by_payment_type(_star(spark, source_dir).fact_payment)
 
 
 def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight relative to price per English category."""
     st = _star(spark, source_dir)
     return analytics.freight_ratio_by_category(st.sources["order_lines"], st.dim_product)
 
 
 def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review score and low-score share per lateness bucket."""
     st = _star(spark, source_dir)
     return analytics.review_score_by_delay(st.sources["order_reviews"],
                                            kpis.order_days_late(st.dim_order))
 
 
 def sentiment_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sentiment label mix per English category."""
     st = _star(spark, source_dir)
     return analytics.sentiment_by_category(st.dim_review, st.dim_product)
 
 
 def repeat_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People and repeat buyers per customer state."""
     st = _star(spark, source_dir)
     return analytics.repeat_customers_by_state(st.dim_order, st.dim_customer)
 
 
 def cohort_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase cohort ordering in later months."""
     st = _star(spark, source_dir)
     return analytics.cohort_retention_monthly(st.dim_order, st.dim_customer)
 
 
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per person, scored 1-5 by rank."""
     st = _star(spark, source_dir)
     return analytics.rfm_segments(st.dim_order, st.dim_customer, st.fact_payment)
 
 
 def orders_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per weekday and purchase hour."""
     return analytics.orders_by_weekday_hour(_star(spark, source_dir).dim_order)
 
 
 def revenue_by_time_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and item revenue per part of the day."""
     st = _star(spark, source_dir)
     return analytics.revenue_by_time_of_day(st.fact_order_item, st.dim_time)
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments differ from prices plus freight."""
     s = raw.Sources(spark, source_dir)
     return analytics.payment_reconciliation(s["order_lines"], s["order_payments"])
 
 
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and mean hours to answer per creation month."""
     return analytics.review_response_time(raw.Sources(spark, source_dir)["order_reviews"])
 
 
 def product_rank_in_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten products by revenue within each category, with rank."""
     st = _star(spark, source_dir)
     return analytics.product_rank_in_category(st.fact_order_item, st.dim_product)
 
 
 def revenue_growth_mom(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly item revenue, previous month and growth in percent."""
     st = _star(spark, source_dir)
     return analytics.revenue_growth_mom(st.fact_order_item, st.dim_order)
 
 
 def state_to_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders and revenue from seller state to customer state."""
     st = _star(spark, source_dir)
     return analytics.state_to_state_flows(st.fact_order_item, st.dim_seller, st.dim_customer)
 
 
 def order_status_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase month and status, with month share."""
     return analytics.order_status_mix_monthly(_star(spark, source_dir).dim_order)
 
 
 def fulfillment_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean hours per fulfilment stage per purchase month."""
     return analytics.fulfillment_stage_times(_star(spark, source_dir).dim_order)
 
 
 def late_delivery_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers with enough delivered orders and the most late ones."""
     st = _star(spark, source_dir)
     return analytics.late_delivery_by_seller(st.sources["order_lines"],
                                              kpis.order_days_late(st.dim_order))
 
 
 def review_word_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and mean score per message word, for the word list."""
     return analytics.review_word_scores(raw.Sources(spark, source_dir)["order_reviews"])
 
 
 def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product families linked by shared orders."""
     lines = raw.Sources(spark, source_dir)["order_lines"]
     return connected_components(lines, "product_id", "order_id")
 
 
 def active_sellers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active and first-time sellers and revenue per seller per month."""
     return analytics.active_sellers_monthly(_star(spark, source_dir).fact_order_item)
 
 
 def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days since the same person's previous order."""
     st = _star(spark, source_dir)
     return analytics.repeat_purchase_gaps(st.dim_order, st.dim_customer)
 
 
 def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and an HLL estimate of distinct buyers per month."""
     st = _star(spark, source_dir)
     return analytics.approx_distinct_buyers_monthly(st.dim_order, st.dim_customer)
 
 
 def approx_delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched median and 90th percentile of delivery days per state."""
     st = _star(spark, source_dir)
     return analytics.approx_delivery_time_quantiles(st.dim_order, st.dim_customer)
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most sold products from a frequent-items sketch."""
     return analytics.approx_top_products(raw.Sources(spark, source_dir)["order_lines"])
 
 
 def sample_reviews_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of review lines."""
     return analytics.sample_reviews_by_score(raw.Sources(spark, source_dir)["order_reviews"])
 
 
@@ -349,17 +417,20 @@ def _csv_folder(spark: SparkSession, csv_dir: str | None) -> str:
 
 def build_star_schema(spark: SparkSession, source_dir: str, csv_dir: str | None = None,
                       database: str = STAR_DATABASE) -> DataFrame:
+    """Build, publish and save the ten star tables; row counts per table."""
     return pipeline.build_star_schema(spark, source_dir, _csv_folder(spark, csv_dir), database)
 
 
 def write_star_csv(spark: SparkSession, source_dir: str,
                    csv_dir: str | None = None) -> DataFrame:
+    """Save the ten star tables as header CSV; rows read back per table."""
     return sinks.write_star_csv(spark, pipeline.star_tables(spark, source_dir),
                                 _csv_folder(spark, csv_dir))
 
 
 def publish_star_tables(spark: SparkSession, source_dir: str,
                         database: str = STAR_DATABASE) -> DataFrame:
+    """Replace the ten star tables in a catalog database; row counts."""
     return sinks.publish_tables(spark, pipeline.star_tables(spark, source_dir), database)
 
 
@@ -372,6 +443,7 @@ def load_star(spark: SparkSession, source_dir: str, csv_dir: str | None = None)
 
 
 def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every investor indicator as (kpi, label, measure, value) rows."""
     return pipeline.kpi_report_job(spark, source_dir)
 
 
@@ -396,10 +468,12 @@ def merge_customer_updates(spark: SparkSession, source_dir: str,
 # Models
 
 def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted review scores from a TF-IDF logistic regression."""
     return models.review_score_model(raw.Sources(spark, source_dir)["order_reviews"])
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each delivered order arrives late, from purchase-time data."""
     st = _star(spark, source_dir)
     features = models.late_delivery_features(st.dim_order, st.fact_order_item,
                                              st.dim_customer, st.dim_seller,
@@ -408,17 +482,20 @@ def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten new products per repeat buyer from implicit ALS."""
     st = _star(spark, source_dir)
     return models.product_recommendations(st.fact_order_item, st.dim_order, st.dim_customer)
 
 
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linear-trend forecast of orders and revenue per category."""
     st = _star(spark, source_dir)
     history = models.category_monthly_demand(st.fact_order_item, st.dim_order, st.dim_product)
     return models.linear_trend_forecast(history)
 
 
 def zip_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means delivery regions of customer zip centroids."""
     st = _star(spark, source_dir)
     return models.zip_delivery_clusters(st.dim_customer, st.dim_geolocation)
 
@@ -434,12 +511,14 @@ def refresh_star_incremental(spark: SparkSession, source_dir: str,
 # Further analyses
 
 def category_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, days late and late share per month and category."""
     st = _star(spark, source_dir)
     return analytics.category_delivery_delay(st.fact_order_item, st.dim_product,
                                              kpis.order_days_late(st.dim_order))
 
 
 def seller_sentiment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review lines and negative share per review month and seller."""
     s = raw.Sources(spark, source_dir)
     return analytics.seller_sentiment_trend(
         s["order_lines"], s["order_reviews"],
@@ -447,5 +526,6 @@ def seller_sentiment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_installment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, mean instalments and card share per purchase month."""
     st = _star(spark, source_dir)
     return analytics.payment_installment_trend(st.fact_payment, st.dim_order)
