@@ -4,7 +4,7 @@ State, all under one folder:
 
 * ``lines/<table>/run=<n>/`` — the export lines first seen in run ``n`` (the ledger of
   processed lines); a line is identified by its table and ``src_line``;
-* ``lookups/<table>/`` — snapshots of the two fixed lookups;
+* ``lookups/<table>/v=<n>/`` — the two lookups as given in run ``n``;
 * ``star/<table>/v=<k>/`` — snapshots of the ten star tables;
 * ``applied/run=<n>/`` — written once run ``n`` is merged into every star table.
 
@@ -14,7 +14,9 @@ customers, sellers, products, zip prefixes and orders — from all lines seen so
 replaces those keys in the table.  Recomputing a key from all its lines gives the same
 rows however often it is done, so a run stopped anywhere is completed by the next run
 without loss or double counting, and the tables always equal a full build over every
-line seen so far.
+line seen so far.  A run that brings a new version of a lookup rebuilds the table that
+depends on it (the product dimension for the category translation, the review dimension
+for the word list) in full.
 """
 
 from __future__ import annotations
@@ -61,6 +63,8 @@ class StarRefresh:
         runs: set[int] = set()
         for t in LINE_TABLES:
             runs |= self._runs(f"{self.root}/lines/{t}")
+        for t in LOOKUPS:
+            runs |= set(snapshots.committed_versions(self.spark, f"{self.root}/lookups/{t}"))
         return runs
 
     def _applied(self) -> set[int]:
@@ -95,8 +99,8 @@ class StarRefresh:
             fresh.write.mode("overwrite").parquet(f"{self.root}/lines/{t}/run={run}")
         for t in LOOKUPS:
             if t in batch:
-                snapshots.write_next(batch[t].select(*source_schema(t).fieldNames()),
-                                     f"{self.root}/lookups/{t}")
+                batch[t].select(*source_schema(t).fieldNames()).write.mode("overwrite") \
+                    .parquet(f"{self.root}/lookups/{t}/v={run}")
         return run
 
     def apply(self) -> DataFrame:
@@ -162,9 +166,16 @@ class StarRefresh:
                                 "order_payments": "order_id"},
             "fact_payment": {"order_payments": "order_id"},
         }
+        # Tables rebuilt in full because a pending run brought a new lookup version.
+        rebuild = {dep for t, dep in (("category_translation", "dim_product"),
+                                      ("review_lexicon", "dim_review"))
+                   if set(snapshots.committed_versions(self.spark, f"{self.root}/lookups/{t}"))
+                   & set(pending)}
         for name in STAR_TABLES:
             previous = self.table(name)
-            if name in ("dim_date", "dim_time"):
+            if name in rebuild:
+                merged = star.Star(sources).table(name)
+            elif name in ("dim_date", "dim_time"):
                 fresh = star.Star({"shop_orders": new["shop_orders"]}).table(name)
                 merged = previous.unionByName(fresh).distinct()
             elif name == "dim_geolocation":
