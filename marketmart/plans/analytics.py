@@ -5,7 +5,9 @@ Conventions, chosen for very large inputs:
 * facts are pre-aggregated on the join key before meeting a dimension, so a hot product
   or seller is combined map-side instead of gathering in one task;
 * "distinct export lines" is a ``distinct`` over the needed columns plus ``src_line``:
-  rows sharing a line number are exact copies, so this equals one row per line;
+  rows sharing a line number are exact copies, so this equals one row per line, and it
+  plans as a hash aggregate (``dropDuplicates`` on a subset would need ``first()`` over
+  text columns, a sort-based aggregate);
 * windows are partitioned by a key of bounded size (a month, a person, a category after
   a per-group limit), never over a whole fact table.
 """
@@ -479,7 +481,7 @@ def review_word_scores(order_reviews: DataFrame, min_reviews: int = 20) -> DataF
     reviews = (order_reviews.select("src_line", "review_score", "review_comment_message")
                .where(F.col("review_score").isNotNull()
                       & F.col("review_comment_message").isNotNull())
-               .dropDuplicates(["src_line"]))
+               .distinct())
     words = reviews.select("review_score", F.explode(F.array_distinct(
         mf.word_tokens("review_comment_message"))).alias("token"))
     return (words.groupBy("token")
@@ -561,7 +563,7 @@ def sample_reviews_by_score(order_reviews: DataFrame, fraction: float = 0.01,
     """
     lines = (order_reviews.where(F.col("review_score").isNotNull())
              .select("src_line", "review_id", "review_score", "review_comment_message")
-             .dropDuplicates(["src_line"]))
+             .distinct())
     u = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("src_line")), F.lit(1 << 53)) \
         .cast("double") / F.lit(float(1 << 53))
     return lines.where(u < F.lit(float(fraction)))
@@ -590,7 +592,7 @@ def seller_sentiment_trend(order_lines: DataFrame, order_reviews: DataFrame,
     seller's lines, and the share of them scored Negative by the word list."""
     seller_orders = order_lines.select("seller_id", "order_id").distinct()
     reviews = (order_reviews.select("src_line", "order_id", "review_creation_date")
-               .dropDuplicates(["src_line"])
+               .distinct()
                .select("src_line", "order_id",
                        mf.month_start(mf.parse_timestamp("review_creation_date"))
                        .alias("month"))
