@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
-from marketmart.plans import analytics, incremental, kpis, merges, models, pipeline, quality, star
+from marketmart.plans import (analytics, incremental, kpis, merges, models, pipeline, quality,
+                              star)
 from marketmart.session import job_folder, output_root
 from marketmart.sources import sinks
 from marketmart.sources import raw
