@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def keyed_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 def text_slices(batch: pa.RecordBatch, text: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch with at most ``limit`` bytes of text, or one row each."""
-    sizes = pa.compute.binary_length(batch.column(text)).to_pylist()
+    sizes = pc.binary_length(batch.column(text)).to_pylist()
     begin = held = 0
     for row, size in enumerate(sizes):
         size = size or 0
