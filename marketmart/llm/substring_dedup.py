@@ -9,9 +9,9 @@ repeat, and consecutive repeats form one path; all words on such paths are remov
    smallest document and settles its other copies at once, so even an edge that stands in a
    third of all documents is sent once per slice.
 2. Each share of the hash range finds the smallest document of every edge and returns the
-   coordinates (document, word) of the later copies.
-3. The coordinates join the documents they came from.  Neighbouring edges compact there into
-   paths, and the words on the paths go.
+   coordinates of the later copies, packed by the slice they came from; slices gather them.
+3. The coordinates join their documents.  Neighbouring edges compact there into paths, and the
+   words on the paths go.
 
 Null and empty texts have no words.  Documents with equal ids never take words from each
 other; a null id counts as larger than all others.  Rows that repeat an id are kept apart by
@@ -30,12 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import tables
-from marketmart.llm.words import run_hashes, runs_inside, split_words
+from marketmart.llm.words import mix, run_hashes, runs_inside, split_words
 
 WINDOW = 13
 SLICE_BYTES = 8 << 20
 LAST_ID = (1 << 63) - 1
-EDGES = "share int, hashes binary, places binary, ids binary, versions binary, firsts binary"
+EDGES = "share int, slice long, hashes binary, places binary, ids binary, versions binary, firsts binary"
+COPIES = "slice long, places binary, ids binary, versions binary, firsts binary"
 REPEATS = "doc_id long, version long, starts binary"
 
 
@@ -62,14 +63,12 @@ def _later_copies(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return order, d > np.repeat(smallest, np.diff(np.append(begins, len(h))))
 
 
-def _starts(ids: np.ndarray, versions: np.ndarray, docs: np.ndarray,
-            places: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """One row per document: the words where its repeated edges start."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order].astype("<u4")
-    cuts = np.flatnonzero(np.diff(docs, prepend=-1))
-    for a, b in zip(cuts, np.append(cuts[1:], len(docs))):
-        yield int(ids[docs[a]]), int(versions[docs[a]]), places[a:b].tobytes()
+def _table(rows: list[tuple], columns: str) -> pa.Table:
+    """Arrow columns from tuples, by a schema of Spark's types."""
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(c.split(" ") for c in columns.split(", ")))
+    values = zip(*rows) if rows else [()] * len(names)
+    return pa.table([pa.array(v, kinds[t]) for v, t in zip(values, types)], names)
 
 
 def _edges(window: int, shares: int):
@@ -83,56 +82,57 @@ def _edges(window: int, shares: int):
                     continue
                 hashes = hashes[at]
                 ids, versions = (part.column(c).to_numpy() for c in ("doc_id", "version"))
-                doc = words.text_of[at]
-                order, later = _later_copies(hashes, ids[doc])
-                known = order[later]
-                rows = [(i % shares, None, s, _pack(np.array([i])), _pack(np.array([v])), None)
-                        for i, v, s in _starts(ids, versions, doc[known], at[known] - words.first[doc[known]])]
-                open_ = np.ones(len(at), dtype=bool)
-                open_[known] = False
+                name = int((mix(ids.view(np.uint64)) ^ mix(versions.view(np.uint64) + np.uint64(1)))
+                           .sum(dtype=np.uint64).view(np.int64))
+                shared = [_pack(x) for x in (ids, versions, words.first[:-1])]
+                order, later = _later_copies(hashes, ids[words.text_of[at]])
+                known, open_ = np.sort(at[order[later]]), np.ones(len(at), dtype=bool)
+                open_[order[later]] = False
+                rows = [(name % shares, name, None, _pack(known), *shared)]
                 hashes, at = hashes[open_], at[open_]
                 share = (hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
                 order = np.argsort(share, kind="stable")
                 bounds = np.searchsorted(share[order], np.arange(shares + 1))
-                shared = [_pack(x) for x in (ids, versions, words.first[:-1])]
-                for s, (a, b) in enumerate(itertools.pairwise(bounds.tolist())):
-                    if b > a:
-                        mine = order[a:b]
-                        rows.append((s, hashes[mine].tobytes(), _pack(at[mine]), *shared))
-                for begin in range(0, len(rows), 512):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, pa.int32() if k == 0 else pa.binary())
-                         for k, c in enumerate(zip(*rows[begin:begin + 512]))],
-                        [f.split(" ")[0] for f in EDGES.split(", ")])
+                rows += [(s, name, hashes[order[a:b]].tobytes(), _pack(at[order[a:b]]), *shared)
+                         for s, (a, b) in enumerate(itertools.pairwise(bounds.tolist())) if b > a]
+                yield from _table(rows, EDGES).to_batches(max_chunksize=256)
     return run
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Later copies among all edges of one share of the hash range."""
-    hashes, docs, places, ids, versions, settled = [], [], [], [], [], []
-    seen = 0
+    """Later copies among all edges of one share of the hash range, by slice."""
+    hashes, ids, places, rows = [], [], [], []
     for row in table.to_pylist():
-        if row["hashes"] is None:  # copies that a slice has settled
-            settled.append((int(_unpack(row["ids"])[0]), int(_unpack(row["versions"])[0]), row["places"]))
+        if row["hashes"] is None:  # what the slice has settled, and its documents
+            rows.append(tuple(row[c] for c in ("slice", "places", "ids", "versions", "firsts")))
             continue
-        first, at = _unpack(row["firsts"]), _unpack(row["places"])
+        at = _unpack(row["places"])
         # a text without words begins where the next one does: take the last that begins there
-        doc = np.searchsorted(first, at, side="right") - 1
-        used, doc_of = np.unique(doc, return_inverse=True)
+        doc = np.searchsorted(_unpack(row["firsts"]), at, side="right") - 1
         hashes.append(np.frombuffer(row["hashes"], np.uint64))
-        places.append((at - first[doc]).astype(np.uint32))
-        docs.append(doc_of.astype(np.int32) + seen)
-        ids.append(_unpack(row["ids"])[used])
-        versions.append(_unpack(row["versions"])[used])
-        seen += len(used)
-    rows = settled
+        ids.append(_unpack(row["ids"])[doc])
+        places.append((row["slice"], at))
     if hashes:
-        h, d, p, i, v = (np.concatenate(x) for x in (hashes, docs, places, ids, versions))
-        order, later = _later_copies(h, i[d])
-        rows = settled + [*_starts(i, v, d[order[later]], p[order[later]])]
-    return pa.table([pa.array(c, t) for c, t in zip(
-        zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.int64(), pa.binary()))],
-        ["doc_id", "version", "starts"])
+        order, later = _later_copies(np.concatenate(hashes), np.concatenate(ids))
+        copies = np.zeros(len(order), dtype=bool)
+        copies[order[later]] = True
+        end = 0
+        for name, at in places:
+            mine, end = copies[end:end + len(at)], end + len(at)
+            if mine.any():
+                rows.append((name, _pack(at[mine]), None, None, None))
+    return _table(rows, COPIES)
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """All coordinates of one slice, by document."""
+    rows = table.to_pylist()
+    ids, versions, firsts = next([_unpack(r[c]) for c in ("ids", "versions", "firsts")] for r in rows if r["ids"])
+    at = np.sort(np.concatenate([_unpack(r["places"]) for r in rows]))
+    docs = np.searchsorted(firsts, at, side="right") - 1
+    cuts = np.flatnonzero(np.diff(docs, prepend=-1)).tolist()
+    return _table([(int(ids[docs[a]]), int(versions[docs[a]]), (at[a:b] - firsts[docs[a]]).astype("<u4").tobytes())
+                   for a, b in zip(cuts, [*cuts[1:], len(at)])], REPEATS)
 
 
 def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -143,7 +143,8 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = docs.mapInArrow(_edges(window, shares), EDGES)
-    return edges.groupBy("share").applyInArrow(_compare, REPEATS)
+    copies = edges.groupBy("share").applyInArrow(_compare, COPIES)
+    return copies.groupBy("slice").applyInArrow(_gather, REPEATS)
 
 
 def _cut(texts: pa.Array, starts: pa.Array, window: int) -> tuple[list[bytes], list[int], list[int]]:
@@ -193,17 +194,19 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A text that loses nothing keeps its white space; one that loses all its words goes.  A
     column ``n_chars`` is brought up to date.
     """
+    names = docs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, _, n_removed = _cut(batch.column("text"), batch.column("_starts"), window)
             changed = pc.greater(pa.array(n_removed, pa.int64()), 0)
             text = pc.if_else(changed, pa.array(kept, pa.binary()).cast(pa.string()), batch.column("text"))
             keep = pc.or_(pc.invert(changed), pc.greater(pc.binary_length(text).fill_null(1), 0))
-            columns = [text if n == "text" else batch.column(n) for n in docs.columns]
-            if "n_chars" in docs.columns:
-                at = docs.columns.index("n_chars")
+            columns = [text if n == "text" else batch.column(n) for n in names]
+            if "n_chars" in names:
+                at = names.index("n_chars")
                 columns[at] = pc.if_else(changed, pc.utf8_length(text).cast(columns[at].type), columns[at])
-            yield pa.RecordBatch.from_arrays(columns, docs.columns).filter(keep)
+            yield pa.RecordBatch.from_arrays(columns, names).filter(keep)
 
     own = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_id"),
            F.xxhash64(F.coalesce("text", F.lit(""))).alias("_version")]
