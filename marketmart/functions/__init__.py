@@ -7,7 +7,6 @@ from marketmart.functions.parse import (
     TIME_PATTERN,
     money,
     plain_decimal,
-    strict_timestamp,
     parse_timestamp,
     whole_number,
     zip_prefix,
@@ -33,7 +32,7 @@ from marketmart.functions.calendar import (
 from marketmart.functions.text import is_blank, word_tokens
 
 __all__ = [
-    "TIME_PATTERN", "money", "plain_decimal", "strict_timestamp", "parse_timestamp",
+    "TIME_PATTERN", "money", "plain_decimal", "parse_timestamp",
     "whole_number", "zip_prefix", "is_plain_decimal", "is_valid_timestamp",
     "is_whole_number", "is_zip_prefix", "date_key", "day_name", "days_between",
     "days_late", "hours_between", "lateness_bucket", "month_name", "month_start",

@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export time text: yyyy-MM-dd HH:mm:ss, nothing else.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Zip prefix text: digits, optionally followed by a point and zeros ('01037.0').
-ZIP_PATTERN = r"^[0-9]+(\.0+)?$"
+ZIP_PATTERN = r"^[0-9]+(\.0+)?\z"
 # Plain decimal money text: digits, optionally a point and up to two decimals.
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 MONEY = "decimal(18,2)"
 
@@ -40,13 +40,6 @@ def _bad_time_text(c: Column) -> Column:
                                         | c.try_cast("timestamp_ntz").isNull())
 
 
-def strict_timestamp(c: str | Column, what: str) -> Column:
-    """Like ``parse_timestamp`` but any non-empty invalid text fails the query."""
-    c = _col(c)
-    return F.when(_bad_time_text(c), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c))) \
-        .when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz")).cast("timestamp_ntz")
-
-
 def require_timestamp_text(c: str | Column, what: str) -> Column:
     """A row predicate: true for null, empty or valid time text; raises otherwise."""
     c = _col(c)

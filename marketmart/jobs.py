@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmart.operators.components import connected_components
 from marketmart.plans import (analytics, incremental, kpis, merges, models, pipeline, quality,
                               star)
-from marketmart.session import job_folder, output_root
+from marketmart.session import job_folder
 from marketmart.sources import sinks
 from marketmart.sources import raw
 
@@ -185,9 +185,11 @@ def order_days_late(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Quality reports
 
-def source_value_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw values the build turns into null, per line and column."""
-    return quality.source_value_quarantine(raw.Sources(spark, source_dir))
+def source_value_quarantine(spark: SparkSession, source_dir: str,
+                            path: str | None = None) -> DataFrame:
+    """Raw values the build turns into null, per line and column, written to a quarantine table."""
+    return quality.write_quarantine(spark, raw.Sources(spark, source_dir),
+                                    path or job_folder(spark, "quarantine", fresh=True))
 
 
 def reference_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,7 +415,8 @@ STAR_DATABASE = "marketmart_star"
 
 
 def _csv_folder(spark: SparkSession, csv_dir: str | None) -> str:
-    return csv_dir or f"{output_root(spark)}/marketmart_star_csv"
+    """The folder given, or a new one under the shared checkpoint folder."""
+    return csv_dir or job_folder(spark, "star_csv", fresh=True)
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, csv_dir: str | None = None,

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from marketmart.session import checkpoint_root
 
 
-def connected_components(memberships: DataFrame, item_col: str, group_col: str,
-                         max_rounds: int = 60) -> DataFrame:
+def connected_components(memberships: DataFrame, item_col: str, group_col: str) -> DataFrame:
     """Return (item, component_id, component_size) for every item of ``memberships``."""
     checkpoint_root(memberships.sparkSession)
     pairs = (memberships.select(F.col(item_col).alias("item"), F.col(group_col).alias("grp"))
@@ -31,7 +30,7 @@ def connected_components(memberships: DataFrame, item_col: str, group_col: str,
              .distinct().checkpoint())
     labels = pairs.select("item").distinct().withColumn("label", F.col("item"))
 
-    for _ in range(max_rounds):
+    while True:
         group_label = (pairs.join(labels, "item")
                        .groupBy("grp").agg(F.min("label").alias("glabel")))
         item_label = (pairs.join(group_label, "grp")
@@ -46,8 +45,6 @@ def connected_components(memberships: DataFrame, item_col: str, group_col: str,
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return (labels.join(sizes, "label")

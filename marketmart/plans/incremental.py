@@ -21,7 +21,6 @@ for the word list) in full.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +31,8 @@ from marketmart import functions as mf
 from marketmart.plans import star
 from marketmart.schemas import LINE_TABLES, STAR_TABLES, source_schema, star_schema
 from marketmart.sources import snapshots
-from marketmart.sources.raw import _hadoop_path, path_exists
 
 LOOKUPS = ["category_translation", "review_lexicon"]
-_RUN = re.compile(r"^run=(\d+)$")
 
 
 class StarRefresh:
@@ -47,36 +44,32 @@ class StarRefresh:
 
     # ledger ---------------------------------------------------------------------------
 
-    def _runs(self, folder: str) -> set[int]:
-        fs, p = _hadoop_path(self.spark, folder)
-        if not fs.exists(p):
-            return set()
-        jvm = self.spark.sparkContext._jvm
-        out = set()
-        for status in fs.listStatus(p):
-            m = _RUN.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.add(int(m.group(1)))
-        return out
+    def _runs(self, folder: str, committed: bool = True) -> set[int]:
+        return set(snapshots.numbered(self.spark, folder, "run", committed))
 
-    def _line_runs(self) -> set[int]:
+    def _line_runs(self, committed: bool = True) -> set[int]:
         runs: set[int] = set()
         for t in LINE_TABLES:
-            runs |= self._runs(f"{self.root}/lines/{t}")
+            runs |= self._runs(f"{self.root}/lines/{t}", committed)
         for t in LOOKUPS:
-            runs |= set(snapshots.committed_versions(self.spark, f"{self.root}/lookups/{t}"))
+            runs |= set(snapshots.numbered(self.spark, f"{self.root}/lookups/{t}", "v", committed))
         return runs
 
     def _applied(self) -> set[int]:
         return self._runs(f"{self.root}/applied")
 
     def seen(self, table: str) -> DataFrame:
-        """Every line of ``table`` processed so far, with the run that first saw it."""
+        """Every line of ``table`` processed so far, with the run that first saw it.
+
+        Files of a write that was stopped before its commit don't count.
+        """
         path = f"{self.root}/lines/{table}"
         schema = source_schema(table).add("run", LongType())
-        if not self._runs(path):
+        runs = sorted(self._runs(path))
+        if not runs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        return (self.spark.read.schema(schema).option("basePath", path)
+                .parquet(*[f"{path}/run={r}" for r in runs]))
 
     def lookup(self, table: str) -> DataFrame:
         return snapshots.read_latest(self.spark, f"{self.root}/lookups/{table}",
@@ -88,8 +81,11 @@ class StarRefresh:
     # steps ----------------------------------------------------------------------------
 
     def ingest(self, batch: Mapping[str, DataFrame]) -> int:
-        """Record the batch's unseen lines (all copies of a new line) under a new run id."""
-        run = max(self._line_runs() | self._applied() | {0}) + 1
+        """Record the batch's unseen lines (all copies of a new line) under a new run id.
+
+        The id is above every one on disk, also those of stopped runs, whose files stay unread.
+        """
+        run = max(self._line_runs(committed=False) | self._applied() | {0}) + 1
         for t in LINE_TABLES:
             if t not in batch:
                 continue
@@ -196,7 +192,3 @@ class StarRefresh:
                     .unionByName(rebuilt)
             snapshots.write_next(merged.select(*star_schema(name).fieldNames()),
                                  f"{self.root}/star/{name}")
-
-
-def state_exists(spark: SparkSession, state_dir: str) -> bool:
-    return path_exists(spark, state_dir)

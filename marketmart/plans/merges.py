@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmart import functions as mf
@@ -69,8 +68,3 @@ def merge_customer_updates(spark: SparkSession, buyers: DataFrame, target: str)
 
 def current_orders(spark: SparkSession, target: str) -> DataFrame:
     return snapshots.read_latest(spark, target, ORDER_STATE)
-
-
-def latest_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Current state straight from a set of lines, without a target table."""
-    return keep_last(df, [key]).select(*[F.col(c) for c in df.columns])

@@ -95,5 +95,7 @@ def kpi_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     star = Star(raw.Sources(spark, source_dir))
     used = ["fact_order_item", "dim_order", "dim_customer", "dim_product", "dim_review",
             "fact_payment"]
-    tables = {t: write_and_read(star.table(t), t) for t in used}
+    # no indicator reads the review texts
+    unread = [c for c in star.table("dim_review").columns if c.startswith("review_comment")]
+    tables = {t: write_and_read(star.table(t).drop(*unread), t) for t in used}
     return kpi_report(tables)

@@ -60,11 +60,3 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
     root = checkpoint_root(spark)
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
     return f"{root}/marketmart/{name}{suffix}"
-
-
-def output_root(spark: SparkSession) -> str:
-    """Where file outputs go when the caller names no folder: the warehouse folder."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None) or os.path.abspath("spark-warehouse")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return warehouse.rstrip("/")

@@ -108,10 +108,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def list_table_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """Names of the entries directly in ``folder`` ending in ``suffix`` (case-sensitive)."""
+    """Names of the entries directly in ``folder`` ending in ``suffix`` (case-sensitive).
+
+    Spark can't read single files whose names start with ``_`` or ``.``; loading one raises.
+    """
     fs, p = _hadoop_path(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(n for n in names if n.endswith(suffix) and not n.startswith((".", "_")))
+    return sorted(n for n in names if n.endswith(suffix))
 
 
 def load_source_folder(spark: SparkSession, folder: str,

@@ -58,14 +58,15 @@ def write_star_csv(spark: SparkSession, tables: Mapping[str, DataFrame],
         back = read_csv(spark, path, star_schema(name))
         parts.append(back.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
-    return _union(parts)
+    return _counted(parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def _counted(parts: list[DataFrame]) -> DataFrame:
+    """The few count rows as plain values, so that they outlive the files counted."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.sparkSession.createDataFrame(out.collect(), out.schema)
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str,
@@ -84,7 +85,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], databas
          .option("path", f"{location}/{name}").saveAsTable(f"`{database}`.`{name}`"))
     parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in STAR_TABLES]
-    return _union(parts)
+    return _counted(parts)
 
 
 # The star tables the reports read back, and the order times parsed strictly.
@@ -127,4 +128,4 @@ def loaded_star_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
-    return _union(parts)
+    return _counted(parts)

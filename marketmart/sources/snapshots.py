@@ -15,22 +15,25 @@ from pyspark.sql import types as T
 
 from marketmart.sources.raw import _hadoop_path
 
-_VERSION = re.compile(r"^v=(\d+)$")
 
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def numbered(spark: SparkSession, root: str, prefix: str, committed: bool = True) -> list[int]:
+    """Numbers of the ``<prefix>=<n>`` folders under ``root``, by default the committed ones."""
     fs, p = _hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
     out = []
     for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        m = re.fullmatch(rf"{prefix}=(\d+)", status.getPath().getName())
+        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(int(m.group(1)))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return numbered(spark, root, "v")
+
+
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest committed snapshot, or an empty table of ``schema``."""
     versions = committed_versions(spark, root)

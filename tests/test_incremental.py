@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -47,3 +48,17 @@ def test_new_lookup_version_rebuilds_dependent_tables(spark, scratch):
                      "category_translation": renamed,
                      "review_lexicon": sources["review_lexicon"]}).dim_product
     assert _rows(StarRefresh(spark, scratch).table("dim_product")) == _rows(expected)
+
+
+def test_half_written_run_loses_no_lines(spark, scratch):
+    sources = raw.Sources(spark, sample("sf0.001"))
+    lookups = {t: sources[t] for t in LOOKUPS}
+    StarRefresh(spark, scratch).run({**_split(sources, [0]), **lookups})
+    # files of a second run that was stopped before its commit
+    left = f"{scratch}/lines/order_lines/run=2"
+    _split(sources, [1])["order_lines"].write.parquet(left)
+    os.remove(f"{left}/_SUCCESS")
+    StarRefresh(spark, scratch).run(_split(sources, [1, 2]))
+    for t in ("fact_order_item", "dim_order", "dim_review"):
+        assert _rows(StarRefresh(spark, scratch).table(t)) == _rows(
+            getattr(jobs, t)(spark, sample("sf0.001"))), t

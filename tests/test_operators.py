@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 from pyspark.sql import functions as F
 
+from marketmart import functions as mf
 from marketmart import jobs
 from marketmart.operators.components import connected_components
 from marketmart.operators.ranks import count_smaller
@@ -182,3 +183,9 @@ def test_word_scores_match_pandas(spark):
         assert got.loc[tok, "reviews"] == exp.loc[tok, "reviews"]
         assert abs(got.loc[tok, "avg_score"] - exp.loc[tok, "avg"]) < 1e-9
         assert abs(got.loc[tok, "low_share"] - exp.loc[tok, "low"]) < 1e-9
+
+
+def test_values_with_a_trailing_line_break_are_rejected(spark):
+    row = spark.sql("select '01037\n' as zip, '12.50\n' as price, '2021-01-02 03:04:05\n' as time")
+    assert row.select(mf.zip_prefix("zip"), mf.plain_decimal("price"),
+                      mf.parse_timestamp("time")).first() == (None, None, None)

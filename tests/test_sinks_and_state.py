@@ -170,3 +170,18 @@ def test_revenue_stream_matches_batch(spark, scratch):
     batch = jobs.revenue_growth_mom(spark, folder).select("month", "revenue")
     assert sorted((r.month, r.revenue) for r in out.collect()) == sorted(
         (r.month, r.revenue) for r in batch.collect())
+
+
+def test_sink_results_outlive_later_runs(spark):
+    folder = sample("sf0.001")
+    held = [job(spark, folder) for job in (jobs.write_star_csv, jobs.publish_star_tables, jobs.load_star)]
+    before = [sorted(df.collect()) for df in held]
+    jobs.build_star_schema(spark, folder)
+    jobs.write_star_csv(spark, folder)
+    assert [sorted(df.collect()) for df in held] == before
+
+
+def test_quarantine_is_written(spark, scratch):
+    path = os.path.join(scratch, "quarantine")
+    found = jobs.source_value_quarantine(spark, sample("sf0.001"), path).count()
+    assert found > 0 and spark.read.parquet(path).count() == found
