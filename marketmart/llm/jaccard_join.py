@@ -6,9 +6,10 @@ least 0.8.
 1. Every text gets ``HASHES`` MinHash values.  Texts with the same shingles form one class,
    and only one representative of a class goes on, so copies are never paired.
 2. Representatives that agree in all values of a band are candidates.  A small bucket gives
-   all its pairs.  In a larger one, every member is paired with the bucket's hubs only, and
-   each band picks other hubs, so a group of near copies costs rows in proportion to its
-   size.  A member joins the group as soon as one hub of all its bands is similar enough.
+   all its pairs.  In a larger one, every member is paired with three hubs only, so a group of
+   near copies costs rows in proportion to its size.  One hub is the member that shares its
+   buckets with most others: the text that the others were copied from, which they resemble
+   more than they do each other.  The other two are picked at random, anew in each band.
 3. Candidates are compared a few MinHash values at a time.  As soon as the posterior
    probability (uniform prior) that the similarity reaches 0.8 falls below ``TOLERANCE``, the
    pair is dropped.  The rest is verified exactly on the texts.
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import tables
@@ -38,7 +39,7 @@ BANDS, ROWS = 24, 4
 HASHES = BANDS * ROWS
 TOLERANCE = 1e-5
 STEP = 16  # MinHash values compared at a time
-SMALL, HUBS = 8, 2  # buckets up to SMALL members give all pairs, larger ones pairs with hubs
+SMALL = 8  # buckets up to SMALL members give all pairs, larger ones pairs with hubs
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 SIGNATURES = "doc_id long, same long, other long, signature binary, bands array<long>"
 
@@ -129,17 +130,25 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a < b) of representatives that share a bucket, through hubs in larger ones."""
+    """Pairs (a < b) of representatives that share a bucket, through hubs in larger ones.
+
+    Bucket sizes and hubs are stored before they join the members, so that adaptive execution
+    can broadcast them if they are small and split a hot bucket if they are not.
+    """
     members = texts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    order = F.struct(F.xxhash64("id", "bucket").alias("rank"), F.col("id"))
-    buckets = (members.groupBy("bucket")
-               .agg(F.count("*").alias("n"), F.min(order).alias("low"), F.max(order).alias("high"))
-               .where("n > 1"))
-    placed = members.join(buckets, "bucket")
-    hubs = placed.select("id", F.explode(F.array("low.id", "high.id")).alias("hub"))
-    small = placed.where(F.col("n").between(3, SMALL)).select("bucket", "id")
+    sizes = write_and_read(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket_sizes")
+    shared = members.join(sizes, "bucket")
+    company = write_and_read(shared.groupBy("id").agg(F.sum("n").alias("company")), "bucket_company")
+    small = shared.where(F.col("n") <= SMALL).select("bucket", "id")
     pairs = small.join(small.withColumnRenamed("id", "hub"), "bucket").select("id", "hub")
-    return (hubs.union(pairs).where("id != hub")
+    large = shared.where(F.col("n") > SMALL).select("bucket", "id")
+    order = F.struct(F.xxhash64("id", "bucket").alias("rank"), F.col("id"))
+    hubs = write_and_read(
+        large.join(company, "id").groupBy("bucket")
+        .agg(F.max(F.struct("company", "id")).alias("centre"), F.min(order).alias("low"), F.max(order).alias("high"))
+        .select("bucket", F.array("centre.id", "low.id", "high.id").alias("hubs")), "bucket_hubs")
+    spokes = large.join(hubs, "bucket").select("id", F.explode("hubs").alias("hub"))
+    return (pairs.union(spokes).where("id != hub")
             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
 
 

@@ -106,6 +106,24 @@ def test_near_copies_share_a_group(docs, nothing):
     assert jaccard_join.group_near_copies(nothing).count() == 0
 
 
+def test_copies_meet_through_the_text_they_were_made_from(spark):
+    # every copy is similar enough to the original, but not to the other copies
+    rng, base = random.Random(8), _prose(50, 400).split(" ")
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(0, 400, 8), 7):
+            words[at] = f"edit{i}"
+        texts.append(words)
+    texts.insert(37, base)
+    sets = [{tuple(w[a:a + 5]) for a in range(396)} for w in texts]
+    alike = lambda x, y: len(x & y) / len(x | y)
+    assert min(alike(s, sets[37]) for s in sets) >= 0.8
+    assert sum(alike(s, t) < 0.8 for s in sets for t in sets) > 0.8 * len(sets) ** 2
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in jaccard_join.group_near_copies(docs).collect()} == {0}
+
+
 def test_benchmark_passages(spark, docs, nothing):
     text = _prose(2, 70)
     items = spark.createDataFrame([(1, text[:200]), (2, "Three, ONE two"), (3, None), (4, "...")],
