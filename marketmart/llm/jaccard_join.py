@@ -137,7 +137,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """
     members = texts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     sizes = write_and_read(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket_sizes")
-    shared = members.join(sizes, "bucket")
+    shared = write_and_read(members.join(sizes, "bucket"), "shared_buckets")
     company = write_and_read(shared.groupBy("id").agg(F.sum("n").alias("company")), "bucket_company")
     small = shared.where(F.col("n") <= SMALL).select("bucket", "id")
     pairs = small.join(small.withColumnRenamed("id", "hub"), "bucket").select("id", "hub")
@@ -166,7 +166,9 @@ def near_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("signature").alias(f"signature_{c}"))
     likely = write_and_read(_candidates(texts).join(side("a"), "a").join(side("b"), "b")
                             .mapInArrow(_prune, "a long, b long"), "likely_pairs")
-    needed = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    # stored first: while these ids are few, the texts are filtered where they are read
+    needed = write_and_read(likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct(),
+                            "paired_ids")
     whole = write_and_read(rows.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "paired_texts")
     text = lambda c: whole.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     links = write_and_read(likely.join(text("a"), "a").join(text("b"), "b")
