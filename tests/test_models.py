@@ -30,21 +30,43 @@ def test_late_model_is_calibrated_on_held_out_orders(spark):
     assert pred.select("order_id").distinct().count() == pred.count()
 
 
+def _demand(spark):
+    st = jobs._star(spark, sample("sf0.01"))
+    return models.category_monthly_demand(st.fact_order_item, st.dim_order, st.dim_product).toPandas()
+
+
+def _index(month) -> int:
+    return month.year * 12 + month.month
+
+
 def test_forecast_matches_least_squares(spark):
-    folder = sample("sf0.01")
-    st = jobs._star(spark, folder)
-    hist = models.category_monthly_demand(st.fact_order_item, st.dim_order,
-                                          st.dim_product).toPandas()
-    fc = jobs.category_demand_forecast(spark, folder).toPandas()
-    for cat, g in list(hist.groupby("category"))[:8]:
-        t = np.array([m.year * 12 + m.month for m in g.month], dtype=float)
+    hist = _demand(spark).dropna(subset=["month"])
+    fc = jobs.category_demand_forecast(spark, sample("sf0.01")).toPandas()
+    last = max(map(_index, hist.month))
+    assert {_index(m) - last for m in fc.month} == {1, 2, 3}
+    for cat, g in hist.groupby("category"):
+        sold = dict(zip(map(_index, g.month), g.revenue.astype(float)))
+        t = np.arange(min(sold), last + 1)
         if len(t) < 2:
             continue
-        slope, icept = np.polyfit(t, g.revenue.astype(float), 1)
-        last = max(g.month)
-        nxt = last.year * 12 + last.month + 1
+        slope, start = np.polyfit(t - last, [sold.get(m, 0.0) for m in t], 1)
         got = fc[(fc.category == cat) & (fc.months_ahead == 1)].revenue_forecast.iloc[0]
-        assert abs(got - max(0.0, icept + slope * nxt)) < 1e-6 * max(1.0, abs(got))
+        assert abs(got - max(0.0, start + slope)) < 1e-6 * max(1.0, abs(got))
+
+
+def test_forecast_beats_repeating_the_last_month(spark):
+    hist = _demand(spark).dropna(subset=["month"])
+    index = hist.month.map(_index)
+    last = index.max()
+    trend = repeat = 0.0
+    for cut in range(last - 12, last - 2):  # forecasts from ten different months
+        known = spark.createDataFrame(hist[index <= cut])
+        for r in models.linear_trend_forecast(known).collect():
+            orders = lambda at: hist[(hist.category == r.category) & (index == at)].orders.sum()
+            truth = orders(cut + r.months_ahead)
+            trend += abs(r.orders_forecast - truth)
+            repeat += abs(orders(cut) - truth)
+    assert trend < repeat
 
 
 def test_clusters_assign_nearest_centre(spark):
