@@ -1,7 +1,7 @@
 """Reading the raw marketplace sources and first-look reports over them.
 
-A source folder holds one table per source, named ``<table>.parquet`` (or
-``<table>.csv`` for CSV exports).  Columns are always selected by name and cast to their
+A source folder holds one table per source, named ``<table>.parquet`` or, for CSV
+exports, ``<table>.csv``.  Columns are always selected by name and cast to their
 documented type; extra columns are ignored, so exports may add or reorder columns.
 """
 
@@ -33,19 +33,36 @@ CSV_SOURCE_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quo
                       "encoding": "UTF-8", "inferSchema": "false", "mode": "PERMISSIVE"}
 
 
+# Text that stands for a missing value in CSV exports.
+MISSING_TEXT = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
 def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{table}.{fmt}"
 
 
-def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+def table_format(spark: SparkSession, folder: str, table: str) -> str:
+    """'csv' for a table that the folder holds only as a CSV export, else 'parquet'."""
+    only_csv = (not path_exists(spark, table_path(folder, table))
+                and path_exists(spark, table_path(folder, table, "csv")))
+    return "csv" if only_csv else "parquet"
+
+
+def read_table(spark: SparkSession, folder: str, table: str, fmt: str | None = None) -> DataFrame:
     """One raw source, documented columns only (selected by name), typed as documented.
 
-    ``fmt`` is 'parquet' for ``<table>.parquet`` or 'csv' for ``<table>.csv`` exports;
-    CSV text that does not fit a numeric column becomes null.
+    ``fmt`` is 'parquet' for ``<table>.parquet``, 'csv' for ``<table>.csv``, by default the
+    one that is there.  CSV text that stands for a missing value or does not fit a numeric
+    column becomes null.  A CSV file without ``src_line`` has its rows numbered as they stand
+    in the file.
     """
-    if fmt == "csv":
-        raw = spark.read.options(**CSV_SOURCE_OPTIONS).csv(table_path(folder, table, fmt))
-        return raw.select(*[F.col(f"`{name}`").try_cast(kind).alias(name)
+    if (fmt or table_format(spark, folder, table)) == "csv":
+        raw = spark.read.options(**CSV_SOURCE_OPTIONS).csv(table_path(folder, table, "csv"))
+        if "src_line" not in raw.columns:
+            raw = raw.withColumn("src_line", F.monotonically_increasing_id())
+        known = lambda c: F.when(~F.col(f"`{c}`").cast("string").isin(MISSING_TEXT), F.col(f"`{c}`"))
+        return raw.select(*[known(name).try_cast(kind).alias(name)
                             for name, kind in SOURCE_COLUMNS[table]])
     raw = spark.read.parquet(table_path(folder, table))
     return raw.select(*[F.col(f"`{name}`").cast(kind).alias(name)
@@ -60,7 +77,7 @@ class Sources(Mapping):
     """
 
     def __init__(self, spark: SparkSession, folder: str,
-                 overrides: Mapping[str, DataFrame] | None = None, fmt: str = "parquet"):
+                 overrides: Mapping[str, DataFrame] | None = None, fmt: str | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
@@ -82,7 +99,8 @@ class Sources(Mapping):
     def require(self, tables: Iterable[str]) -> None:
         """Fail before any work when a needed table is missing from the folder."""
         missing = [t for t in tables if t not in self._frames
-                   and not path_exists(self.spark, table_path(self.folder, t, self.fmt))]
+                   and not path_exists(self.spark, table_path(
+                       self.folder, t, self.fmt or table_format(self.spark, self.folder, t)))]
         if missing:
             raise FileNotFoundError(f"missing source tables in {self.folder}: {missing}")
 
@@ -187,14 +205,19 @@ def preview_tables(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Expected against found column types for each of the ten source tables.
 
-    Reads only the tables' schemas (file footers), never their rows.
+    Reads only the tables' schemas (file footers), never their rows.  CSV columns are text
+    that is read as the documented type, so only their names can differ.
     """
     rows = []
     for table, cols in SOURCE_COLUMNS.items():
         expected = dict(cols)
         path = table_path(folder, table)
-        found = ({f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
-                 if path_exists(spark, path) else {})
+        if table_format(spark, folder, table) == "csv":
+            header = spark.read.options(**CSV_SOURCE_OPTIONS).csv(table_path(folder, table, "csv")).columns
+            found = {c: expected.get(c, "string") for c in [*header, *({"src_line"} & set(expected))]}
+        else:
+            found = ({f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+                     if path_exists(spark, path) else {})
         for name in list(expected) + [c for c in found if c not in expected]:
             e, f = expected.get(name), found.get(name)
             rows.append((table, name, e, f, e is not None and e == f))

@@ -139,3 +139,19 @@ def test_csv_exports_read_by_header_name(spark, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
     loaded = raw.load_source_folder(spark, scratch, fmt="csv")
     assert list(loaded) == ["order_payments"] and loaded["order_payments"].count() == src.count()
+
+
+def test_star_from_csv_equals_star_from_parquet(spark, scratch):
+    """CSV files with neither line numbers nor types give the same dimensions and facts."""
+    folder = sample("sf0.001")
+    for table in raw.SOURCE_COLUMNS:
+        rows = raw.read_table(spark, folder, table)
+        if "src_line" in rows.columns:
+            rows = rows.orderBy("src_line").drop("src_line")
+        rows.toPandas().to_csv(f"{scratch}/{table}.csv", index=False, na_rep="NA")
+    raw.require_valid_sources(spark, scratch)
+    for job in (jobs.dim_customer, jobs.dim_seller, jobs.dim_product, jobs.dim_geolocation, jobs.dim_order,
+                jobs.fact_order_item, jobs.fact_payment):
+        want, got = job(spark, folder), job(spark, scratch)
+        assert got.schema == want.schema
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0, job.__name__
