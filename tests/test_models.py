@@ -19,7 +19,35 @@ def test_review_model_beats_majority_class(spark):
     assert pred.where("split = 'unlabelled'").where("predicted_score IS NULL").count() == 0
 
 
-def test_late_model_is_calibrated_on_held_out_orders(spark):
+def test_late_model_ranks_later_orders(spark):
+    """Made-up orders of a year: of ten sellers, two are late with six orders in ten, the others
+    with one in ten.  The model has to learn that from the sellers' earlier months."""
+    orders = spark.range(4000).selectExpr(
+        "CAST(id AS string) AS order_id", "concat('s', id % 10) AS main_seller", "'SP' AS customer_state",
+        "timestamp_ntz '2020-01-01 00:00:00' + make_interval(0, 0, 0, CAST(id DIV 11 AS int)) AS purchased_at",
+        "CAST(pmod(xxhash64(id), 10) < IF(id % 10 < 2, 6, 1) AS double) AS label")
+    orders = orders.selectExpr("*", "purchased_at + interval 9 days AS delivered_at",
+                               *[f"0.0D AS {name}" for name in models.LATE_FEATURES])
+    pred = models.late_delivery_model(orders).where("split = 'test'").toPandas()
+    late = pred.late == 1
+    wins = pred.late_probability.rank()[late].sum() - late.sum() * (late.sum() + 1) / 2
+    assert len(pred) > 700
+    assert wins / (late.sum() * (~late).sum()) > 0.65  # 0.5 for a model that ranks at random
+
+
+def test_late_rates_come_from_earlier_months_only(spark):
+    orders = spark.sql("""
+        SELECT 's' AS seller, CAST(purchased AS timestamp_ntz) AS purchased_at,
+               CAST(delivered AS timestamp_ntz) AS delivered_at, CAST(late AS double) AS label
+        FROM VALUES ('2020-01-02', '2020-01-20', 1), ('2020-01-03', '2020-03-01', 1),
+                    ('2020-02-05', '2020-02-09', 0), ('2020-04-01', '2020-04-05', 0)
+             AS t(purchased, delivered, late)""")
+    rates = models._late_history(orders, "seller", 0.5, weight=2.0).collect()
+    assert {str(r.month)[:7]: round(r.seller_late_rate, 6) for r in rates} == {
+        "2020-01": 0.5, "2020-02": round(2 / 3, 6), "2020-03": 0.5, "2020-04": 0.6}
+
+
+def test_late_model_is_calibrated_on_later_orders(spark):
     folder = sample("sf0.01")
     pred = jobs.late_delivery_model(spark, folder).cache()
     test = pred.where("split = 'test'").agg(F.avg("late").alias("y"),
