@@ -1,7 +1,7 @@
 """Data-quality reports over the raw sources and the built star schema.
 
-Every report is one DataFrame, a union of per-table aggregates, so it runs as one Spark
-job and never pulls rows to the driver.
+Every report is one DataFrame, a union of per-table aggregates, and never pulls rows to the
+driver.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart import functions as mf
+from marketmart.operators.frames import write_and_read
 from marketmart.schemas import ORDER_TIMES, SOURCE_COLUMNS
 
 # Checked columns per table and the rule each value must pass.
@@ -92,14 +93,20 @@ RELATIONS = [
 def reference_integrity_report(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per relation: referring lines checked, lines and distinct values pointing nowhere.
 
-    Referring lines are first counted per value (partial aggregation collapses hot
-    values such as a top seller), then anti-joined to the target's distinct values.
+    Repeated lines are removed once per referring table.  Its lines are then counted per value
+    (partial aggregation collapses hot values such as a top seller) and joined to the target's
+    distinct values.
     """
+    used: dict[str, list[str]] = {}
+    for _, table, col, _, _ in RELATIONS:
+        used.setdefault(table, []).append(col)
+    lines = {t: write_and_read(sources[t].select("src_line", *cols).distinct(), f"lines_{t}")
+             for t, cols in used.items()}
     parts = []
     for name, table, col, target, tcol in RELATIONS:
         zip_rel = name.endswith(".zip")
         conv = mf.zip_prefix if zip_rel else (lambda c: F.col(c))
-        per_value = (sources[table].select(conv(col).alias("v"), "src_line").distinct()
+        per_value = (lines[table].select(conv(col).alias("v"))
                      .where(F.col("v").isNotNull())
                      .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
         targets = (sources[target].select(conv(tcol).alias("v")).where(
@@ -131,23 +138,28 @@ def duplicate_key_report(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, repeated lines, keys, keys on several lines, conflicting keys.
 
     A key conflicts when its lines differ in any column but ``src_line``; the content is
-    compared as a struct, in which null equals null.
+    compared as a struct, in which null equals null.  Only keys on several lines have theirs
+    compared, so the text of all others is never shuffled while those keys are few.
     """
     parts = []
     for table, keys in NATURAL_KEYS.items():
         df = sources[table]
         content = F.struct(*[F.col(c) for c, _ in SOURCE_COLUMNS[table] if c != "src_line"])
-        # Rows sharing a line number are copies, so (key, line, content) counts copies.
-        per_line = (df.groupBy(*keys, "src_line", content.alias("content"))
-                    .agg(F.count(F.lit(1)).alias("copies")))
-        per_key = per_line.groupBy(*keys).agg(
-            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("n_lines"),
-            F.count_distinct("content").alias("n_versions"))
-        parts.append(per_key.agg(
+        # Rows sharing a line number are copies.
+        per_line = df.groupBy(*keys, "src_line").agg(F.count(F.lit(1)).alias("copies"))
+        per_key = write_and_read(per_line.groupBy(*keys).agg(
+            F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("n_lines")), f"keys_{table}")
+        repeated = per_key.where("n_lines >= 2").select(*[F.col(k).alias(f"repeated_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"repeated_{k}")) for k in keys]
+        conflicts = (df.join(repeated, same, "left_semi").groupBy(*keys)
+                     .agg(F.count_distinct(content).alias("n_versions"))
+                     .agg(F.count_if(F.col("n_versions") >= 2).alias("conflicting_keys")))
+        totals = per_key.agg(
             F.sum("rows").alias("rows"), F.sum("n_lines").alias("lines"),
             F.count(F.lit(1)).alias("keys"),
-            F.count_if(F.col("n_lines") >= 2).alias("repeated_keys"),
-            F.count_if(F.col("n_versions") >= 2).alias("conflicting_keys"))
+            F.count_if(F.col("n_lines") >= 2).alias("repeated_keys"))
+        both = totals.unionByName(conflicts, allowMissingColumns=True)  # one row each
+        parts.append(both.agg(*[F.sum(c).alias(c) for c in both.columns])
             .select(F.lit(table).alias("table_name"), F.col("rows").cast("bigint"),
                     (F.col("rows") - F.col("lines")).cast("bigint").alias("repeated_lines"),
                     "keys", "repeated_keys", "conflicting_keys"))
