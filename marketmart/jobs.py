@@ -1,6 +1,6 @@
 """Job entry points: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
-``source_dir`` is a folder holding the raw tables as ``<table>.parquet``.  Jobs that
+``source_dir`` is a folder holding the raw tables as ``<table>.parquet`` or ``<table>.csv``.  Jobs that
 write (files, catalog tables, stream state) take their target as an optional keyword and
 otherwise use a fresh folder under the session's warehouse or checkpoint folder.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
+from marketmart.operators.frames import write_and_read
 from marketmart.plans import (analytics, incremental, kpis, merges, models, pipeline, quality,
                               star)
 from marketmart.session import job_folder
@@ -21,6 +22,12 @@ def _star(spark: SparkSession, source_dir: str) -> star.Star:
     return star.Star(raw.Sources(spark, source_dir))
 
 
+def _stored(dimension: DataFrame, *columns: str) -> DataFrame:
+    """Columns of a dimension, written once.  Adaptive execution can split a join with it where
+    one key holds many rows; a dimension still to be deduplicated would rule that out."""
+    return write_and_read(dimension.select(*columns), "dimension")
+
+
 # Sources and first-look reports
 
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,7 +258,8 @@ def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataF
 def delivery_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Great-circle distance per order and seller between zip centroids."""
     st = _star(spark, source_dir)
-    return analytics.delivery_distance(st.fact_order_item, st.dim_customer, st.dim_seller,
+    sellers = _stored(st.dim_seller, "seller_id", "seller_zip_code_prefix")
+    return analytics.delivery_distance(st.fact_order_item, st.dim_customer, sellers,
                                        st.dim_geolocation)
 
 
@@ -345,7 +353,8 @@ def revenue_growth_mom(spark: SparkSession, source_dir: str) -> DataFrame:
 def state_to_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, orders and revenue from seller state to customer state."""
     st = _star(spark, source_dir)
-    return analytics.state_to_state_flows(st.fact_order_item, st.dim_seller, st.dim_customer)
+    sellers = _stored(st.dim_seller, "seller_id", "seller_state")
+    return analytics.state_to_state_flows(st.fact_order_item, sellers, st.dim_customer)
 
 
 def order_status_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -479,9 +488,10 @@ def review_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each delivered order arrives late, from purchase-time data."""
     st = _star(spark, source_dir)
-    features = models.late_delivery_features(st.dim_order, st.fact_order_item,
-                                             st.dim_customer, st.dim_seller,
-                                             st.dim_geolocation, st.dim_product)
+    sellers = _stored(st.dim_seller, "seller_id", "seller_state", "seller_zip_code_prefix")
+    products = _stored(st.dim_product, "product_id", "product_weight_g")
+    features = models.late_delivery_features(st.dim_order, st.fact_order_item, st.dim_customer,
+                                             sellers, st.dim_geolocation, products)
     return models.late_delivery_model(features)
 
 
@@ -494,7 +504,8 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear-trend forecast of orders and revenue per category."""
     st = _star(spark, source_dir)
-    history = models.category_monthly_demand(st.fact_order_item, st.dim_order, st.dim_product)
+    products = _stored(st.dim_product, "product_id", "product_category_name_english")
+    history = models.category_monthly_demand(st.fact_order_item, st.dim_order, products)
     return models.linear_trend_forecast(history)
 
 
@@ -517,7 +528,8 @@ def refresh_star_incremental(spark: SparkSession, source_dir: str,
 def category_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered orders, days late and late share per month and category."""
     st = _star(spark, source_dir)
-    return analytics.category_delivery_delay(st.fact_order_item, st.dim_product,
+    products = _stored(st.dim_product, "product_id", "product_category_name_english")
+    return analytics.category_delivery_delay(st.fact_order_item, products,
                                              kpis.order_days_late(st.dim_order))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +38,17 @@ def build_session(master: str | None = None, app_name: str = "marketmart",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state, from ``spark.checkpoint.dir``.
 
-    The cluster names this folder; it must be visible to every executor.  When the
-    session has none (a local test session), the caller must set one first.
+    The cluster names this folder; it must be visible to every executor.  A session that
+    runs on one machine and has none gets a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         spark.sparkContext.setCheckpointDir(root)
     else:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="marketmart-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
