@@ -124,6 +124,26 @@ def test_copies_meet_through_the_text_they_were_made_from(spark):
     assert {r.class_id for r in jaccard_join.group_near_copies(docs).collect()} == {0}
 
 
+def test_every_pair_of_a_large_group_is_compared(spark, monkeypatch):
+    # one common form, filled in differently: some pairs are similar enough, most are not
+    rng, base = random.Random(9), _prose(51, 300).split(" ")
+    texts = []
+    for i in range(80):
+        words = list(base)
+        for at in rng.sample(range(0, 300, 6), 5 + i % 3):
+            words[at] = f"field{rng.randrange(3)}"
+        texts.append(words)
+    sets = [{tuple(w[a:a + 5]) for a in range(296)} for w in texts]
+    want = [sum(len(s & t) >= 0.8 * len(s | t) for t in sets) - 1 for s in sets]
+    assert 0 < sum(want) < 0.5 * len(sets) ** 2
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    for limit in (jaccard_join.TEXT_BLOCK, 30):  # in one block, and in several
+        monkeypatch.setattr(jaccard_join, "TEXT_BLOCK", limit)
+        monkeypatch.setattr(jaccard_join, "BUCKET_BLOCK", limit)
+        got = {r.doc_id: r.n_links for r in jaccard_join.group_near_copies(docs).collect()}
+        assert [got[i] for i in range(len(texts))] == want
+
+
 def test_benchmark_passages(spark, docs, nothing):
     text = _prose(2, 70)
     items = spark.createDataFrame([(1, text[:200]), (2, "Three, ONE two"), (3, None), (4, "...")],
