@@ -285,11 +285,21 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies (the smallest id), with its own columns.
 
-    Of rows with that same id one is kept; documents without words or id all stay.
+    Rows count as the same document if both id and text are equal; one of them is kept.
+    Documents without words or id all stay.
     """
-    groups = group_near_copies(docs.select("doc_id", "text")).where("n_links > 0 and doc_id != class_id")
-    kept = docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.select(*docs.columns)
+    rows, classes = near_links(docs)
+    counted = rows.groupBy("doc_id", "version", "same", "other").agg(F.count("*").alias("times"))
+    marked = write_and_read(
+        counted.join(classes.where("n_links > 0"), ["same", "other"])
+        .select("doc_id", F.col("version").alias("_version"),
+                (F.struct("doc_id", "version") == F.col("keeper")).alias("keeps"), "times")
+        .where("not keeps or times > 1"), "copies")
+    keyed = docs.withColumn("_version", F.xxhash64(F.coalesce("text", F.lit(""))))
+    key = ["doc_id", "_version"]
+    single = keyed.join(marked.select(*key), key, "left_anti")
+    repeated = keyed.join(marked.where("keeps").select(*key), key, "left_semi").dropDuplicates(key)
+    return single.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -144,6 +144,14 @@ def test_every_pair_of_a_large_group_is_compared(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == want
 
 
+def test_repeated_ids_keep_their_different_texts(spark):
+    x, y = _prose(60, 50), _prose(61, 50)
+    rows = [(5, x), (5, y), (1, x), (7, y + " end"), (8, _prose(62, 50)), (8, _prose(62, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id, r.text) for r in jaccard_join.drop_near_copies(docs).collect())
+    assert kept == [(1, x), (5, y), (8, _prose(62, 50))]
+
+
 def test_benchmark_passages(spark, docs, nothing):
     text = _prose(2, 70)
     items = spark.createDataFrame([(1, text[:200]), (2, "Three, ONE two"), (3, None), (4, "...")],
