@@ -1,11 +1,13 @@
 """Conversations from messages that quote each other.
 
 Lines that start with ``>`` are quotes, one ``>`` for each level.  Neighbouring lines of one
-level form a passage.  Passages and the messages' own paragraphs are normalised (case and
-white space) and hashed; a passage of the first level is joined to the earliest message of
-the thread that says the same, and that message is the one replied to.  Texts come out
+level form a passage.  Passages of the first level and each of their lines are normalised (case
+and white space) and joined to the messages of the thread that say the same.  A message replies
+to the earlier one that holds most of the lines it quotes, the latest of equals.  Texts come out
 without quotes.
 
+Replies form conversations: each begins with a message that answers none, its root.
+
 Messages have ``thread``, ``position`` (the order in which they came) and ``text``; a reply
 follows what it quotes, so that the order by position is also the reply order.  Null texts
 have no lines, null threads or positions are never linked, and rows that repeat a position
@@ -14,9 +16,13 @@ are each kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.operators.frames import write_and_read
+
 QUOTED = r"^\s*((?:>\s?)+)"
 
 
@@ -58,20 +64,60 @@ def link(messages: DataFrame) -> DataFrame:
     """thread, position, reply_to (position of the message quoted, or null), quote_levels and
     text without quotes."""
     parsed = parse(messages)
-    # what a message says: the whole of it, and each paragraph for partial quotes
-    said = (parsed.select("thread", "position", F.explode(F.array_distinct(F.concat(
-                F.array("own"), F.split("own", "\n")))).alias("text"))
-            .select("thread", "position", F.xxhash64(_normal(F.col("text"))).alias("hash"),
-                    _normal(F.col("text")).alias("text")).where("text != ''")
-            .groupBy("thread", "hash", "text").agg(F.min("position").alias("source")))
-    quoted = (parsed.select("thread", "position", F.explode("quotes").alias("quote"))
+    # messages that say the same are joined once; the latest one before each reply is found below
+    spoken = parsed.where("own != '' and position is not null").select(
+        "thread", "position", F.sha2("own", 256).alias("saying"), "own")
+    said = (spoken.dropDuplicates(["thread", "saying"])
+            .select("thread", "saying", F.explode(F.array_distinct(F.transform(
+                F.concat(F.array("own"), F.split("own", "\n")), _normal))).alias("text"))
+            .where("text != ''").withColumn("hash", F.xxhash64("text")))
+    lines = F.filter(F.transform(F.split("quote.text", "\n"), _normal), lambda x: x != "")
+    unit = lambda text, size, whole: F.struct(text.alias("text"), size.alias("size"), F.lit(whole).alias("whole"))
+    quoted = (parsed.select("thread", "position", F.posexplode("quotes").alias("passage", "quote"))
               .where("quote.level = 1")
-              .select("thread", "position", _normal(F.col("quote.text")).alias("text"))
+              .select("thread", "position", "passage", F.explode(F.concat(
+                  F.transform(lines, lambda x: unit(x, F.lit(1), False)),
+                  F.array(unit(_normal(F.col("quote.text")), F.size(lines), True)))).alias("unit"))
+              .select("thread", "position", "passage", "unit.*").where("text != ''")
               .withColumn("hash", F.xxhash64("text")))
-    # the text decides, the hash only deals out the rows
-    replies = (quoted.join(said, ["thread", "hash", "text"]).where("source < position")
-               .groupBy("thread", "position").agg(F.max("source").alias("reply_to")))
+    # the text decides, the hash only deals out the rows; a passage found whole may be wrapped anew
+    held = (quoted.join(said, ["thread", "hash", "text"]).groupBy("thread", "position", "saying", "passage")
+            .agg(F.greatest(F.sum(F.when(~F.col("whole"), F.col("size"))),
+                            F.max(F.when(F.col("whole"), F.col("size")))).alias("held"))
+            .groupBy("thread", "position", "saying").agg(F.sum("held").alias("held")))
+    # at one position the reply comes first, so that it never finds itself
+    so_far = Window.partitionBy("thread", "saying").orderBy("position", F.col("held").isNull())
+    replies = (held.withColumn("source", F.lit(None))
+               .unionByName(spoken.select("thread", "position", "saying", F.lit(None).alias("held"),
+                                          F.col("position").alias("source")))
+               .withColumn("source", F.last("source", ignorenulls=True).over(so_far))
+               .where("held is not null and source is not null")
+               .groupBy("thread", "position").agg(F.max(F.struct("held", "source"))["source"].alias("reply_to")))
     return (parsed.join(replies, ["thread", "position"], "left")
             .select("thread", "position", "reply_to",
                     F.coalesce(F.array_max(F.col("quotes.level")), F.lit(0)).alias("quote_levels"),
                     F.col("own").alias("text")))
+
+
+def conversations(messages: DataFrame) -> DataFrame:
+    """The linked messages with ``root``, the position of their conversation's first message,
+    and ``place``, their place in its reply order from 1 on."""
+    linked = write_and_read(link(messages), "linked_messages")
+    # every step doubles the number of replies that a root lies back; roots found are settled
+    pending = write_and_read(linked.where("reply_to is not null")
+                             .select("thread", "position", F.col("reply_to").alias("root")).distinct(), "roots")
+    settled = []
+    while True:
+        above = reduce(DataFrame.union, settled, pending).select(
+            "thread", F.col("position").alias("root"), F.col("root").alias("higher"))
+        step = write_and_read(pending.join(above, ["thread", "root"], "left"), "roots")
+        settled.append(step.where("higher is null").select("thread", "position", "root"))
+        pending = step.where("higher is not null").select("thread", "position", F.col("higher").alias("root"))
+        if pending.isEmpty():
+            break
+    roots = reduce(DataFrame.union, settled)
+    order = Window.partitionBy("thread", "root").orderBy("position")
+    return (linked.join(roots, ["thread", "position"], "left")
+            .withColumn("root", F.coalesce("root", "position"))
+            .withColumn("place", F.when(F.col("thread").isNull() | F.col("position").isNull(), 1)
+                        .otherwise(F.rank().over(order))))

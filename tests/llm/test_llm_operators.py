@@ -231,6 +231,17 @@ def test_quotes_link_to_the_messages_they_repeat(spark):
                    (None, 0): (None, 1, "Lost.")}
 
 
+def test_partial_quotes_build_conversations(spark):
+    # invented mail thread
+    messages = [(0, "One.\nTwo.\nThree."), (1, "Thanks."), (2, "> One.\n> Two.\nRight."), (3, "Thanks."),
+                (4, "> Thanks.\nWelcome."), (5, "> One.\n> Two.\nYes.\n> Three.\n> Right.\nNo."),
+                (6, "> One. Two.\n> Three.\nWrapped anew."), (7, "> Right.\nSure?"), (8, "> Sure?\nSure.")]
+    got = {r.position: (r.reply_to, r.root, r.place) for r in quotations.conversations(spark.createDataFrame(
+        [(1, *m) for m in messages], "thread long, position long, text string")).collect()}
+    assert got == {0: (None, 0, 1), 1: (None, 1, 1), 2: (0, 0, 2), 3: (None, 3, 1), 4: (3, 3, 2), 5: (0, 0, 3),
+                   6: (0, 0, 4), 7: (2, 0, 5), 8: (7, 0, 6)}
+
+
 def test_licence_statements(spark, docs):
     rows = [(1, "Some prose here.\nreleased under the MIT license\nMore."), (2, None), (3, "MIT"),
             (4, licences.TEMPLATES[2][1].replace("free of charge", "at no charge"))]
