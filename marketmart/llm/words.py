@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -74,6 +76,28 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, bounds))
 
 
+def list_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of a string column, and the index of each text's first word (one more at the end)."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = lists.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+    first = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])[bounds]
+    return words.filter(real), first
+
+
+def code_words(words: pa.Array) -> np.ndarray:
+    """A number for each word that only equal words share."""
+    return words.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def digest_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word that is the same in every task."""
+    coded = words.dictionary_encode()
+    known = [xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()]
+    return np.array(known, dtype=np.uint64)[coded.indices.to_numpy()]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; spans are in order and don't overlap."""
     out, word = np.empty(len(starts), dtype=np.uint64), 0
