@@ -1,38 +1,58 @@
-"""Incremental refresh of the star schema as new export lines arrive.
-
-State, all under one folder:
-
-* ``lines/<table>/run=<n>/`` — the export lines first seen in run ``n`` (the ledger of
-  processed lines); a line is identified by its table and ``src_line``;
-* ``lookups/<table>/v=<n>/`` — the two lookups as given in run ``n``;
-* ``star/<table>/v=<k>/`` — snapshots of the ten star tables;
-* ``applied/run=<n>/`` — written once run ``n`` is merged into every star table.
-
-A run (1) appends the lines whose ``src_line`` was never seen, then (2) recomputes, for
-every star table, only the rows of keys touched by lines of runs not yet applied —
-customers, sellers, products, zip prefixes and orders — from all lines seen so far, and
-replaces those keys in the table.  Recomputing a key from all its lines gives the same
-rows however often it is done, so a run stopped anywhere is completed by the next run
-without loss or double counting, and the tables always equal a full build over every
-line seen so far.  A run that brings a new version of a lookup rebuilds the table that
-depends on it (the product dimension for the category translation, the review dimension
-for the word list) in full.
+"""The star schema kept current as new export lines arrive, and erasure of people from it.
+
+Lines arrive in named batches.  Everything is kept in one set of tables under the state folder:
+
+* the lines of all batches, by source table, and the newest version of the two lookups;
+* ``batch/<name>`` for every batch recorded, so that one offered again is not applied twice;
+* ``new/<table>``, the lines recorded but not merged yet;
+* the ten star tables, as rows with the number of the run that computed them.
+
+A run records its batch, then recomputes the rows of the keys that new lines touch (customers,
+sellers, products, zip prefixes, orders) from all lines seen so far and adds them to the star
+tables, where the latest run of a key counts.  Lines, star tables and record change in one step,
+so a run stopped anywhere is completed by the next one without loss or double counting, and the
+tables always equal a full build over the lines of all batches seen so far.  A new version of a
+lookup rebuilds the table that depends on it.  A table of many runs is compacted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from marketmart import functions as mf
 from marketmart.plans import star
 from marketmart.schemas import LINE_TABLES, STAR_TABLES, source_schema, star_schema
-from marketmart.sources import snapshots
-
-LOOKUPS = ["category_translation", "review_lexicon"]
+from marketmart.sources.raw import _union
+from marketmart.sources.releases import TableSet
+
+# The lookups and the star table that depends on each.
+LOOKUPS = {"category_translation": "dim_product", "review_lexicon": "dim_review"}
+# The key by which each star table is recomputed, and the sources read for it.
+KEYS = {
+    "dim_customer": ("customer_id", ["buyers"]),
+    "dim_seller": ("seller_id", ["sellers"]),
+    "dim_product": ("product_id", ["products"]),
+    "dim_date": ("date_key", ["shop_orders"]),
+    "dim_time": ("time_key", ["shop_orders"]),
+    "dim_geolocation": ("zip_code_prefix", ["geolocation"]),
+    "dim_order": ("order_id", ["shop_orders"]),
+    "dim_review": ("order_id", ["order_reviews", "order_lines"]),
+    "fact_order_item": ("order_id", ["order_lines", "shop_orders", "order_payments"]),
+    "fact_payment": ("order_id", ["order_payments"]),
+}
+# Runs that a star table holds before they are merged into one.
+MAX_RUNS = 16
+
+
+def _with_key(lines: DataFrame, key: str) -> DataFrame:
+    """Source lines with the star table's key as a column."""
+    if key == "zip_code_prefix":
+        return lines.withColumn(key, mf.zip_prefix("geolocation_zip_code_prefix"))
+    return lines
 
 
 class StarRefresh:
@@ -40,155 +60,128 @@ class StarRefresh:
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
-        self.root = state_dir.rstrip("/")
+        self.store = TableSet(spark, state_dir)
 
-    # ledger ---------------------------------------------------------------------------
+    def lines(self, table: str) -> DataFrame:
+        """Every line of a source table recorded so far, or the newest version of a lookup."""
+        return self.store.read(table, source_schema(table))
 
-    def _runs(self, folder: str, committed: bool = True) -> set[int]:
-        return set(snapshots.numbered(self.spark, folder, "run", committed))
+    def table(self, name: str) -> DataFrame:
+        """A star table as of the last run."""
+        columns = star_schema(name)
+        folders = self.store.folders().get(name, [])
+        rows = self.store.read_folders(folders, star_schema(name).add("run", LongType()))
+        if len(folders) > 1:
+            newest = F.max("run").over(Window.partitionBy(KEYS[name][0]))
+            rows = rows.withColumn("newest", newest).where("run = newest")
+        return rows.select(*columns.fieldNames())
+
+    def ingest(self, batch: Mapping[str, DataFrame], name: str) -> bool:
+        """Record the lines of a batch, unless one of that name is recorded already."""
+        known = self.store.folders()
+        if f"batch/{name}" in known:
+            return False
+        changes = {f"batch/{name}": []}
+        for table, rows in batch.items():
+            added = self.store.write(rows.select(*source_schema(table).fieldNames()))
+            changes[table] = [added] if table in LOOKUPS else [*known.get(table, []), added]
+            changes[f"new/{table}"] = [*known.get(f"new/{table}", []), added]
+        self.store.publish(changes)
+        return True
+
+    def _new_keys(self, name: str, new: Mapping[str, DataFrame]) -> DataFrame | None:
+        """Keys of a star table that new lines touch."""
+        key, tables = KEYS[name]
+        parts = [_with_key(new[t], key).select(key) for t in tables if t in new]
+        return _union(parts).where(F.col(key).isNotNull()).distinct() if parts else None
+
+    def _recomputed(self, name: str, keys: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+        """The rows that a full build over ``sources`` gives for the keys."""
+        key, tables = KEYS[name]
+        limited = {t: _with_key(sources[t], key).join(keys, key, "left_semi") for t in tables}
+        return star.Star({**sources, **limited}).table(name)
 
-    def _line_runs(self, committed: bool = True) -> set[int]:
-        runs: set[int] = set()
-        for t in LINE_TABLES:
-            runs |= self._runs(f"{self.root}/lines/{t}", committed)
-        for t in LOOKUPS:
-            runs |= set(snapshots.numbered(self.spark, f"{self.root}/lookups/{t}", "v", committed))
-        return runs
+    def apply(self) -> DataFrame:
+        """Merge all recorded but unmerged lines into the star tables; rows per table."""
+        known = self.store.folders()
+        new = {t: self.store.read_folders(known[f"new/{t}"], source_schema(t))
+               for t in [*LINE_TABLES, *LOOKUPS] if known.get(f"new/{t}")}
+        if new:
+            sources = {t: self.lines(t) for t in [*LINE_TABLES, *LOOKUPS]}
+            run = F.lit(max(self.store.releases())).cast("bigint").alias("run")
+            changes: dict[str, Sequence[str]] = {f"new/{t}": [] for t in new}
+            for name in STAR_TABLES:
+                if any(t in new and dependent == name for t, dependent in LOOKUPS.items()):
+                    changes[name] = [self.store.write(star.Star(sources).table(name).select("*", run))]
+                elif name in ("dim_date", "dim_time"):
+                    if "shop_orders" in new:
+                        rows = star.Star({"shop_orders": new["shop_orders"]}).table(name)
+                        changes[name] = [*known.get(name, []), self.store.write(rows.select("*", run))]
+                elif (keys := self._new_keys(name, new)) is not None:
+                    rows = self._recomputed(name, keys, sources)
+                    changes[name] = [*known.get(name, []), self.store.write(rows.select("*", run))]
+            self.store.publish(changes)
+            self.compact(MAX_RUNS)
+        return self.counts()
 
-    def _applied(self) -> set[int]:
-        return self._runs(f"{self.root}/applied")
+    def run(self, batch: Mapping[str, DataFrame], name: str) -> DataFrame:
+        """Record a batch and bring the star tables up to date; rows per table."""
+        self.ingest(batch, name)
+        return self.apply()
 
-    def seen(self, table: str) -> DataFrame:
-        """Every line of ``table`` processed so far, with the run that first saw it.
+    def compact(self, max_runs: int = 1) -> None:
+        """Merge the runs of every star table that holds more than ``max_runs``.
 
-        Files of a write that was stopped before its commit don't count.
+        Files of the release before stay until the next time, for readers that began with it.
         """
-        path = f"{self.root}/lines/{table}"
-        schema = source_schema(table).add("run", LongType())
-        runs = sorted(self._runs(path))
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        return (self.spark.read.schema(schema).option("basePath", path)
-                .parquet(*[f"{path}/run={r}" for r in runs]))
-
-    def lookup(self, table: str) -> DataFrame:
-        return snapshots.read_latest(self.spark, f"{self.root}/lookups/{table}",
-                                     source_schema(table))
+        full = [t for t in STAR_TABLES if len(self.store.folders().get(t, [])) > max_runs]
+        if full:
+            self.store.publish({t: [self.store.write(self.table(t).withColumn("run", F.lit(0).cast("bigint")))]
+                                for t in full})
+            self.store.discard_unused(keep=2)
 
-    def table(self, name: str) -> DataFrame:
-        return snapshots.read_latest(self.spark, f"{self.root}/star/{name}", star_schema(name))
+    def counts(self) -> DataFrame:
+        """Rows of each star table, as plain values that later runs don't change."""
+        rows = _union([self.table(t).agg(F.count(F.lit(1)).alias("row_count"))
+                       .select(F.lit(t).alias("table_name"), "row_count") for t in STAR_TABLES])
+        return self.spark.createDataFrame(rows.collect(), rows.schema)
+
+    def _stored(self, keys: DataFrame) -> DataFrame:
+        return self.store.read_folders([self.store.write(keys.distinct())], keys.schema)
 
-    # steps ----------------------------------------------------------------------------
+    def erase_customers(self, people: DataFrame) -> DataFrame:
+        """Erase the people named in column ``customer_unique_id`` and everything about their orders.
 
-    def ingest(self, batch: Mapping[str, DataFrame]) -> int:
-        """Record the batch's unseen lines (all copies of a new line) under a new run id.
+        Their customer rows go, with the orders of these customers and the lines, payments and
+        reviews of these orders, from the recorded lines and from the star tables.  All tables
+        change in one step.  Then the folders that held the erased rows are removed.  If an
+        earlier process wrote some of them, they are still there and an error names them: the
+        erasure is complete once they are removed.
 
-        The id is above every one on disk, also those of stopped runs, whose files stay unread.
+        Returns the rows of each star table before and after.
         """
-        run = max(self._line_runs(committed=False) | self._applied() | {0}) + 1
-        for t in LINE_TABLES:
-            if t not in batch:
+        before = {r.table_name: r.row_count for r in self.apply().collect()}
+        people = people.select("customer_unique_id").distinct()
+        lines = {t: self.lines(t) for t in [*LINE_TABLES, *LOOKUPS]}
+        # stored beside the tables, so that these ids are removed with the erased rows
+        customers = self._stored(lines["buyers"].join(people, "customer_unique_id", "left_semi").select("customer_id"))
+        orders = self._stored(lines["shop_orders"].join(customers, "customer_id", "left_semi").select("order_id"))
+        gone = {"buyers": people, "shop_orders": customers, "order_lines": orders, "order_payments": orders,
+                "order_reviews": orders}
+        changes = {t: [self.store.write(lines[t].join(keys, keys.columns, "left_anti"))] for t, keys in gone.items()}
+        left = {**lines, **{t: self.store.read_folders(f, source_schema(t)) for t, f in changes.items()}}
+        for name, (key, tables) in KEYS.items():
+            if not set(tables) & set(gone):
                 continue
-            rows = batch[t].select(*source_schema(t).fieldNames())
-            old = self.seen(t).select("src_line").distinct()
-            fresh = rows.join(old, "src_line", "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{self.root}/lines/{t}/run={run}")
-        for t in LOOKUPS:
-            if t in batch:
-                batch[t].select(*source_schema(t).fieldNames()).write.mode("overwrite") \
-                    .parquet(f"{self.root}/lookups/{t}/v={run}")
-        return run
-
-    def apply(self) -> DataFrame:
-        """Merge every recorded but unapplied run into the star tables."""
-        pending = sorted(self._line_runs() - self._applied())
-        if pending:
-            self._merge(pending)
-            for run in pending:
-                self.spark.createDataFrame([(run,)], "run bigint").write.mode("overwrite") \
-                    .parquet(f"{self.root}/applied/run={run}")
-        return self.counts()
-
-    def run(self, batch: Mapping[str, DataFrame]) -> DataFrame:
-        self.ingest(batch)
-        return self.apply()
-
-    def counts(self) -> DataFrame:
-        parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count"))
-                 .select(F.lit(t).alias("table_name"), "row_count") for t in STAR_TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    # merge ----------------------------------------------------------------------------
-
-    def _merge(self, pending: list[int]) -> None:
-        lines = {t: self.seen(t) for t in LINE_TABLES}
-        new = {t: df.where(F.col("run").isin(pending)).drop("run") for t, df in lines.items()}
-        every = {t: df.drop("run") for t, df in lines.items()}
-        sources = {**every, **{t: self.lookup(t) for t in LOOKUPS}}
-
-        def keys(*parts: DataFrame) -> DataFrame:
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out.where(F.col("k").isNotNull()).distinct()
-
-        orders = keys(*[new[t].select(F.col("order_id").alias("k"))
-                        for t in ("shop_orders", "order_lines", "order_payments",
-                                  "order_reviews")])
-        touched = {
-            "dim_customer": ("customer_id", keys(new["buyers"].select(
-                F.col("customer_id").alias("k")))),
-            "dim_seller": ("seller_id", keys(new["sellers"].select(
-                F.col("seller_id").alias("k")))),
-            "dim_product": ("product_id", keys(new["products"].select(
-                F.col("product_id").alias("k")))),
-            "dim_geolocation": ("zip_code_prefix", keys(new["geolocation"].select(
-                mf.zip_prefix("geolocation_zip_code_prefix").alias("k")))),
-            "dim_order": ("order_id", orders),
-            "dim_review": ("order_id", orders),
-            "fact_order_item": ("order_id", orders),
-            "fact_payment": ("order_id", orders),
-        }
-        source_keys = {
-            "dim_customer": {"buyers": "customer_id"},
-            "dim_seller": {"sellers": "seller_id"},
-            "dim_product": {"products": "product_id"},
-            "dim_order": {"shop_orders": "order_id"},
-            "dim_review": {"order_reviews": "order_id", "order_lines": "order_id"},
-            "fact_order_item": {"order_lines": "order_id", "shop_orders": "order_id",
-                                "order_payments": "order_id"},
-            "fact_payment": {"order_payments": "order_id"},
-        }
-        # Tables rebuilt in full because a pending run brought a new lookup version.
-        rebuild = {dep for t, dep in (("category_translation", "dim_product"),
-                                      ("review_lexicon", "dim_review"))
-                   if set(snapshots.committed_versions(self.spark, f"{self.root}/lookups/{t}"))
-                   & set(pending)}
-        for name in STAR_TABLES:
-            previous = self.table(name)
-            if name in rebuild:
-                merged = star.Star(sources).table(name)
-            elif name in ("dim_date", "dim_time"):
-                fresh = star.Star({"shop_orders": new["shop_orders"]}).table(name)
-                merged = previous.unionByName(fresh).distinct()
-            elif name == "dim_geolocation":
-                key, k = touched[name]
-                geo = every["geolocation"].withColumn(
-                    "k", mf.zip_prefix("geolocation_zip_code_prefix"))
-                rebuilt = star.dim_geolocation(geo.join(k, "k", "left_semi").drop("k"))
-                merged = previous.join(k.withColumnRenamed("k", key), key, "left_anti") \
-                    .unionByName(rebuilt)
+            if name in ("dim_date", "dim_time"):
+                rows = star.Star(left).table(name)
             else:
-                key, k = touched[name]
-                limited = dict(sources)
-                for table, col in source_keys[name].items():
-                    limited[table] = every[table].join(
-                        k.withColumnRenamed("k", col), col, "left_semi")
-                rebuilt = star.Star(limited).table(name)
-                merged = previous.join(k.withColumnRenamed("k", key), key, "left_anti") \
-                    .unionByName(rebuilt)
-            snapshots.write_next(merged.select(*star_schema(name).fieldNames()),
-                                 f"{self.root}/star/{name}")
+                keys = customers if key == "customer_id" else orders
+                rows = self.table(name).join(keys, key, "left_anti").unionByName(self._recomputed(name, keys, left))
+            changes[name] = [self.store.write(rows.withColumn("run", F.lit(0).cast("bigint")))]
+        self.store.publish(changes)
+        if still_there := self.store.discard_unused():
+            raise RuntimeError(f"remove these folders to complete the erasure: {still_there}")
+        after = {r.table_name: r.row_count for r in self.counts().collect()}
+        return self.spark.createDataFrame([(t, before[t], after[t]) for t in STAR_TABLES],
+                                          "table_name string, rows_before bigint, rows_after bigint")
