@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmart.operators.components import connected_components
-from marketmart.operators.frames import write_and_read
-from marketmart.plans import (analytics, incremental, kpis, merges, models, pipeline, quality,
-                              star)
+from marketmart.operators.frames import keep_last, write_and_read
+from marketmart.plans import (analytics, baskets, documents, histories, incremental, kpis, merges, models, pipeline,
+                              places, quality, star)
 from marketmart.session import job_folder
 from marketmart.sources import sinks
 from marketmart.sources import raw
@@ -517,10 +517,10 @@ def zip_delivery_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_star_incremental(spark: SparkSession, source_dir: str,
                              state_dir: str | None = None) -> DataFrame:
-    """Merge the folder's not yet processed lines into the star state at ``state_dir``."""
+    """Merge the folder, as a batch of its name, into the star state at ``state_dir``."""
     state_dir = state_dir or job_folder(spark, "star_refresh", fresh=True)
     sources = raw.Sources(spark, source_dir)
-    return incremental.StarRefresh(spark, state_dir).run({t: sources[t] for t in sources})
+    return incremental.StarRefresh(spark, state_dir).run({t: sources[t] for t in sources}, source_dir)
 
 
 # Further analyses
@@ -545,3 +545,42 @@ def payment_installment_trend(spark: SparkSession, source_dir: str) -> DataFrame
     """Payments, mean instalments and card share per purchase month."""
     st = _star(spark, source_dir)
     return analytics.payment_installment_trend(st.fact_payment, st.dim_order)
+
+
+def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together in two or more orders, with support, confidence and lift."""
+    return baskets.product_association_rules(raw.Sources(spark, source_dir)["order_lines"])
+
+
+def seller_response_to_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Low reviews per seller and the days until the seller's next delivered order."""
+    s = raw.Sources(spark, source_dir)
+    return histories.seller_response_to_reviews(s["order_reviews"], s["order_lines"], _star(spark, source_dir).dim_order)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each person lived, in periods by the zip prefix of their orders."""
+    st = _star(spark, source_dir)
+    return histories.customer_address_history(st.dim_order, st.dim_customer)
+
+
+def daily_sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose revenue stands out from the 28 days before."""
+    return histories.daily_sales_anomalies(_star(spark, source_dir).fact_order_item)
+
+
+def city_spelling_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a city with the standard name of that city."""
+    s = raw.Sources(spark, source_dir)
+    return places.city_spelling_map(s["buyers"], s["sellers"], s["geolocation"])
+
+
+def export_order_documents(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """One nested JSON document per order, written to ``folder`` (new if not given)."""
+    s = raw.Sources(spark, source_dir)
+    products = _stored(_star(spark, source_dir).dim_product, "product_id", "product_category_name_english")
+    found = documents.order_documents(
+        keep_last(merges.order_versions(s["shop_orders"]), ["order_id"]),
+        keep_last(merges.customer_versions(s["buyers"]), ["customer_id"]),
+        s["order_lines"], products, s["order_payments"], s["order_reviews"])
+    return documents.write_documents(found, folder or job_folder(spark, "order_documents", fresh=True))

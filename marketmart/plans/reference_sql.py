@@ -688,6 +688,58 @@ PAYMENT_INSTALLMENT_TREND = (
     "fact_payment p JOIN dim_order o ON p.order_id = o.order_id WHERE "
     "o.order_purchase_timestamp IS NOT NULL GROUP BY 1")
 
+_PRODUCT_BASKETS = "b AS (SELECT DISTINCT order_id, product_id FROM order_lines)"
+
+PRODUCT_ASSOCIATION_RULES = (
+    f"WITH {_PRODUCT_BASKETS}, n AS (SELECT product_id, count(*) AS k FROM b GROUP BY 1), "
+    "t AS (SELECT count(DISTINCT order_id) AS total FROM b), "
+    "p AS (SELECT x.product_id AS a, y.product_id AS c, count(*) AS pair_orders FROM b x JOIN b y "
+    "ON x.order_id = y.order_id AND x.product_id != y.product_id GROUP BY 1, 2 HAVING count(*) >= 2) "
+    "SELECT a, c, pair_orders, pair_orders / total, pair_orders / na.k, "
+    "(pair_orders / na.k) / (nc.k / total) FROM p, t, n na, n nc "
+    "WHERE na.product_id = a AND nc.product_id = c")
+
+SELLER_RESPONSE_TO_REVIEWS = (
+    f"WITH {DIM_ORDER_CTE}, s AS (SELECT DISTINCT order_id, seller_id FROM order_lines), "
+    f"r AS (SELECT DISTINCT src_line, order_id, {_ts('review_creation_date')} AS moment FROM order_reviews "
+    "WHERE review_score IN (1, 2)), "
+    "d AS (SELECT seller_id, order_id, order_delivered_customer_date AS moment FROM dim_order JOIN s USING (order_id) "
+    "WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL), "
+    "f AS (SELECT r.src_line, s.seller_id, r.moment, min(d.moment) AS next_at FROM r JOIN s USING (order_id) "
+    "LEFT JOIN d ON d.seller_id = s.seller_id AND d.order_id != r.order_id AND d.moment > r.moment "
+    "WHERE r.moment IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT seller_id, count(*), count(next_at), avg(date_diff('microsecond', moment, next_at) / 86400000000.0) "
+    "FROM f GROUP BY 1")
+
+CUSTOMER_ADDRESS_HISTORY = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, o AS (SELECT customer_unique_id AS u, order_id, "
+    "order_purchase_timestamp AS moment, customer_zip_code_prefix AS z, customer_city AS city, customer_state AS state "
+    "FROM dim_order JOIN dim_customer USING (customer_id) "
+    "WHERE order_purchase_timestamp IS NOT NULL AND customer_zip_code_prefix IS NOT NULL), "
+    "m AS (SELECT *, lag(z) OVER (PARTITION BY u ORDER BY moment, order_id) IS DISTINCT FROM z AS moved FROM o), "
+    "q AS (SELECT *, sum(CAST(moved AS BIGINT)) OVER (PARTITION BY u ORDER BY moment, order_id) AS no FROM m), "
+    "g AS (SELECT u, no, z, max(city) FILTER (WHERE moved) AS city, max(state) FILTER (WHERE moved) AS state, "
+    "min(moment) AS valid_from, count(*) AS n FROM q GROUP BY u, no, z) "
+    "SELECT u, no, z, city, state, valid_from, lead(valid_from) OVER (PARTITION BY u ORDER BY no), n FROM g")
+
+DAILY_SALES_ANOMALIES = (
+    f"WITH {FACT_ORDER_ITEM_CTE}, s AS (SELECT CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day, "
+    "sum(coalesce(price, 0)) AS v FROM fact_order_item WHERE date_key IS NOT NULL GROUP BY 1), "
+    "c AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM s), "
+    "f AS (SELECT day, coalesce(v, 0) AS v FROM c LEFT JOIN s USING (day)), "
+    "w AS (SELECT a.day, a.v, CASE WHEN count(b.v) = 28 THEN avg(CAST(b.v AS DOUBLE)) END AS m, "
+    "CASE WHEN count(b.v) = 28 THEN stddev_samp(CAST(b.v AS DOUBLE)) END AS d FROM f a LEFT JOIN f b "
+    "ON b.day BETWEEN a.day - 28 AND a.day - 1 GROUP BY 1, 2) "
+    "SELECT day, v, m, d, coalesce(abs(v - m) > 3 * d, false) FROM w")
+
+CITY_SPELLING_MAP = (
+    "WITH l AS (SELECT DISTINCT 1 AS t, src_line, customer_state AS state, customer_city AS city FROM buyers UNION ALL "
+    "SELECT DISTINCT 2, src_line, seller_state, seller_city FROM sellers UNION ALL "
+    "SELECT DISTINCT 3, src_line, geolocation_state, geolocation_city FROM geolocation), "
+    "c AS (SELECT state, city, count(*) AS n, trim(regexp_replace(strip_accents(lower(city)), '\\s+', ' ', 'g')) AS name "
+    "FROM l WHERE state IS NOT NULL AND regexp_matches(city, '\\S') GROUP BY 1, 2) "
+    "SELECT state, city, first_value(city) OVER (PARTITION BY state, name ORDER BY n DESC, city), n FROM c")
+
 QUERIES: dict[str, str] = {
     "dim_order": DIM_ORDER,
     "dim_customer": DIM_CUSTOMER,
@@ -754,6 +806,11 @@ QUERIES: dict[str, str] = {
     "category_delivery_delay": CATEGORY_DELIVERY_DELAY,
     "seller_sentiment_trend": SELLER_SENTIMENT_TREND,
     "payment_installment_trend": PAYMENT_INSTALLMENT_TREND,
+    "product_association_rules": PRODUCT_ASSOCIATION_RULES,
+    "seller_response_to_reviews": SELLER_RESPONSE_TO_REVIEWS,
+    "customer_address_history": CUSTOMER_ADDRESS_HISTORY,
+    "daily_sales_anomalies": DAILY_SALES_ANOMALIES,
+    "city_spelling_map": CITY_SPELLING_MAP,
 }
 
 
