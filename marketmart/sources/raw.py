@@ -7,9 +7,11 @@ documented type; extra columns are ignored, so exports may add or reorder column
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.schemas import LINE_TABLES, LOGICAL_SOURCES, SOURCE_COLUMNS
@@ -126,15 +128,28 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def list_table_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """Names of the entries directly in ``folder`` ending in ``suffix`` (case-sensitive).
-
-    Spark can't read single files whose names start with ``_`` or ``.``; loading one raises.
-    """
+    """Names of the entries directly in ``folder`` ending in ``suffix`` (case-sensitive)."""
     fs, p = _hadoop_path(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(p)]
     return sorted(n for n in names if n.endswith(suffix))
 
 
+def _reader_of(spark: SparkSession, folder: str, name: str) -> tuple[DataFrameReader, str]:
+    """A reader and a path for one entry of a folder, whatever its name.
+
+    Spark passes over files whose names begin with ``_`` or ``.`` and takes brackets, braces and
+    stars for patterns.  Such an entry is read through a mounted view (Hadoop's viewfs) in which it
+    has a plain name.
+    """
+    if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.=-]*", name):
+        return spark.read, f"{folder.rstrip('/')}/{name}"
+    fs, p = _hadoop_path(spark, folder)
+    target = next(s.getPath() for s in fs.listStatus(p) if s.getPath().getName() == name)
+    mount = uuid.uuid4().hex  # Hadoop remembers the links of a mount by its name
+    return (spark.read.option(f"fs.viewfs.mounttable.{mount}.link./entry", target.toUri().toString()),
+            f"viewfs://{mount}/entry")
+
+
 def load_source_folder(spark: SparkSession, folder: str,
                        fmt: str = "parquet") -> dict[str, DataFrame]:
     """Every ``*.<fmt>`` entry directly in the folder as a table named by its file name.
@@ -144,10 +159,10 @@ def load_source_folder(spark: SparkSession, folder: str,
     suffix = f".{fmt}"
     out = {}
     for name in list_table_files(spark, folder, suffix):
-        path = f"{folder.rstrip('/')}/{name}"
+        reader, path = _reader_of(spark, folder, name)
         out[name[: -len(suffix)]] = (
-            spark.read.options(**{**CSV_SOURCE_OPTIONS, "inferSchema": "true"}).csv(path)
-            if fmt == "csv" else spark.read.parquet(path))
+            reader.options(**{**CSV_SOURCE_OPTIONS, "inferSchema": "true"}).csv(path)
+            if fmt == "csv" else reader.parquet(path))
     return out
 
 

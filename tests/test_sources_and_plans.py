@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
 import pytest
@@ -155,3 +156,16 @@ def test_star_from_csv_equals_star_from_parquet(spark, scratch):
         want, got = job(spark, folder), job(spark, scratch)
         assert got.schema == want.schema
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0, job.__name__
+
+
+def test_folder_entries_of_any_name_are_loaded(spark, scratch):
+    """Names that Spark passes over or takes for patterns, each with a table of its own size."""
+    names = ["plain", "_x", ".y", "a[1]", "b{c,d}", "star*", "two words", "percent%20", "é?"]
+    for n, name in enumerate(names, 1):
+        spark.range(n).coalesce(1).write.parquet(f"{scratch}/made/{n}")
+        part = next(f for f in os.listdir(f"{scratch}/made/{n}") if f.endswith(".parquet"))
+        os.makedirs(f"{scratch}/folder", exist_ok=True)
+        shutil.copy(f"{scratch}/made/{n}/{part}", f"{scratch}/folder/{name}.parquet")
+    open(f"{scratch}/folder/other.txt", "w").close()
+    got = {r.table_name: (r.row_count, r.column_count) for r in raw.loaded_tables_report(spark, f"{scratch}/folder").collect()}
+    assert got == {name: (n, 1) for n, name in enumerate(names, 1)}
