@@ -10,20 +10,24 @@ the document, so only these aligned blocks are hashed and looked up in a hash se
 such short runs of the benchmark.  Around the few blocks found, the full windows are
 compared as text, so hash collisions can't cause a hit.
 
-The benchmark's hash set travels inside the query plan.  Its size is checked: above
-``MAX_WINDOWS`` windows the call fails and asks for the benchmark in parts.
+The benchmark's hash set travels inside the query plan, at most ``MAX_WINDOWS`` windows at a time.
+A larger benchmark is cut into parts of that size.  The documents are scanned once for each part,
+and the hits of all parts are put together by text.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import tables
+from marketmart.operators.frames import write_and_read
 
 NGRAM = 13
 MAX_WINDOWS = 200_000
@@ -56,27 +60,40 @@ def benchmark_windows(benchmark: DataFrame, n: int = NGRAM) -> DataFrame:
 
 
 class Windows:
-    """The benchmark's distinct windows by size, held by the planner."""
+    """The benchmark's distinct windows, in parts that the planner can hold."""
 
     def __init__(self, benchmark: DataFrame, n: int = NGRAM, max_windows: int = MAX_WINDOWS):
         self.table = benchmark_windows(benchmark, n)
-        rows = self.table.select("size", "window").distinct().limit(max_windows + 1).collect()
-        if len(rows) > max_windows:
-            raise ValueError(f"more than {max_windows} benchmark windows; scan the benchmark in parts")
-        self.by_size: dict[int, list[str]] = defaultdict(list)
-        for size, window in rows:
-            self.by_size[size].append(window)
-
-    def hits(self, text: Column) -> Column:
-        """struct<n_words, hits: array<struct<start, size, window>>>: the text's words and
-        every occurrence of a window; null hits mean none."""
-        known = [w for windows in self.by_size.values() for w in windows]
+        # capitals serve to find blocks: unlike small letters, none depends on its neighbours
+        self.distinct = self.table.select("size", "window", F.upper("window").alias("capitals")).distinct()
+        self.parts = max(1, math.ceil(self.distinct.count() / max_windows))
+
+    def find(self, docs: DataFrame, text: Column) -> DataFrame:
+        """``docs`` with a column ``_found``: struct<n_words, hits: array<struct<start, size,
+        window>>>, the text's words and every occurrence of a window; null hits mean none."""
+        if self.parts == 1:
+            return docs.withColumn("_found", self._hits(text, 0))
+        key = F.struct(F.xxhash64(text), F.xxhash64(text, F.lit(1)), F.octet_length(text))
+        found = [write_and_read(docs.select(key.alias("_key"), self._hits(text, part)["hits"].alias("hits"))
+                                .where(F.size("hits") > 0).distinct(), "benchmark_hits") for part in range(self.parts)]
+        hits = (reduce(DataFrame.union, found).groupBy("_key")
+                .agg(F.array_distinct(F.flatten(F.collect_list("hits"))).alias("_hits")))
+        return (docs.withColumn("_key", key).join(hits, "_key", "left")
+                .withColumn("_found", F.struct(F.size(_split(text)).cast("long").alias("n_words"),
+                                               F.col("_hits").alias("hits"))).drop("_key", "_hits"))
+
+    def _hits(self, text: Column, part: int) -> Column:
+        rows = self.distinct.where(F.pmod(F.xxhash64("window"), F.lit(self.parts)) == part).collect()
+        known = [r.window for r in rows]
+        by_size: dict[int, list[str]] = defaultdict(list)
+        for r in rows:
+            by_size[r.size].append(r.capitals)
 
         def found(words: Column) -> Column:
-            parts = [self._candidates(words, size, windows) for size, windows in self.by_size.items()]
-            starts = F.concat(*parts) if parts else F.array().cast("array<struct<start:int,size:int>>")
+            starts = [self._candidates(words, size, windows) for size, windows in by_size.items()]
+            every = F.concat(*starts) if starts else F.array().cast("array<struct<start:int,size:int>>")
             return F.struct(F.size(words).cast("long").alias("n_words"), _let(
-                starts, lambda s: F.when(F.size(s) > 0, verified(s))).alias("hits"))
+                every, lambda s: F.when(F.size(s) > 0, verified(s))).alias("hits"))
 
         def verified(starts: Column) -> Column:
             return _let(_split(_ascii_lower(text)), lambda words: F.filter(
@@ -85,12 +102,12 @@ class Windows:
                     F.array_join(F.slice(words, s["start"], s["size"]), " ").alias("window"))),
                 lambda h: h["window"].isin(known)))
 
-        return _let(_split(F.lower(text)), found)
+        return _let(_split(F.upper(text)), found)
 
     def _candidates(self, words: Column, size: int, windows: list[str]) -> Column:
         """Starts of windows that hold an aligned block known from the benchmark."""
         block = (size + 1) // 2
-        runs = {" ".join(w[i:i + block]) for w in (x.lower().split(" ") for x in windows)
+        runs = {" ".join(w[i:i + block]) for w in (x.split(" ") for x in windows)
                 for i in range(size - block + 1)}
         known = F.filter(
             F.sequence(F.lit(0), F.floor(F.size(words) / block).cast("int")),
@@ -110,12 +127,12 @@ def scan(docs: DataFrame, windows: Windows, text: str = "text") -> DataFrame:
     """
     covered = lambda hits: F.size(F.array_distinct(F.flatten(F.transform(
         hits, lambda h: F.sequence(h["start"], h["start"] + h["size"] - 1)))))
-    found = windows.hits(F.coalesce(F.col(text), F.lit("")))
-    return docs.withColumn("contamination", _let(found, lambda f: F.struct(
+    found = windows.find(docs, F.coalesce(F.col(text), F.lit("")))
+    return found.withColumn("contamination", _let(F.col("_found"), lambda f: F.struct(
         f["n_words"].alias("n_words"),
         F.when(f["hits"].isNull(), 0).otherwise(covered(f["hits"])).cast("long").alias("n_hit"),
         F.when(f["hits"].isNull(), F.array().cast("array<string>"))
-        .otherwise(F.array_distinct(f["hits"]["window"])).alias("windows"))))
+        .otherwise(F.array_distinct(f["hits"]["window"])).alias("windows")))).drop("_found")
 
 
 def is_contaminated(share: int = 20) -> Column:
@@ -139,8 +156,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
         return _let(F.array_distinct(inside), lambda gone: F.array_join(F.filter(
             _split(value), lambda w, i: ~F.array_contains(gone, i + 1)), " "))
 
-    return docs.withColumn(text, _let(Windows(benchmark).hits(value), lambda f: F.when(
-        F.size(f["hits"]) > 0, kept(f["hits"])).otherwise(F.col(text))))
+    return Windows(benchmark).find(docs, value).withColumn(text, _let(F.col("_found"), lambda f: F.when(
+        F.size(f["hits"]) > 0, kept(f["hits"])).otherwise(F.col(text)))).drop("_found")
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import tables
-from marketmart.llm.words import mix, run_hashes, runs_inside, split_words
+from marketmart.llm.words import digest_words, list_words, mix, run_hashes
 
 WINDOW = 13
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20  # bounds the memory of a task, which is about 20 times as much
 LAST_ID = (1 << 63) - 1
 EDGES = "share int, slice long, hashes binary, places binary, ids binary, versions binary, firsts binary"
 COPIES = "slice long, places binary, ids binary, versions binary, firsts binary"
@@ -75,17 +75,18 @@ def _edges(window: int, shares: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tables.text_slices(batch, limit=SLICE_BYTES):
-                words = split_words(part.column("text"))
-                hashes = run_hashes(words.hashes, window)
-                at = np.flatnonzero(runs_inside(words, window))
+                words, first = list_words(part.column("text"))
+                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                at = np.flatnonzero(text[:1 - window] == text[window - 1:])  # edges within one text
                 if not len(at):
                     continue
+                hashes = run_hashes(digest_words(words), window)
                 hashes = hashes[at]
                 ids, versions = (part.column(c).to_numpy() for c in ("doc_id", "version"))
                 name = int((mix(ids.view(np.uint64)) ^ mix(versions.view(np.uint64) + np.uint64(1)))
                            .sum(dtype=np.uint64).view(np.int64))
-                shared = [_pack(x) for x in (ids, versions, words.first[:-1])]
-                order, later = _later_copies(hashes, ids[words.text_of[at]])
+                shared = [_pack(x) for x in (ids, versions, first[:-1])]
+                order, later = _later_copies(hashes, ids[text[at]])
                 known, open_ = np.sort(at[order[later]]), np.ones(len(at), dtype=bool)
                 open_[order[later]] = False
                 rows = [(name % shares, name, None, _pack(known), *shared)]
