@@ -584,3 +584,28 @@ def export_order_documents(spark: SparkSession, source_dir: str, folder: str | N
         keep_last(merges.customer_versions(s["buyers"]), ["customer_id"]),
         s["order_lines"], products, s["order_payments"], s["order_reviews"])
     return documents.write_documents(found, folder or job_folder(spark, "order_documents", fresh=True))
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the seller handed a late order over after the shipping limit."""
+    st = _star(spark, source_dir)
+    return histories.late_delivery_causes(kpis.order_days_late(st.dim_order), st.dim_order, st.sources["order_lines"])
+
+
+def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders waiting for approval, for the carrier or on their way, at the end of each day."""
+    lines = merges.order_versions(raw.Sources(spark, source_dir)["shop_orders"])
+    return histories.order_backlog_daily(keep_last(lines, ["order_id"]))
+
+
+def repeat_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of buyers who have ordered again, by days since their first order."""
+    st = _star(spark, source_dir)
+    return histories.repeat_purchase_curve(analytics.people_orders(st.dim_order, st.dim_customer))
+
+
+def seller_record_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the seller's deliveries and reviews as known at the purchase."""
+    st = _star(spark, source_dir)
+    return histories.seller_record_at_purchase(st.sources["order_lines"], st.dim_order, kpis.order_days_late(st.dim_order),
+                                               st.sources["order_reviews"])

@@ -43,7 +43,7 @@ def _lines(order_lines: DataFrame, *cols: str) -> DataFrame:
     return order_lines.select(*cols, "src_line").distinct()
 
 
-def _people_orders(dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def people_orders(dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Orders with their person and purchase time (both required)."""
     return (dim_order.select("order_id", "customer_id", "order_purchase_timestamp")
             .where(F.col("order_purchase_timestamp").isNotNull())
@@ -285,7 +285,7 @@ def repeat_customers_by_state(dim_order: DataFrame, dim_customer: DataFrame) ->
 
 def cohort_retention_monthly(dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Share of each first-purchase cohort ordering again in each later month."""
-    person_month = (_people_orders(dim_order, dim_customer)
+    person_month = (people_orders(dim_order, dim_customer)
                     .select("customer_unique_id",
                             mf.month_start("order_purchase_timestamp").alias("month"))
                     .distinct())
@@ -306,7 +306,7 @@ def cohort_retention_monthly(dim_order: DataFrame, dim_customer: DataFrame) -> D
 def rfm_segments(dim_order: DataFrame, dim_customer: DataFrame,
                  fact_payment: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per person, each scored 1-5 by rank."""
-    orders = _people_orders(dim_order, dim_customer)
+    orders = people_orders(dim_order, dim_customer)
     paid = fact_payment.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
     last_day = dim_order.agg(F.max(F.to_date("order_purchase_timestamp")).alias("d"))
     per_person = (orders.join(paid, "order_id", "left")
@@ -510,7 +510,7 @@ def active_sellers_monthly(fact_order_item: DataFrame) -> DataFrame:
 
 def repeat_purchase_gaps(dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Days since the same person's previous order, for every order after their first."""
-    orders = _people_orders(dim_order, dim_customer)
+    orders = people_orders(dim_order, dim_customer)
     w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp",
                                                           "order_id")
     seq = orders.select(
@@ -524,7 +524,7 @@ def repeat_purchase_gaps(dim_order: DataFrame, dim_customer: DataFrame) -> DataF
 
 def approx_distinct_buyers_monthly(dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Exact orders and an HLL++ estimate (1% relative error) of distinct people per month."""
-    return (_people_orders(dim_order, dim_customer)
+    return (people_orders(dim_order, dim_customer)
             .groupBy(mf.month_start("order_purchase_timestamp").alias("month"))
             .agg(F.count_distinct("order_id").alias("order_count"),
                  F.approx_count_distinct("customer_unique_id", 0.01).cast("double")

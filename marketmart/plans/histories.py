@@ -112,3 +112,112 @@ def daily_sales_anomalies(fact_order_item: DataFrame, window: int = 28, limit: f
             .withColumn("baseline_std", F.when(full, F.stddev_samp(value).over(before)))
             .withColumn("is_anomaly", F.coalesce(
                 F.abs(value - F.col("baseline_mean")) > limit * F.col("baseline_std"), F.lit(False))))
+
+
+def late_delivery_causes(days_late: DataFrame, dim_order: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """For each late order, the hours from the latest shipping limit to the hand-over to the carrier.
+
+    ``seller_late`` tells whether the hand-over came after the limit; both are null where one of
+    the two times is missing.
+    """
+    limits = order_lines.groupBy("order_id").agg(F.max(mf.parse_timestamp("shipping_limit_date")).alias("limit"))
+    handed = dim_order.select("order_id", F.col("order_delivered_carrier_date").alias("handed"))
+    hours = F.expr("timestampdiff(MICROSECOND, limit, handed)") / 3_600_000_000
+    return (days_late.where("days_late > 0").select("order_id", "days_late")
+            .join(handed, "order_id").join(limits, "order_id", "left")
+            .select("order_id", "days_late", hours.alias("handover_delay_hours"), (hours > 0).alias("seller_late")))
+
+
+def order_backlog_daily(orders: DataFrame) -> DataFrame:
+    """Orders waiting at the end of each day for approval, for the carrier or on their way.
+
+    ``orders`` holds the current state of each order.  An order enters and leaves each state on at
+    most one day, so the backlog is the running sum of entries less exits, over one row per day.
+    """
+    never = F.lit("9999-12-31").cast("date")
+    at = lambda c: F.coalesce(F.to_date(c), never)
+    bought, approved, carried, delivered = (at(f"order_{c}") for c in (
+        "purchase_timestamp", "approved_at", "delivered_carrier_date", "delivered_customer_date"))
+    counted = orders.where("""order_purchase_timestamp is not null and order_status not in ('canceled', 'unavailable')
+        and (order_status != 'delivered' or order_delivered_customer_date is not null)""")
+    stays = {"awaiting_approval": (bought, F.least(approved, carried, delivered)),
+             "awaiting_carrier": (F.greatest(bought, approved), F.least(carried, delivered)),
+             "in_transit": (F.greatest(bought, carried), delivered)}
+    changes = F.array(*[F.struct(F.lit(state).alias("state"), begin.alias("begin"), end.alias("end"))
+                        for state, (begin, end) in stays.items()])
+    moves = (counted.select(F.explode(changes).alias("stay")).where("stay.begin < stay.end")
+             .select("stay.state", F.explode(F.array(F.struct(F.col("stay.begin").alias("day"), F.lit(1).alias("n")),
+                                                     F.struct(F.col("stay.end").alias("day"), F.lit(-1).alias("n")))).alias("move"))
+             .groupBy("move.day").agg(*[F.sum(F.when(F.col("state") == s, F.col("move.n"))).alias(s) for s in stays]))
+    span = counted.agg(F.min(bought).alias("first"), F.max(bought).alias("last"))
+    days = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(moves, "day", "left").select("day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).alias(s) for s in stays])
+
+
+def repeat_purchase_curve(people_orders: DataFrame) -> DataFrame:
+    """Share of buyers who have ordered again within so many days of their first order.
+
+    People with a single order have waited until the latest order of all, and count as long as
+    that (a Kaplan-Meier estimate).  ``people_orders`` has customer_unique_id, order_id and
+    order_purchase_timestamp.  People are counted by day first, so the running products cover one
+    row per number of days.
+    """
+    last = people_orders.agg(F.max("order_purchase_timestamp")).first()[0]
+    person = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    firsts = (people_orders.withColumn("second", F.lead("order_purchase_timestamp").over(person))
+              .withColumn("place", F.row_number().over(person)).where("place = 1"))
+    until = F.coalesce("second", F.lit(last).cast("timestamp_ntz"))
+    waited = F.floor(mf.days_between(F.col("order_purchase_timestamp"), until)).cast("int")
+    days = firsts.groupBy(waited.alias("day")).agg(F.count("*").alias("people"), F.count("second").alias("returned"))
+    at_risk = F.sum("people").over(Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
+    left = F.product(1 - F.col("returned") / F.col("at_risk")).over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return (days.withColumn("at_risk", at_risk).where("returned > 0")
+            .select("day", "at_risk", "returned", (1 - left).alias("returned_share")))
+
+
+def totals_before(sales: DataFrame, events: DataFrame, values: list[str]) -> DataFrame:
+    """``sales`` (seller_id, at, ...) with the sums of ``values`` over the seller's ``events``
+    (seller_id, at, values) strictly before ``at``.
+
+    Sums run within a day of a seller, on top of the sums of all days before, so a seller with a
+    large share of all orders is spread over many tasks.
+    """
+    day = F.to_date("at").alias("day")
+    daily = events.groupBy("seller_id", day).agg(*[F.sum(v).alias(v) for v in values])
+    days = (daily.unionByName(sales.select("seller_id", day).distinct(), allowMissingColumns=True)
+            .groupBy("seller_id", "day").agg(*[F.sum(v).alias(v) for v in values]))
+    earlier = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = write_and_read(days.select("seller_id", "day", *[F.sum(v).over(earlier).alias(f"{v}_until") for v in values]),
+                            "daily_totals")
+    # a sale comes before the events of the same moment
+    rows = sales.select("*", day, F.lit(0).alias("kind")).unionByName(
+        events.select("seller_id", "at", *values, day, F.lit(1).alias("kind")), allowMissingColumns=True)
+    so_far = Window.partitionBy("seller_id", "day").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    seen = rows.select(*sales.columns, "day", "kind", *[F.sum(v).over(so_far).alias(v) for v in values]).where("kind = 0")
+    total = lambda v: F.coalesce(v, F.lit(0)) + F.coalesce(f"{v}_until", F.lit(0))
+    return seen.join(before, ["seller_id", "day"], "left").select(*sales.columns, *[total(v).alias(v) for v in values])
+
+
+def seller_record_at_purchase(order_lines: DataFrame, dim_order: DataFrame, days_late: DataFrame,
+                              order_reviews: DataFrame) -> DataFrame:
+    """Deliveries, late share and reviews of a seller's other orders, as known when an order was placed."""
+    sold = write_and_read(order_lines.select("order_id", "seller_id").distinct(), "sold_orders")
+    bought = dim_order.select("order_id", F.col("order_purchase_timestamp").alias("at")).where("at is not null")
+    created = mf.parse_timestamp("review_creation_date")
+    reviews = (order_reviews.dropDuplicates(["src_line"]).where("review_score is not null")
+               .select("order_id", created.alias("at"), F.lit(1).alias("reviews"), F.col("review_score").alias("score"))
+               .where("at is not null"))
+    deliveries = (days_late.join(dim_order.select("order_id", F.col("order_delivered_customer_date").alias("at")), "order_id")
+                  .select("order_id", "at", F.lit(1).alias("delivered"), (F.col("days_late") > 0).cast("int").alias("late")))
+    events = deliveries.unionByName(reviews, allowMissingColumns=True)
+    values = ["delivered", "late", "reviews", "score"]
+    # what the order's own events add is taken off again
+    own = (events.join(bought.withColumnRenamed("at", "bought"), "order_id").where("at < bought")
+           .groupBy("order_id").agg(*[F.sum(v).alias(f"own_{v}") for v in values]))
+    found = totals_before(sold.join(bought, "order_id"), events.join(sold, "order_id"), values).join(own, "order_id", "left")
+    n = {v: F.col(v) - F.coalesce(f"own_{v}", F.lit(0)) for v in values}
+    return found.select("order_id", "seller_id", n["delivered"].alias("delivered_before"),
+                        F.try_divide(n["late"], n["delivered"]).alias("late_share_before"),
+                        n["reviews"].alias("reviews_before"), F.try_divide(n["score"], n["reviews"]).alias("avg_score_before"))

@@ -740,6 +740,49 @@ CITY_SPELLING_MAP = (
     "FROM l WHERE state IS NOT NULL AND regexp_matches(city, '\\S') GROUP BY 1, 2) "
     "SELECT state, city, first_value(city) OVER (PARTITION BY state, name ORDER BY n DESC, city), n FROM c")
 
+LATE_DELIVERY_CAUSES = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, l AS (SELECT order_id, max({_ts('shipping_limit_date')}) AS lim "
+    "FROM order_lines GROUP BY 1), h AS (SELECT order_id, days_late, "
+    "date_diff('microsecond', lim, order_delivered_carrier_date) / 3600000000.0 AS hours FROM order_days_late "
+    "JOIN dim_order USING (order_id) LEFT JOIN l USING (order_id) WHERE days_late > 0) "
+    "SELECT order_id, days_late, hours, hours > 0 FROM h")
+
+ORDER_BACKLOG_DAILY = (
+    f"WITH m AS ({MERGE_ORDER_UPDATES}), o AS (SELECT order_purchase_timestamp AS p, order_approved_at AS a, "
+    "order_delivered_carrier_date AS c, order_delivered_customer_date AS d FROM m WHERE order_purchase_timestamp IS NOT NULL "
+    "AND order_status NOT IN ('canceled', 'unavailable') "
+    "AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)), "
+    "days AS (SELECT CAST(unnest(generate_series(CAST(min(p) AS DATE), CAST(max(p) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day "
+    "FROM o), e AS (SELECT day, coalesce(c < day + 1, false) AS carried, coalesce(a < day + 1, false) AS approved, p FROM days "
+    "LEFT JOIN o ON p < day + 1 AND NOT coalesce(d < day + 1, false)) "
+    "SELECT day, count(p) FILTER (WHERE NOT carried AND NOT approved), count(p) FILTER (WHERE NOT carried AND approved), "
+    "count(p) FILTER (WHERE carried) FROM e GROUP BY 1")
+
+REPEAT_PURCHASE_CURVE = (
+    f"WITH {DIM_ORDER_CTE}, {DIM_CUSTOMER_CTE}, {_PEOPLE}, o AS (SELECT person, order_id, ts, "
+    "row_number() OVER w AS k, lead(ts) OVER w AS again FROM people WHERE ts IS NOT NULL AND person IS NOT NULL "
+    "WINDOW w AS (PARTITION BY person ORDER BY ts, order_id)), "
+    "f AS (SELECT again, CAST(floor(date_diff('microsecond', ts, coalesce(again, (SELECT max(ts) FROM o))) / 86400000000.0) AS INT) "
+    "AS day FROM o WHERE k = 1), r AS (SELECT day, count(*) AS returned FROM f WHERE again IS NOT NULL GROUP BY 1), "
+    "n AS (SELECT r.day, r.returned, count(*) AS at_risk FROM r JOIN f ON f.day >= r.day GROUP BY 1, 2) "
+    "SELECT x.day, x.at_risk, x.returned, 1 - product(1 - y.returned / y.at_risk) FROM n x JOIN n y ON y.day <= x.day "
+    "GROUP BY 1, 2, 3")
+
+SELLER_RECORD_AT_PURCHASE = (
+    f"WITH {DIM_ORDER_CTE}, {DAYS_LATE_CTE}, s AS (SELECT DISTINCT order_id, seller_id FROM order_lines), "
+    "b AS (SELECT s.*, order_purchase_timestamp AS bought FROM s JOIN dim_order USING (order_id) "
+    "WHERE order_purchase_timestamp IS NOT NULL), "
+    "d AS (SELECT order_id, seller_id, order_delivered_customer_date AS moment, days_late FROM order_days_late "
+    "JOIN dim_order USING (order_id) JOIN s USING (order_id)), "
+    f"v AS (SELECT DISTINCT src_line, order_id, review_score, {_ts('review_creation_date')} AS moment FROM order_reviews), "
+    "r AS (SELECT v.*, seller_id FROM v JOIN s USING (order_id) WHERE review_score IS NOT NULL AND moment IS NOT NULL), "
+    "x AS (SELECT b.order_id, b.seller_id, count(d.order_id) AS n, avg(CASE WHEN days_late > 0 THEN 1.0 ELSE 0 END) "
+    "FILTER (WHERE d.order_id IS NOT NULL) AS late FROM b LEFT JOIN d ON d.seller_id = b.seller_id AND d.order_id != b.order_id "
+    "AND d.moment < bought GROUP BY 1, 2), "
+    "y AS (SELECT b.order_id, b.seller_id, count(r.order_id) AS n, avg(review_score) AS score FROM b LEFT JOIN r "
+    "ON r.seller_id = b.seller_id AND r.order_id != b.order_id AND r.moment < bought GROUP BY 1, 2) "
+    "SELECT x.order_id, x.seller_id, x.n, late, y.n, score FROM x JOIN y USING (order_id, seller_id)")
+
 QUERIES: dict[str, str] = {
     "dim_order": DIM_ORDER,
     "dim_customer": DIM_CUSTOMER,
@@ -811,6 +854,10 @@ QUERIES: dict[str, str] = {
     "customer_address_history": CUSTOMER_ADDRESS_HISTORY,
     "daily_sales_anomalies": DAILY_SALES_ANOMALIES,
     "city_spelling_map": CITY_SPELLING_MAP,
+    "late_delivery_causes": LATE_DELIVERY_CAUSES,
+    "order_backlog_daily": ORDER_BACKLOG_DAILY,
+    "repeat_purchase_curve": REPEAT_PURCHASE_CURVE,
+    "seller_record_at_purchase": SELLER_RECORD_AT_PURCHASE,
 }
 
 
