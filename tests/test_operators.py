@@ -98,9 +98,9 @@ def test_distinct_buyers_estimate_within_five_percent(spark):
     folder = sample("sf0.01")
     got = jobs.approx_distinct_buyers_monthly(spark, folder).toPandas()
     st = jobs._star(spark, folder)
-    from marketmart.plans.analytics import _people_orders
+    from marketmart.plans.analytics import people_orders
     from marketmart import functions as mf
-    exact = (_people_orders(st.dim_order, st.dim_customer)
+    exact = (people_orders(st.dim_order, st.dim_customer)
              .groupBy(mf.month_start("order_purchase_timestamp").alias("month"))
              .agg(F.count_distinct("customer_unique_id").alias("n"),
                   F.count_distinct("order_id").alias("o")).toPandas())
