@@ -55,6 +55,11 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.schema_report(spark, source_dir)
 
 
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank and distinct values, range and most frequent value of every raw column."""
+    return quality.profile_columns(raw.Sources(spark, source_dir))
+
+
 # Star tables
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -434,6 +439,12 @@ def build_star_schema(spark: SparkSession, source_dir: str, csv_dir: str | None
     return pipeline.build_star_schema(spark, source_dir, _csv_folder(spark, csv_dir), database)
 
 
+def build_star_from_exports(spark: SparkSession, export_dir: str, csv_dir: str | None = None,
+                            database: str = STAR_DATABASE) -> DataFrame:
+    """Build, publish and save the ten star tables from CSV exports; counts per star column."""
+    return pipeline.build_star_from_exports(spark, export_dir, _csv_folder(spark, csv_dir), database)
+
+
 def write_star_csv(spark: SparkSession, source_dir: str,
                    csv_dir: str | None = None) -> DataFrame:
     """Save the ten star tables as header CSV; rows read back per table."""

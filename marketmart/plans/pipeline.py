@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.operators.frames import write_and_read
-from marketmart.plans import kpis
+from marketmart.plans import kpis, quality
 from marketmart.plans.star import Star
 from marketmart.schemas import STAR_TABLES
 from marketmart.sources import raw, sinks
@@ -33,6 +33,18 @@ def build_star_schema(spark: SparkSession, source_dir: str, csv_dir: str,
     return counts
 
 
+def build_star_from_exports(spark: SparkSession, export_dir: str, csv_dir: str, database: str) -> DataFrame:
+    """The same build from CSV exports, ``<table>.csv`` each, which have no line numbers.
+
+    Returns rows, values and distinct values of every star column, which show at a glance when
+    missing-value text or broken quoting shifted a column.
+    """
+    build_star_schema(spark, export_dir, csv_dir, database)
+    return quality.profile_columns({t: spark.table(f"`{database}`.`{t}`") for t in STAR_TABLES}).select(
+        "table_name", "column_name", "row_count", (F.col("row_count") - F.col("null_count")).alias("value_count"),
+        "distinct_count")
+
+
 def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     star = Star(raw.Sources(spark, source_dir))
     return {t: star.table(t) for t in STAR_TABLES}

@@ -30,6 +30,9 @@ QUARANTINE_RULES: dict[str, list[tuple[str, str]]] = {
                   "product_width_cm"]],
 }
 
+# Spark's names of number types other than decimals.
+NUMBER_TYPES = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+
 _RULES = {
     "timestamp": mf.is_valid_timestamp,
     "zip": mf.is_zip_prefix,
@@ -202,3 +205,41 @@ def star_key_checks(star) -> DataFrame:
         keys = star.table(dim).select(F.col(key).alias("v")).distinct()
         parts.append(_count(per_value.join(keys, "v", "left_anti"), name, F.sum("n")))
     return _union(parts)
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: missing, blank and distinct values, range, top value.
+
+    All rows count, repeats too.  NaN counts as null, and -0.0 as 0.0.  Texts are compared exactly
+    and ordered by code point; of equally frequent ones the first is ``top_text``.  Number
+    columns have no texts and other columns no numbers.
+
+    Values are counted within each task first, so a value that fills a column sends one row
+    a task; the second step reads distinct values only.
+    """
+    counted, columns = [], []
+    for table, df in tables.items():
+        entries = []
+        for name, kind in df.dtypes:
+            value = F.col(f"`{name}`")
+            if kind in ("double", "float"):
+                value = F.when(value == 0, F.lit(0.0)).when(~F.isnan(value), value)
+            columns.append((table, name, kind in NUMBER_TYPES or kind.startswith("decimal"), None, 0))
+            entries.append(F.struct(F.lit(name).alias("column_name"), F.lit(columns[-1][2]).alias("is_number"),
+                                    value.cast("string").alias("value")))
+        counted.append(df.select(F.explode(F.array(*entries)).alias("e")).select(F.lit(table).alias("table_name"), "e.*")
+                       .groupBy("table_name", "column_name", "is_number", "value").agg(F.count(F.lit(1)).alias("n")))
+    # a count of 0 for each column, so that those of empty tables have a row
+    listed = next(iter(tables.values())).sparkSession.createDataFrame(
+        columns, "table_name string, column_name string, is_number boolean, value string, n bigint")
+    known, text = F.col("value").isNotNull(), F.when(~F.col("is_number"), F.col("value"))
+    number = F.when(F.col("is_number"), F.col("value").cast("double"))
+    return (_union([listed, *counted]).groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("null_count"),
+        F.sum(F.when(text.isNotNull() & mf.is_blank(text), F.col("n")).otherwise(0)).alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+        F.min(number).alias("min_number"), F.max(number).alias("max_number"),
+        F.min(text).alias("min_text"), F.max(text).alias("max_text"),
+        F.min(F.when(text.isNotNull(), F.struct(-F.col("n"), text.alias("text"))))["text"].alias("top_text"),
+        F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("top_count")))

@@ -51,18 +51,45 @@ def table_format(spark: SparkSession, folder: str, table: str) -> str:
     return "csv" if only_csv else "parquet"
 
 
+def _read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of them, as text.
+
+    Where rows end in a plain line feed, carriage returns inside of quoted text are kept; with
+    any other row end, Spark turns line breaks in text into line feeds.
+    """
+    header = spark.read.text(path, lineSep="\n").first()
+    plain = {"lineSep": "\n"} if header and not header.value.endswith("\r") and "\r" not in header.value else {}
+    return spark.read.options(**CSV_SOURCE_OPTIONS, **plain).csv(path)
+
+
+def _number_lines(rows: DataFrame) -> DataFrame:
+    """Add ``src_line``, ascending by file name and then by place in the file.
+
+    A file is read by one task from start to end, so Spark's row numbers ascend within it.  Their
+    lower 33 bits count a task's rows; the file's rank in name order goes above them.
+    """
+    spark = rows.sparkSession
+    if not (names := sorted(rows.inputFiles())):
+        return rows.withColumn("src_line", F.monotonically_increasing_id())
+    files = spark.createDataFrame(list(enumerate(names)), "_rank long, _path string")
+    at = F.struct(F.input_file_name().alias("path"), F.monotonically_increasing_id().alias("row"))
+    return (rows.withColumn("_at", at).join(F.broadcast(files), F.col("_at.path") == F.col("_path"))
+            .withColumn("src_line", F.shiftleft("_rank", 33) + F.col("_at.row").bitwiseAND((1 << 33) - 1))
+            .drop("_at", "_rank", "_path"))
+
+
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str | None = None) -> DataFrame:
     """One raw source, documented columns only (selected by name), typed as documented.
 
     ``fmt`` is 'parquet' for ``<table>.parquet``, 'csv' for ``<table>.csv``, by default the
     one that is there.  CSV text that stands for a missing value or does not fit a numeric
-    column becomes null.  A CSV file without ``src_line`` has its rows numbered as they stand
-    in the file.
+    column becomes null.  A CSV export without ``src_line`` has its rows numbered as they stand
+    in the file, or in its files by name.
     """
     if (fmt or table_format(spark, folder, table)) == "csv":
-        raw = spark.read.options(**CSV_SOURCE_OPTIONS).csv(table_path(folder, table, "csv"))
-        if "src_line" not in raw.columns:
-            raw = raw.withColumn("src_line", F.monotonically_increasing_id())
+        raw = _read_csv_export(spark, table_path(folder, table, "csv"))
+        if "src_line" not in raw.columns and table in LINE_TABLES:
+            raw = _number_lines(raw)
         known = lambda c: F.when(~F.col(f"`{c}`").cast("string").isin(MISSING_TEXT), F.col(f"`{c}`"))
         return raw.select(*[known(name).try_cast(kind).alias(name)
                             for name, kind in SOURCE_COLUMNS[table]])

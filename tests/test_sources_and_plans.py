@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import shutil
+from collections import Counter
 
 import pandas as pd
 import pytest
 
 from marketmart import jobs
+from marketmart.plans import quality
 from marketmart.schemas import LINE_TABLES, LOGICAL_SOURCES, SOURCE_COLUMNS
 from marketmart.sources import raw
 from conftest import sample
@@ -169,3 +172,46 @@ def test_folder_entries_of_any_name_are_loaded(spark, scratch):
     open(f"{scratch}/folder/other.txt", "w").close()
     got = {r.table_name: (r.row_count, r.column_count) for r in raw.loaded_tables_report(spark, f"{scratch}/folder").collect()}
     assert got == {name: (n, 1) for n, name in enumerate(names, 1)}
+
+
+def test_csv_export_in_several_files_keeps_order_and_text(spark, scratch):
+    """Made-up reviews in files of unequal size; carriage returns, quotes and spaces stay."""
+    texts = ["a\r\nb", 'say "hi", twice', " padded ", "NA", "na", "", "x\ny", "back\\slash", "z" * 5000]
+    rows = [(f"r{i}", f"o{i}", 1, None, texts[i % len(texts)], None, None) for i in range(90)]
+    columns = [c for c, _ in raw.SOURCE_COLUMNS["order_reviews"] if c != "src_line"]
+    for part, (a, b) in enumerate([(0, 5), (5, 70), (70, 90)]):
+        with open(os.path.join(scratch, "part.csv"), "w", newline="") as f:
+            writer = csv.writer(f, lineterminator="\n")
+            writer.writerow(columns)
+            writer.writerows(rows[a:b])
+        os.makedirs(f"{scratch}/order_reviews.csv", exist_ok=True)
+        shutil.copy(f"{scratch}/part.csv", f"{scratch}/order_reviews.csv/part-{part}.csv")
+    got = raw.read_table(spark, scratch, "order_reviews").orderBy("src_line").collect()
+    assert [r.review_id for r in got] == [r[0] for r in rows]
+    assert [r.review_comment_message for r in got] == [None if r[4] in ("", "NA") else r[4] for r in rows]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_column_profiles_equal_plain_counts(spark, name):
+    sources = raw.Sources(spark, sample(name))
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in jobs.profile_sources(spark, sample(name)).collect()}
+    assert len(got) == sum(map(len, raw.SOURCE_COLUMNS.values()))
+    for table, columns in raw.SOURCE_COLUMNS.items():
+        rows = sources[table].collect()
+        for column, kind in columns:
+            values = [r[column] for r in rows if r[column] is not None and r[column] == r[column]]
+            counts = Counter(values)
+            top = max(counts.values(), default=0)
+            ends = (min(values), max(values)) if values else (None, None)
+            first = min((v for v, n in counts.items() if n == top), default=None)
+            want = (len(rows), len(rows) - len(values), sum(kind == "string" and not v.strip() for v in values),
+                    len(counts), *((None, None, *ends, first) if kind == "string" else (*ends, None, None, None)), top)
+            assert got[table, column] == want, (table, column)
+
+
+def test_profile_of_special_numbers_and_no_rows(spark):
+    numbers = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (None,), (2.5,)], "x double")
+    got = {r.table_name: tuple(r)[2:] for r in quality.profile_columns(
+        {"numbers": numbers, "none": spark.createDataFrame([], "t string")}).collect()}
+    assert got == {"numbers": (5, 2, 0, 2, 0.0, 2.5, None, None, None, 2),
+                   "none": (0, 0, 0, 0, None, None, None, None, None, 0)}
