@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketmart.llm import decontamination, substring_dedup
+from marketmart.llm import decontamination, substring_dedup, suffix_dedup
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SMALL = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -93,3 +93,25 @@ def test_pipeline_keeps_clean_documents(spark, scratch, monkeypatch):
     assert sum(i in got for i in range(300, 380)) < 8
     assert not {380, 381, 384} & set(got)
     assert passage in got[382] and passage not in got[383]
+
+
+def test_passages_partly_held_by_an_earlier_document_are_found(spark):
+    """Made-up triples: the second and third text share 60 words, and the first holds 45 of them."""
+    rng, rows = random.Random(5), []
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    for k in range(200):
+        passage, at = prose(60), rng.randrange(16)
+        for i, shared in enumerate((passage[at:at + 45], passage, passage)):
+            rows.append((3 * k + i, " ".join(prose(rng.randrange(40)) + shared + prose(rng.randrange(40)))))
+    found = suffix_dedup.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id, r.end - r.begin) for r in found) == [(3 * k + 2, 3 * k + 1, 60) for k in range(200)]
+
+
+def test_a_line_repeated_in_most_rows_is_split_and_whole(spark):
+    """Made-up documents that repeat one line: all words but those of the first line are repeats."""
+    line = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(i, "\n".join([line] * 40)) for i in range(60)], "doc_id long, text string")
+    covered = {i: set() for i in range(60)}
+    for r in suffix_dedup.repeated_spans(docs).collect():
+        covered[r.doc_id].update(range(r.begin, r.end))
+    assert covered[0] == set(range(12, 480)) and all(covered[i] == set(range(480)) for i in range(1, 60))
