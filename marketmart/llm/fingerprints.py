@@ -6,7 +6,7 @@ its paragraphs (it ends after a paragraph picked by its hash), the root the sect
 roots mean equal texts; where roots differ, comparing sections, paragraphs and leaves in turn
 leads to the edits.
 
-A fingerprint is text: the root, then a short code of every leaf, with ``.`` after each
+A fingerprint is text: the root, then a 32-bit code of every leaf, with ``.`` after each
 paragraph and ``/`` after each section.  Likeness is the Dice coefficient of two
 fingerprints' leaf codes, and 1 for equal roots.
 
@@ -28,6 +28,7 @@ from marketmart.llm import tables
 from marketmart.llm.words import hash_spans, split_words
 
 LEAF_WORDS, SECTION_PARAGRAPHS = 4, 4
+CODE = 8  # hexadecimal digits of a leaf's code
 NO_ID = -(1 << 63)
 
 
@@ -44,7 +45,7 @@ def fingerprints(texts: list[str]) -> list[str]:
     starts = starts[starts < bounds[-1]]
     ends = np.append(starts[1:], bounds[-1])[:len(starts)]
     leaves = hash_spans(words.data, starts, ends)
-    codes = [f"{c:04x}" for c in (leaves >> np.uint64(48)).tolist()]
+    codes = [f"{c:0{CODE}x}" for c in (leaves >> np.uint64(64 - 4 * CODE)).tolist()]
     closes = (words.data[ends - 1] == 0x0A) if len(ends) else np.zeros(0, bool)
     out, first = [], np.searchsorted(starts, bounds)
     for text in range(len(texts)):
@@ -67,7 +68,7 @@ def fingerprints(texts: list[str]) -> list[str]:
 def leaf_codes(fingerprint: str) -> Counter:
     """How often each leaf code stands in a fingerprint."""
     runs = fingerprint.partition(":")[2].replace("/", ".").split(".")
-    return Counter(run[i:i + 4] for run in runs for i in range(0, len(run), 4))
+    return Counter(run[i:i + CODE] for run in runs for i in range(0, len(run), CODE))
 
 
 def likeness(a: str, b: str, codes_a: Counter | None = None, codes_b: Counter | None = None) -> float:

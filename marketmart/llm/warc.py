@@ -10,6 +10,9 @@ them; only the names that Spark commits are read, so lost executors leave no dou
 
 Null payloads count as empty.  Rows that repeat the smallest page id of a payload are all
 responses; a null page id is written and read as none.
+
+Archives of other tools are read as well: their records keep their own ``record_id`` and have no
+page id.  Digests are verified where a record has them as SHA-1, lengths always.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ from marketmart.session import job_folder
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_PREFIX = "urn:page:"
 STEP = 1 << 16
-RECORDS = ("page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
-           "refers_to long, payload binary")
+RECORDS = ("record_id string, page_id long, url string, record_type string, payload_bytes long, "
+           "payload_digest string, refers_to long, payload binary")
 
 
 def sha1(data: bytes) -> str:
@@ -49,8 +52,15 @@ def _name(page_id: int | None) -> str:
 
 
 def _page(name: str | None) -> int | None:
-    digits = (name or "").strip("<>").removeprefix(RECORD_PREFIX)
-    return int(digits) if digits else None
+    """The page id in a record id that this module wrote, else none."""
+    prefix, _, digits = (name or "").strip("<>").rpartition(":")
+    return int(digits) if f"{prefix}:" == RECORD_PREFIX and digits else None
+
+
+def _sha1_of(head: dict[str, str], name: str) -> str | None:
+    """The bare SHA-1 that a digest header states; other algorithms and encodings count as none."""
+    kind, _, digest = head.get(name, "").partition(":")
+    return digest.upper() if kind.lower() == "sha1" and len(digest) == 32 else None
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
@@ -104,22 +114,30 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
         version, head = _headers(bytes(data[:end]))
         if not version.startswith("WARC/"):
             raise ValueError(f"not a WARC record: {version[:20]!r}")
+        name = head.get("warc-record-id")
+        if not head.get("content-length", "").isdecimal():
+            raise ValueError(f"{name}: there is no content length")
         size = int(head["content-length"])
         for step in steps:
             data += step
         block, tail = bytes(data[end + 4:end + 4 + size]), data[end + 4 + size:]
         if len(block) != size or tail != b"\r\n\r\n":
-            raise ValueError(f"{head['warc-record-id']}: the content length is wrong")
-        if head["warc-block-digest"] != f"sha1:{sha1(block)}":
-            raise ValueError(f"{head['warc-record-id']}: the block digest is wrong")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        digest = head["warc-payload-digest"].removeprefix("sha1:")
-        revisit = head["warc-type"] == "revisit"
-        if not revisit and sha1(payload) != digest:
-            raise ValueError(f"{head['warc-record-id']}: the payload digest is wrong")
-        yield {"page_id": _page(head["warc-record-id"]), "url": head["warc-target-uri"],
-               "record_type": head["warc-type"],
-               "payload_bytes": int(_headers(http)[1]["content-length"]), "payload_digest": digest,
+            raise ValueError(f"{name}: the content length is wrong")
+        if _sha1_of(head, "warc-block-digest") not in (None, sha1(block)):
+            raise ValueError(f"{name}: the block digest is wrong")
+        http, payload = b"", block
+        if head.get("content-type", "").lower().startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+        digest, length = _sha1_of(head, "warc-payload-digest"), len(payload)
+        revisit = head.get("warc-type") == "revisit"
+        if revisit:  # the payload lies elsewhere; only its HTTP header tells the length
+            stated = _headers(http)[1].get("content-length", "")
+            length = int(stated) if stated.isdecimal() else None
+        elif digest not in (None, sha1(payload)):
+            raise ValueError(f"{name}: the payload digest is wrong")
+        yield {"record_id": name, "page_id": _page(name), "url": head.get("warc-target-uri"),
+               "record_type": head.get("warc-type"), "payload_bytes": length,
+               "payload_digest": digest if revisit else sha1(payload),
                "refers_to": _page(head.get("warc-refers-to")), "payload": None if revisit else payload}
 
 
@@ -158,7 +176,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
     """Every record of the archives named in ``path``; ``payload`` False leaves the bodies out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+        schema = pa.schema([("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("refers_to", pa.int64()), ("payload", pa.binary())])
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import random
@@ -249,3 +250,31 @@ def test_licence_statements(spark, docs):
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1] == [("MIT", 2)] and got[2] == got[3] == [] and got[4][0] == ("MIT", 0)
     assert licences.scan(docs).where(F.size("statements") > 0).count() == 0
+
+
+def _foreign(head: str, block: bytes) -> bytes:
+    return gzip.compress(f"WARC/1.0\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_tools_are_read():
+    """Made-up records without digests, HTTP lengths or page ids."""
+    http = "Content-Type: application/http; msgtype=response"
+    data = (_foreign("WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1-2>", b"software: x\r\n\r\n")
+            + _foreign(f"WARC-Type: response\r\nWARC-Record-ID: <urn:uuid:3-4>\r\nWARC-Target-URI: u\r\n{http}",
+                       b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\nbody")
+            + _foreign(f"WARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:5>\r\nWARC-Payload-Digest: md5:00\r\n{http}",
+                       b"HTTP/1.1 304 Not Modified\r\n\r\n"))
+    got = [(r["record_id"], r["page_id"], r["url"], r["record_type"], r["payload_bytes"], r["payload"])
+           for r in warc.read_records(io.BytesIO(data))]
+    assert got == [("<urn:uuid:1-2>", None, None, "warcinfo", 15, b"software: x\r\n\r\n"),
+                   ("<urn:uuid:3-4>", None, "u", "response", 4, b"body"), ("<urn:uuid:5>", None, None, "revisit", None, None)]
+    with pytest.raises(ValueError, match="payload digest"):
+        list(warc.read_records(io.BytesIO(_foreign(f"WARC-Type: response\r\nWARC-Payload-Digest: sha1:{'A' * 32}\r\n{http}",
+                                                   b"HTTP/1.1 200 OK\r\n\r\nbody"))))
+
+
+def test_unrelated_long_texts_have_unlike_fingerprints():
+    # words of 8 random digits, so that the texts have no run of words in common
+    texts = [" ".join(str(random.Random(seed * 10**6 + i).randrange(10**7, 10**8)) for i in range(100_000)) for seed in (1, 2)]
+    a, b = fingerprints.fingerprints(texts)
+    assert fingerprints.likeness(a, b) < 0.01
