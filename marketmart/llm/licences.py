@@ -1,12 +1,17 @@
 """Licence statements in documents, by the Dice coefficient over word bigrams.
 
-A line, and a whole text, is normalised (lower case, only letters and digits) and compared
-with licence templates: 2 * common bigrams / (bigrams of both).  A template can reach the
-threshold t only if its bigrams number between t / (2 - t) and (2 - t) / t times those of the
-text, so templates outside these bounds are never compared.
-
-Templates are few and fixed; they stand in the plan as constants.  Null and empty texts match
-nothing, repeated rows give repeated results.
+A text is cut at line ends and sentence ends.  Every run of neighbouring pieces is normalised
+(lower case, only letters and digits) and compared with licence templates: 2 * common bigrams /
+(bigrams of both), each distinct bigram counting once.  So a notice is found as a line of its own,
+wrapped over several lines, or between other sentences.
+
+A run can reach the threshold t with a template only if its bigrams number between t / (2 - t) and
+(2 - t) / t times those of the template; other runs are never compared.  By the same bound the text must
+hold t / (2 - t) of the template's bigrams, which rules out most texts before any run is formed.
+
+Of runs that overlap, the most similar one is reported; of equally similar ones the longest, then the
+first, then the one whose licence comes first by name.  Templates are few and fixed; they stand in the
+plan as constants.  Null and empty texts match nothing, repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from pyspark.sql import functions as F
 from marketmart.llm import tables
 
 THRESHOLD = 0.8
+# White space after the end of a sentence or clause.
+PIECE_END = r"(?<=[.!?:;])\s+"
 
 # Notices by which texts state their licence, and short licences in full, by SPDX identifier.
 TEMPLATES = [
@@ -46,6 +53,23 @@ either version 3 of the License, or (at your option) any later version."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""),
+    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary
+form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution."""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary
+form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright
+holder nor the names of its contributors may be used to endorse or promote products derived from this
+software without specific prior written permission."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
+of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to
+copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+compiled binary, for any purpose, commercial or non-commercial, and by any means."""),
 ]
 
 
@@ -59,38 +83,88 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _best(text: Column, threshold: float, templates: list[tuple[str, str]]) -> Column:
-    """struct<similarity, licence> of the most similar template, null if none is similar enough."""
-    known = [(name, template_bigrams(t)) for name, t in templates]
-    low, high = threshold / (2 - threshold), (2 - threshold) / threshold
-    least, most = min(len(b) for _, b in known) * low, max(len(b) for _, b in known) * high
+def _pairs(words: Column) -> Column:
+    """The bigram that starts at each word but the last."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                      lambda a, b: F.concat_ws(" ", a, b))
 
-    def compared(words: Column) -> Column:
-        pairs = F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
-                                            lambda a, b: F.concat_ws(" ", a, b)))
-        return _let(pairs, lambda own: F.array_max(F.array(*[
-            F.when(F.size(own).between(len(b) * low, len(b) * high), F.struct(
-                (2.0 * F.size(F.array_intersect(own, F.array(*map(F.lit, b)))) / (F.size(own) + len(b)))
-                .alias("similarity"), F.lit(name).alias("licence"))) for name, b in known])))
 
-    # a text's distinct bigrams are at most its words, so too few words need no bigrams
-    found = _let(F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), ""), lambda words: F.when(
-        F.size(words) > least, compared(words)))
-    return _let(found, lambda f: F.when(f["similarity"] >= threshold, f))
+def _similar_runs(template: Column, pairs: Column, begins: Column, threshold: float) -> Column:
+    """array<struct<similarity, words, place, licence, first, last>>: for each piece that holds a bigram of
+    the template, the best run that begins there.  ``begins`` holds the place of each piece's first word,
+    from 1 on, and at its end the place after the last word."""
+    low, high = threshold / (2 - threshold), (2 - threshold) / threshold
+    known, pieces = template["bigrams"], F.size(begins) - 1
+    common = lambda part: F.size(F.array_intersect(part, known))
+
+    def run(first: Column, last: Column) -> Column:
+        begin, end = begins[first - 1], begins[last]
+        return _let(F.array_distinct(F.slice(pairs, begin, end - begin - 1)), lambda own: F.struct(
+            (2.0 * common(own) / (F.size(own) + F.size(known))).alias("similarity"),
+            (end - begin).alias("words"), (-begin).alias("place"), template["licence"].alias("licence"),
+            first.alias("first"), last.alias("last")))
+
+    def best(first: Column) -> Column:
+        # every piece has a word, so a run of so many pieces is long enough
+        reach = F.least(pieces, first + F.ceil(template["words"] * high).cast("int"))
+        fits = F.filter(F.sequence(first, reach), lambda last: (begins[last] - begins[first - 1] - 1).between(
+            F.size(known) * low, template["words"] * high))
+        return F.array_max(F.transform(fits, lambda last: run(first, last)))
+
+    starts = F.filter(F.sequence(F.lit(1), pieces), lambda n: common(
+        F.slice(pairs, begins[n - 1], begins[n] - begins[n - 1])) > 0)
+    return F.filter(F.transform(starts, best), lambda r: r["similarity"] >= threshold)
+
+
+def _apart(runs: Column) -> Column:
+    """The best runs of which no two overlap."""
+    none = F.slice(runs, 1, 0)
+    return F.aggregate(F.sort_array(runs, asc=False), none, lambda kept, r: F.when(
+        F.exists(kept, lambda k: (k["first"] <= r["last"]) & (r["first"] <= k["last"])), kept)
+        .otherwise(F.concat(kept, F.array(r))))
+
+
+def _statements(text: Column, threshold: float, templates: list[tuple[str, str]]) -> Column:
+    known = [(name, template_bigrams(t), len(re.findall("[a-z0-9]+", t.lower()))) for name, t in templates]
+    low = threshold / (2 - threshold)
+    constants = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, b)).alias("bigrams"),
+                                   F.lit(n).alias("words")) for name, b, n in known])
+    every = sorted({b for _, bigrams, _ in known for b in bigrams})
+
+    def compared(pieces: Column, pairs: Column, likely: Column) -> Column:
+        firsts = F.flatten(F.transform(pieces, lambda p: F.transform(p["words"], lambda _, k: k == 0)))
+        begins = F.concat(F.filter(F.transform(firsts, lambda f, k: F.when(f, k + 1)), lambda k: k.isNotNull()),
+                          F.array(F.size(firsts) + 1))
+        runs = _let(begins, lambda b: _apart(F.flatten(F.transform(
+            likely, lambda t: _similar_runs(t, pairs, b, threshold)))))
+        return F.array_sort(F.transform(runs, lambda r: F.struct(
+            pieces[r["first"] - 1]["line"].alias("line"), pieces[r["last"] - 1]["line"].alias("last_line"),
+            r["licence"].alias("licence"), r["similarity"].alias("similarity"))))
+
+    def among(pieces: Column) -> Column:
+        return _let(_pairs(F.flatten(pieces["words"])), lambda pairs: _let(
+            F.array_distinct(F.filter(pairs, lambda b: b.isin(every))), lambda held: _let(
+                F.filter(constants, lambda t: F.size(F.array_intersect(held, t["bigrams"])) >= F.size(t["bigrams"]) * low),
+                lambda likely: F.when(F.size(likely) > 0, compared(pieces, pairs, likely)))))
+
+    return among(_pieces(text))
+
+
+def _pieces(text: Column) -> Column:
+    """array<struct<line, words>>: the normalised words of each piece that has any, and its line."""
+    lines = F.transform(F.split(F.lower(text), "\n"), lambda line, n: F.transform(
+        F.split(line, PIECE_END), lambda piece: F.struct(
+            (n + 1).alias("line"), F.array_remove(F.split(piece, "[^a-z0-9]+"), "").alias("words"))))
+    return F.filter(F.flatten(lines), lambda p: F.size(p["words"]) > 0)
 
 
 def scan(docs: DataFrame, threshold: float = THRESHOLD,
          templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """doc_id and ``statements``: array<struct<licence, similarity, line>>, one for every line or
-    whole text (line 0) that is similar to a template."""
-    def statement(text: Column, line: Column) -> Column:
-        return _let(_best(text, threshold, templates), lambda m: F.struct(
-            m["licence"].alias("licence"), m["similarity"].alias("similarity"), line.alias("line")))
-
-    text = F.coalesce(F.col("text"), F.lit(""))
-    units = F.concat(F.array(text), F.split(text, "\n"))
-    return docs.select("doc_id", F.filter(F.transform(units, lambda u, i: statement(u, i)),
-                                          lambda s: s["licence"].isNotNull()).alias("statements"))
+    """doc_id and ``statements``: array<struct<line, last_line, licence, similarity>>, the parts of the text
+    that are similar to a template, with the lines they stand on (from 1 on)."""
+    found = _statements(F.coalesce(F.col("text"), F.lit("")), threshold, templates)
+    return docs.select("doc_id", F.coalesce(found, F.array().cast(
+        "array<struct<line:int,last_line:int,licence:string,similarity:double>>")).alias("statements"))
 
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:

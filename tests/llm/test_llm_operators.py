@@ -248,7 +248,7 @@ def test_licence_statements(spark, docs):
             (4, licences.TEMPLATES[2][1].replace("free of charge", "at no charge"))]
     got = {r.doc_id: [(s.licence, s.line) for s in r.statements] for r in licences.scan(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1] == [("MIT", 2)] and got[2] == got[3] == [] and got[4][0] == ("MIT", 0)
+    assert got[1] == [("MIT", 2)] and got[2] == got[3] == [] and got[4] == [("MIT", 1)]
     assert licences.scan(docs).where(F.size("statements") > 0).count() == 0
 
 
