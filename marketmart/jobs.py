@@ -620,3 +620,15 @@ def seller_record_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame
     st = _star(spark, source_dir)
     return histories.seller_record_at_purchase(st.sources["order_lines"], st.dim_order, kpis.order_days_late(st.dim_order),
                                                st.sources["order_reviews"])
+
+
+def nearest_seller_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest seller of every category for each customer area."""
+    st = _star(spark, source_dir)
+    return places.nearest_seller_by_category(st.dim_customer, st.dim_seller, st.dim_geolocation, st.sources["order_lines"],
+                                             _stored(st.dim_product, "product_id", "product_category_name_english"))
+
+
+def complaint_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the messages of low reviews complain about, with counts."""
+    return models.complaint_topics(raw.Sources(spark, source_dir)["order_reviews"])

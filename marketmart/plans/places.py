@@ -1,16 +1,24 @@
-"""Spellings of place names."""
+"""Spellings of place names, and the sellers nearest to each customer area."""
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmart.operators.frames import small_lookup, write_and_read
+from marketmart.plans.analytics import EARTH_RADIUS_KM, haversine_km
 from marketmart.sources.raw import _union
 
+# Cell edges of the search for near places, as parts of the earth's radius: 25 km, then 4 times as far
+# in every step.  The last one spans the earth.
+CELL_EDGES = [0.004 * 4 ** step for step in range(6)]
+
 
 def plain_name(name: str) -> str:
     """Lower case, without accents, and with single spaces only.
@@ -40,3 +48,77 @@ def city_spelling_map(buyers: DataFrame, sellers: DataFrame, geolocation: DataFr
                .agg(F.count("*").alias("line_count")).withColumn("name", plain("spelling")).where("name != ''"))
     same = Window.partitionBy("state", "name").orderBy(F.desc("line_count"), "spelling")
     return counted.select("state", "spelling", F.first("spelling").over(same).alias("standard_name"), "line_count")
+
+
+def _with_position(places: DataFrame) -> DataFrame:
+    """Adds x, y and z on a sphere of radius 1, where near places are near in all three."""
+    lat, lng = F.radians("lat"), F.radians("lng")
+    return places.select("*", (F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"),
+                         F.sin(lat).alias("z"))
+
+
+def nearest_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each place (place, category, lat, lng) the nearest site (site, category, lat, lng) of its
+    category: place, category, site, distance_km.  Of equally near sites the smallest is taken.
+
+    Space is cut into cells.  A place meets the sites of its own and the 26 cells around it; a site found
+    within one cell edge is the nearest of all.  Only places without one go on to larger cells, so no place
+    is compared with all sites.  Places of a category without sites are left out.
+    """
+    sites = write_and_read(_with_position(sites), "sites")
+    pending = write_and_read(_with_position(places.join(sites.select("category").distinct(), "category", "left_semi")),
+                             "places")
+    found = []
+    for edge in CELL_EDGES:
+        cell = [F.floor(F.col(c) / edge) for c in "xyz"]
+        around = [F.explode(F.sequence(c - 1, c + 1)) for c in cell]
+        held = sites.select("category", "site", F.col("lat").alias("site_lat"), F.col("lng").alias("site_lng"),
+                            *[c.alias(f"c{axis}") for c, axis in zip(cell, "xyz")])
+        # the few positions look around once for all their categories
+        near = pending.select("place", "x", "y", "z").distinct()
+        for c, axis in zip(around, "xyz"):
+            near = near.select("*", c.alias(f"c{axis}"))
+        occupied = held.select("cx", "cy", "cz").distinct()
+        near = near.join(occupied, ["cx", "cy", "cz"]).select("place", "cx", "cy", "cz")
+        km = haversine_km(F.col("lat"), F.col("lng"), F.col("site_lat"), F.col("site_lng"))
+        best = (pending.join(near, "place").join(held, ["category", "cx", "cy", "cz"])
+                .groupBy("place", "category").agg(F.min(F.struct(km.alias("distance_km"), "site")).alias("best")))
+        # slightly less than an edge, for rounding
+        reach = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, edge / 2)) * (1 - 1e-9) if edge < 2 else math.inf
+        step = write_and_read(pending.join(best.where(F.col("best.distance_km") <= reach), ["place", "category"], "left"),
+                              "nearest_sites")
+        found.append(step.where("best is not null").select("place", "category", "best.site", "best.distance_km"))
+        pending = step.where("best is null").drop("best")
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
+
+
+def nearest_seller_by_category(dim_customer: DataFrame, dim_seller: DataFrame, dim_geolocation: DataFrame,
+                               order_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The nearest seller of every category sold, for each customer zip prefix with a known point.
+
+    Sellers of one prefix stand at the same point, so the smallest id stands for them.  Both sides are
+    therefore bounded by the number of zip prefixes times the number of categories.
+    """
+    points = small_lookup(write_and_read(dim_geolocation.select(
+        "zip_code_prefix", F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng"))
+        .where("lat is not null and lng is not null"), "zip_points"))
+    offers = (order_lines.select("seller_id", "product_id").distinct()
+              .join(dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
+                    .where("category is not null"), "product_id")
+              .select("seller_id", "category").distinct())
+    sites = (offers.join(dim_seller.select("seller_id", F.col("seller_zip_code_prefix").alias("zip_code_prefix")), "seller_id")
+             .groupBy("zip_code_prefix", "category").agg(F.min("seller_id").alias("site"))
+             .join(points, "zip_code_prefix").select("site", "category", "lat", "lng"))
+    sites = write_and_read(sites, "seller_sites")
+    areas = write_and_read(dim_customer.groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+                           .agg(F.count("*").alias("customer_count")).join(points, "zip_code_prefix"), "customer_areas")
+    # at most as many categories as the translation lists
+    categories = [r.category for r in sites.select("category").distinct().collect()]
+    places = areas.select(F.col("zip_code_prefix").alias("place"), "lat", "lng",
+                          F.explode(F.lit(categories).cast("array<string>")).alias("category"))
+    return (nearest_sites(places, sites)
+            .join(areas.select(F.col("zip_code_prefix").alias("place"), "customer_count"), "place")
+            .select(F.col("place").alias("customer_zip"), "category", F.col("site").alias("seller_id"), "distance_km",
+                    "customer_count"))

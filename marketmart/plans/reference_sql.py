@@ -515,6 +515,23 @@ DELIVERY_DISTANCE = (
     "p.seller_id = s.seller_id JOIN geo cg ON cg.zip_code_prefix = c.customer_zip_code_prefix "
     "JOIN geo sg ON sg.zip_code_prefix = s.seller_zip_code_prefix")
 
+NEAREST_SELLER_BY_CATEGORY = (
+    f"WITH {DIM_CUSTOMER_CTE}, {DIM_SELLER_CTE}, {DIM_PRODUCT_CTE}, "
+    f"geo AS ({DIM_GEOLOCATION}), a AS (SELECT customer_zip_code_prefix AS customer_zip, "
+    "count(*) AS customer_count FROM dim_customer GROUP BY 1), s AS (SELECT DISTINCT "
+    "l.seller_id, p.product_category_name_english AS category, g.geolocation_lat AS lat, "
+    "g.geolocation_lng AS lng FROM order_lines l JOIN dim_product p ON l.product_id = "
+    "p.product_id JOIN dim_seller d ON d.seller_id = l.seller_id JOIN geo g ON "
+    "g.zip_code_prefix = d.seller_zip_code_prefix WHERE p.product_category_name_english IS NOT "
+    "NULL), m AS (SELECT customer_zip, category, seller_id, customer_count, 2 * 6371.0 * "
+    "asin(sqrt(least(1.0, pow(sin(radians(lat - geolocation_lat) / 2), 2) + "
+    "cos(radians(geolocation_lat)) * cos(radians(lat)) * "
+    "pow(sin(radians(lng - geolocation_lng) / 2), 2)))) AS distance_km FROM a JOIN geo ON "
+    "zip_code_prefix = customer_zip CROSS JOIN s WHERE lat + lng + geolocation_lat + "
+    "geolocation_lng IS NOT NULL) SELECT customer_zip, category, seller_id, distance_km, "
+    "customer_count FROM m QUALIFY row_number() OVER (PARTITION BY customer_zip, category "
+    "ORDER BY distance_km, seller_id) = 1")
+
 AVERAGE_ORDER_VALUE_MONTHLY = (
     f"WITH {DIM_ORDER_CTE}, l AS (SELECT DISTINCT order_id, price, freight_value, src_line "
     f"FROM order_lines), m AS (SELECT {_month('o.order_purchase_timestamp')} AS month, "
@@ -858,6 +875,7 @@ QUERIES: dict[str, str] = {
     "order_backlog_daily": ORDER_BACKLOG_DAILY,
     "repeat_purchase_curve": REPEAT_PURCHASE_CURVE,
     "seller_record_at_purchase": SELLER_RECORD_AT_PURCHASE,
+    "nearest_seller_by_category": NEAREST_SELLER_BY_CATEGORY,
 }
 
 

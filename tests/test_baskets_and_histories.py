@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
 import random
 from collections import Counter
@@ -58,6 +59,31 @@ def test_names_meet_only_if_they_decompose_alike():
     assert places.plain_name("Straße") != places.plain_name("Strasse")
 
 
+def test_nearest_sites_equal_a_full_comparison(spark):
+    """Made-up points all over the earth, many of them in one town, some equal, one beyond the pole."""
+    rng = random.Random(9)
+    def point():
+        return rng.choice([(rng.uniform(-90, 90), rng.uniform(-180, 180)), (-23.5 + rng.random() / 9, -46.6), (0.0, 180.0),
+                           (0.0, -179.99), (91.0, 5.0)])
+    town = [(i, c, *point()) for i in range(60) for c in ("a", "b", "none")]
+    shops = [(f"s{i:03}", "a" if i % 9 else "b", *point()) for i in range(80)]
+    got = {(r.place, r.category): (r.site, r.distance_km) for r in places.nearest_sites(
+        spark.createDataFrame(town, "place long, category string, lat double, lng double"),
+        spark.createDataFrame(shops, "site string, category string, lat double, lng double")).collect()}
+
+    def km(p, q):
+        (a, b), (c, d) = (map(math.radians, x) for x in (p, q))
+        return 2 * 6371 * math.asin(min(1, math.sqrt(
+            math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2)))
+
+    assert got.keys() == {(i, c) for i, c, *_ in town if c != "none"}
+    for i, c, *p in town:
+        if c != "none":
+            site, distance = got[i, c]
+            far = {s: km(p, q) for s, c2, *q in shops if c2 == c}
+            assert abs(distance - min(far.values())) < 1e-6 and abs(far[site] - distance) < 1e-6
+
+
 def test_order_documents_hold_every_line_once(spark, scratch):
     folder = os.path.join(scratch, "documents")
     found = {r.order_id: r for r in jobs.export_order_documents(spark, sample("odd"), folder).collect()}

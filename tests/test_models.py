@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from marketmart import jobs
 from marketmart.plans import models
 from conftest import sample
+from rows import table
 
 
 def test_review_model_beats_majority_class(spark):
@@ -120,3 +123,18 @@ def test_recommendations_are_new_products_for_repeat_buyers(spark):
     assert recs.join(repeat, "customer_unique_id", "left_anti").count() == 0
     assert recs.groupBy("customer_unique_id").count().agg(F.max("count")).collect()[0][0] <= 10
     assert recs.count() > 0
+
+
+def test_complaints_fall_into_their_topics(spark):
+    """Made-up messages: everyday words in all, and words of one of three complaints in low reviews."""
+    rng = random.Random(2)
+    kinds = [["late", "delay", "waiting"], ["broken", "cracked", "damaged"], ["wrong", "colour", "size"]]
+    everyday = ["the", "shop", "order", "it", "came", "box", "home"]
+    said = lambda i: " ".join(rng.sample(everyday, 4) + (rng.sample(kinds[i % 3], 2) if i < 300 else []))
+    reviews = [{"review_score": 1 if i < 310 else 5, "review_comment_message": said(i), "src_line": i} for i in range(900)]
+    odd = [{"review_score": 1, "review_comment_message": m, "src_line": 900} for m in (" ", " ")]
+    found = models.complaint_topics(table(spark, "order_reviews", reviews + reviews[:50] + odd), k=3, terms=3).collect()
+    assert {frozenset(r.terms or ()): r.review_count for r in found} == {
+        **{frozenset(k): 100 for k in kinds}, frozenset(): 10}
+    assert abs(sum(r.share for r in found) - 100) < 1e-9
+    assert models.complaint_topics(table(spark, "order_reviews", [])).collect() == []
