@@ -85,8 +85,9 @@ def _let(value: Column, use) -> Column:
 
 def _pairs(words: Column) -> Column:
     """The bigram that starts at each word but the last."""
-    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
-                      lambda a, b: F.concat_ws(" ", a, b))
+    following = F.slice(words, 2, F.size(words))
+    # the last word has none after it
+    return F.slice(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)), 1, F.size(following))
 
 
 def _similar_runs(template: Column, pairs: Column, begins: Column, threshold: float) -> Column:
@@ -131,23 +132,21 @@ def _statements(text: Column, threshold: float, templates: list[tuple[str, str]]
                                    F.lit(n).alias("words")) for name, b, n in known])
     every = sorted({b for _, bigrams, _ in known for b in bigrams})
 
-    def compared(pieces: Column, pairs: Column, likely: Column) -> Column:
-        firsts = F.flatten(F.transform(pieces, lambda p: F.transform(p["words"], lambda _, k: k == 0)))
+    def compared(pieces: Column, likely: Column) -> Column:
+        firsts = F.flatten(F.transform(pieces["words"], lambda p: F.transform(p, lambda _, k: k == 0)))
         begins = F.concat(F.filter(F.transform(firsts, lambda f, k: F.when(f, k + 1)), lambda k: k.isNotNull()),
                           F.array(F.size(firsts) + 1))
-        runs = _let(begins, lambda b: _apart(F.flatten(F.transform(
-            likely, lambda t: _similar_runs(t, pairs, b, threshold)))))
+        runs = _let(_pairs(F.flatten(pieces["words"])), lambda pairs: _let(begins, lambda b: _apart(F.flatten(
+            F.transform(likely, lambda t: _similar_runs(t, pairs, b, threshold))))))
         return F.array_sort(F.transform(runs, lambda r: F.struct(
             pieces[r["first"] - 1]["line"].alias("line"), pieces[r["last"] - 1]["line"].alias("last_line"),
             r["licence"].alias("licence"), r["similarity"].alias("similarity"))))
 
-    def among(pieces: Column) -> Column:
-        return _let(_pairs(F.flatten(pieces["words"])), lambda pairs: _let(
-            F.array_distinct(F.filter(pairs, lambda b: b.isin(every))), lambda held: _let(
-                F.filter(constants, lambda t: F.size(F.array_intersect(held, t["bigrams"])) >= F.size(t["bigrams"]) * low),
-                lambda likely: F.when(F.size(likely) > 0, compared(pieces, pairs, likely)))))
-
-    return among(_pieces(text))
+    # the whole text has the bigrams of all its runs; only texts with enough of them are cut into pieces
+    held = _let(F.split(F.lower(text), "[^a-z0-9]+"), lambda words: F.filter(_pairs(words), lambda b: b.isin(every)))
+    likely = _let(F.array_distinct(held), lambda own: F.when(F.size(own) >= min(len(b) for _, b, _ in known) * low, F.filter(
+        constants, lambda t: F.size(F.array_intersect(own, t["bigrams"])) >= F.size(t["bigrams"]) * low)))
+    return _let(likely, lambda found: F.when(F.size(found) > 0, _let(_pieces(text), lambda p: compared(p, found))))
 
 
 def _pieces(text: Column) -> Column:
