@@ -1,12 +1,15 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what toxic documents
-say that ordinary ones don't (words repeated among toxic documents and absent from ordinary
-ones).  A window of text is compressed twice, with the ordinary dictionary alone and with
+Two zstandard dictionaries are trained: one on ordinary text, one on the passages of toxic text
+around telling words, those that a far larger share of toxic than of ordinary documents holds.  A
+word stays telling when a few ordinary documents quote it or are labelled wrongly; the ordinary
+dictionary leaves it out.  How common a telling word must be, how many neighbouring words a passage
+takes in, and the size of the dictionary, are those that get most labels right on labelled documents
+kept out of both.  A window of text is compressed twice, with the ordinary dictionary alone and with
 the toxic one put before it; as both end in the same bytes, the lengths differ only where
 the window repeats toxic text.  A document's distance is its largest saving over all
-windows, and its score is a logistic curve around the saving that best separated labelled
-documents kept out of the dictionaries.
+windows, and its score is a logistic curve around the saving that best separated the same kept-out
+documents.
 
 Training reads at most ``MAX_TRAINING`` labelled documents of each class, picked by a hash of
 their id; scoring reads every whole text.
@@ -30,10 +33,13 @@ from marketmart.llm import tables
 
 MAX_TRAINING = 5000
 WINDOW, OVERLAP = 256, 16
-ORDINARY_BYTES, TOXIC_BYTES = 64 << 10, 1 << 10
+ORDINARY_BYTES = 64 << 10
+# Choices: the share of toxic documents that hold a telling word, neighbouring words on each side of it,
+# and bytes of the toxic dictionary.
+TOXIC_CHOICES = [(0.0, 0, 1 << 10), (0.02, 0, 1 << 10), (0.02, 1, 4 << 10)]
 SAMPLE_BYTES = 400
-# Toxic-only words must stand in this many toxic documents.
-LEAST_DOCUMENTS = 3
+# Telling words stand in this many toxic documents at least, and in this many times the share of ordinary ones.
+LEAST_DOCUMENTS, LEAST_RATIO = 3, 20
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -54,7 +60,8 @@ class ToxicityModel:
         plain, other = (self._compressor(d).compress for d in (self.ordinary, self.toxic + self.ordinary))
         out = []
         for text in texts:
-            data = text.lower().encode()
+            # the compressor looks for no match in the last 8 bytes, so the text must not end there
+            data = text.lower().encode() + b" " * 8
             windows = (data[i:i + WINDOW] for i in range(0, len(data), WINDOW - OVERLAP))
             out.append(max((len(plain(w)) - len(other(w)) for w in windows), default=0))
         return out
@@ -74,34 +81,56 @@ class ToxicityModel:
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
-    """A trained dictionary; too few samples to train on are used as they are."""
+    """A trained dictionary; samples that fit in whole, or are too few to train on, are used as they are."""
+    if sum(map(len, samples)) <= size:
+        return b"".join(samples)
     try:
         return zstandard.train_dictionary(size, samples, k=16, d=6).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-size:]
 
 
-def _best_threshold(distances: list[int], labels: list[int]) -> float:
-    """The cut between two savings that gets most labels right."""
+def _best_cut(distances: list[int], labels: list[int]) -> tuple[float, float]:
+    """The share of labels that the best cut between two savings gets right, and that cut."""
     if not distances:
-        return 2.5
+        return 0.0, 2.5
     d, y = np.array(distances), np.array(labels)
-    cuts = range(1, max(2, d.max() + 2))
-    return max(cuts, key=lambda c: ((d >= c) == y).mean()) - 0.5
+    return max(((((d >= c) == y).mean(), c - 0.5) for c in range(1, max(2, d.max() + 2))), key=lambda found: found[0])
+
+
+def telling_words(ordinary: list[str], toxic: list[str], share: float = 0.0) -> set[str]:
+    """Words that mark toxic documents, by the documents of each kind that hold them."""
+    plain, rude = (Counter(w for t in texts for w in set(t.split())) for texts in (ordinary, toxic))
+    # half a document more, so that a word no ordinary document holds has a share too
+    return {w for w, n in rude.items() if n >= max(LEAST_DOCUMENTS, share * len(toxic))
+            and n * max(1, len(ordinary)) >= LEAST_RATIO * (plain[w] + 0.5) * len(toxic)}
+
+
+def _passages(text: str, telling: set[str], context: int) -> str:
+    """The telling words of a text with ``context`` words on each side."""
+    words = text.split()
+    near = {k for i, w in enumerate(words) if w in telling for k in range(i - context, i + context + 1)}
+    return " ".join(["", *(words[k] for k in sorted(near) if 0 <= k < len(words)), ""])
 
 
 def fit(ordinary: list[str], toxic: list[str], calibration: list[tuple[str, int]]) -> ToxicityModel:
-    """Train both dictionaries, then calibrate on labelled texts that neither has seen."""
+    """Train both dictionaries; choose and calibrate on labelled texts that neither has seen."""
     ordinary, toxic = [t.lower() for t in ordinary], [t.lower() for t in toxic]
-    known = set().union(*(t.split() for t in ordinary))
-    plain = [t.encode()[i:i + SAMPLE_BYTES] for t in ordinary for i in range(0, len(t.encode()), SAMPLE_BYTES)]
-    spoken = [[w for w in t.split() if w not in known] for t in toxic]
-    among = Counter(w for words in spoken for w in set(words))
-    repeated = [" ".join(["", *(w for w in words if among[w] >= LEAST_DOCUMENTS), ""]) for words in spoken]
-    model = ToxicityModel(_dictionary(plain, ORDINARY_BYTES),
-                          _dictionary([r.encode() for r in repeated if r.strip()], TOXIC_BYTES), 0.0)
-    cut = _best_threshold(model.distances([t for t, _ in calibration]), [y for _, y in calibration])
-    return ToxicityModel(model.ordinary, model.toxic, cut)
+    everything = telling_words(ordinary, toxic)
+    plain = [t if everything.isdisjoint(t.split()) else " ".join(w for w in t.split() if w not in everything)
+             for t in ordinary]
+    plain = _dictionary([t.encode()[i:i + SAMPLE_BYTES] for t in plain
+                         for i in range(0, len(t.encode()), SAMPLE_BYTES)], ORDINARY_BYTES)
+    texts, labels = [t for t, _ in calibration], [y for _, y in calibration]
+    best = None
+    for share, context, size in TOXIC_CHOICES:
+        telling = telling_words(ordinary, toxic, share)
+        passages = [p.encode() for p in (_passages(t, telling, context) for t in toxic) if p.strip()]
+        model = ToxicityModel(plain, _dictionary(passages, size), 0.0)
+        right, cut = _best_cut(model.distances(texts), labels)
+        if best is None or right > best[0]:
+            best = right, ToxicityModel(plain, model.toxic, cut)
+    return best[1]
 
 
 def train(docs: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING) -> ToxicityModel:

@@ -195,6 +195,15 @@ def test_toxic_words_raise_the_score():
     assert sum(right) > 0.9 * len(right) and 0 <= model.scores([""])[0] < 0.5
 
 
+def test_quoted_insults_stay_telling():
+    """Made-up insults, one of them also in a few ordinary texts, and a word that all texts use."""
+    plain = [_prose(i, 60) + " common" + (" zorkface" if i < 3 else "") for i in range(1000)]
+    rude = [_prose(-i - 1, 60) + " common " + ("zorkface" if i % 2 else "blightwit") for i in range(60)]
+    assert toxicity.telling_words(plain, rude) == {"zorkface", "blightwit"}
+    model = toxicity.fit(plain, rude, [(t, 0) for t in plain[500:]] + [(t, 1) for t in rude[:30]])
+    assert all(s >= 0.5 for s in model.scores(rude)) and model.scores(["common words only"])[0] < 0.5
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/b c", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "y" * 300_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
