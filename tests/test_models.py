@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketmart import jobs
+from marketmart.operators import best_items
 from marketmart.plans import models
 from conftest import sample
 from rows import table
@@ -138,3 +139,32 @@ def test_complaints_fall_into_their_topics(spark):
         **{frozenset(k): 100 for k in kinds}, frozenset(): 10}
     assert abs(sum(r.share for r in found) - 100) < 1e-9
     assert models.complaint_topics(table(spark, "order_reviews", [])).collect() == []
+
+
+def test_best_new_items_equal_brute_force(spark, monkeypatch):
+    """Few items have long vectors; one user owns all of these, so that the head can't settle their list."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(900, 4)) * (1 / np.arange(1, 901))[:, None]
+    users = rng.normal(size=(60, 4))
+    users[1] = 0
+    owned = [rng.choice(900, 5, replace=False).tolist() for _ in users]
+    owned[2] = list(range(700))
+    monkeypatch.setattr(best_items, "HEAD_ITEMS", 600)
+    found = best_items.best_new_items(
+        spark.createDataFrame([(i, u.tolist(), o) for i, (u, o) in enumerate(zip(users, owned))],
+                              "user int, features array<float>, owned array<int>"),
+        spark.createDataFrame([(i, str(i), v.tolist()) for i, v in enumerate(vectors)],
+                              "item int, name string, features array<float>"), 5).collect()
+    assert {r.user for r in found if not r.final} == {2}
+    for r in found:
+        if r.final:
+            scores = vectors @ users[r.user]
+            scores[owned[r.user]] = -np.inf
+            assert not {b["item"] for b in r.best} & set(owned[r.user])
+            assert np.allclose([b["score"] for b in r.best], np.sort(scores)[::-1][:5], atol=1e-6)
+
+
+def test_recommendations_are_whole_beyond_the_head(spark, monkeypatch):
+    monkeypatch.setattr(best_items, "HEAD_ITEMS", 12)
+    recs = jobs.product_recommendations(spark, sample("sf0.01"))
+    assert {r["count"] for r in recs.groupBy("customer_unique_id").count().collect()} == {10}
