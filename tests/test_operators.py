@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -12,6 +13,7 @@ from marketmart import functions as mf
 from marketmart import jobs
 from marketmart.operators.components import connected_components
 from marketmart.operators.ranks import count_smaller
+from marketmart.plans import analytics
 from marketmart.sources import raw
 from conftest import sample
 
@@ -189,3 +191,10 @@ def test_values_with_a_trailing_line_break_are_rejected(spark):
     row = spark.sql("select '01037\n' as zip, '12.50\n' as price, '2021-01-02 03:04:05\n' as time")
     assert row.select(mf.zip_prefix("zip"), mf.plain_decimal("price"),
                       mf.parse_timestamp("time")).first() == (None, None, None)
+
+
+def test_distinct_buyers_keep_one_sketch_per_month(spark):
+    """Not one per order, which would take 10 KB of memory for each."""
+    st = jobs._star(spark, sample("sf0.001"))
+    plan = analytics.approx_distinct_buyers_monthly(st.dim_order, st.dim_customer)._jdf.queryExecution().toString()
+    assert "approx_count_distinct" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*order_id", plan)
