@@ -15,9 +15,11 @@ from marketmart.operators.frames import small_lookup, write_and_read
 from marketmart.plans.analytics import EARTH_RADIUS_KM, haversine_km
 from marketmart.sources.raw import _union
 
-# Cell edges of the search for near places, as parts of the earth's radius: 25 km, then 4 times as far
+# Cell edges of the search for near places, as parts of the earth's radius: 0.1 km, then 4 times as far
 # in every step.  The last one spans the earth.
-CELL_EDGES = [0.004 * 4 ** step for step in range(6)]
+CELL_EDGES = [0.004 * 4 ** step for step in range(-4, 6)]
+# The search begins with the largest cells that a site shares with at most so many of its category.
+SITES_PER_CELL = 4
 
 
 def plain_name(name: str) -> str:
@@ -57,20 +59,33 @@ def _with_position(places: DataFrame) -> DataFrame:
                          F.sin(lat).alias("z"))
 
 
+def _cell(edge: float | F.Column) -> list[F.Column]:
+    return [F.floor(F.col(c) / edge) for c in "xyz"]
+
+
+def _first_edge(sites: DataFrame) -> int:
+    """The place in ``CELL_EDGES`` of the cells to begin with, which are smaller where sites stand closer."""
+    crowds = (sites.select("category", "x", "y", "z", F.posexplode(F.lit(CELL_EDGES)).alias("step", "edge"))
+              .groupBy("step", "category", *_cell(F.col("edge"))).agg(F.count("*").alias("n"))
+              .groupBy("step").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd")))
+    return max((r.step for r in crowds.collect() if r.crowd <= SITES_PER_CELL), default=0)
+
+
 def nearest_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
     """For each place (place, category, lat, lng) the nearest site (site, category, lat, lng) of its
     category: place, category, site, distance_km.  Of equally near sites the smallest is taken.
 
     Space is cut into cells.  A place meets the sites of its own and the 26 cells around it; a site found
     within one cell edge is the nearest of all.  Only places without one go on to larger cells, so no place
-    is compared with all sites.  Places of a category without sites are left out.
+    is compared with all sites.  The least distance is found first and its site after that, since Spark
+    would sort all pairs to keep a site's text beside a distance.  Places of a category without sites are left out.
     """
     sites = write_and_read(_with_position(sites), "sites")
     pending = write_and_read(_with_position(places.join(sites.select("category").distinct(), "category", "left_semi")),
                              "places")
     found = []
-    for edge in CELL_EDGES:
-        cell = [F.floor(F.col(c) / edge) for c in "xyz"]
+    for edge in CELL_EDGES[_first_edge(sites):]:
+        cell = _cell(edge)
         around = [F.explode(F.sequence(c - 1, c + 1)) for c in cell]
         held = sites.select("category", "site", F.col("lat").alias("site_lat"), F.col("lng").alias("site_lng"),
                             *[c.alias(f"c{axis}") for c, axis in zip(cell, "xyz")])
@@ -81,7 +96,9 @@ def nearest_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
         occupied = held.select("cx", "cy", "cz").distinct()
         near = near.join(occupied, ["cx", "cy", "cz"]).select("place", "cx", "cy", "cz")
         km = haversine_km(F.col("lat"), F.col("lng"), F.col("site_lat"), F.col("site_lng"))
-        best = (pending.join(near, "place").join(held, ["category", "cx", "cy", "cz"])
+        pairs = lambda some: some.join(near, "place").join(held, ["category", "cx", "cy", "cz"])
+        least = write_and_read(pairs(pending).groupBy("place", "category").agg(F.min(km).alias("least")), "least_distances")
+        best = (pairs(pending.join(least, ["place", "category"])).where(km <= F.col("least") * (1 + 1e-12))
                 .groupBy("place", "category").agg(F.min(F.struct(km.alias("distance_km"), "site")).alias("best")))
         # slightly less than an edge, for rounding
         reach = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, edge / 2)) * (1 - 1e-9) if edge < 2 else math.inf

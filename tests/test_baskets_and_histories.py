@@ -84,6 +84,18 @@ def test_nearest_sites_equal_a_full_comparison(spark):
             assert abs(distance - min(far.values())) < 1e-6 and abs(far[site] - distance) < 1e-6
 
 
+def test_crowded_sites_are_sought_in_smaller_cells(spark):
+    """Made-up sites over a country and within one town: few of them share a cell in either case."""
+    rng = random.Random(4)
+    for spread in (20, 0.05):
+        sites = places._with_position(spark.createDataFrame(
+            [("a", f"s{i}", -20 + rng.random() * spread, -50 + rng.random() * spread) for i in range(500)],
+            "category string, site string, lat double, lng double"))
+        edge = places.CELL_EDGES[places._first_edge(sites)]
+        cells = sites.groupBy(*places._cell(edge)).count().collect()
+        assert sum(r["count"] ** 2 for r in cells) <= places.SITES_PER_CELL * 500
+
+
 def test_order_documents_hold_every_line_once(spark, scratch):
     folder = os.path.join(scratch, "documents")
     found = {r.order_id: r for r in jobs.export_order_documents(spark, sample("odd"), folder).collect()}
