@@ -63,7 +63,8 @@ class TableSet:
         """Store rows in a new folder, which belongs to no table until a release names it."""
         folder = uuid.uuid4().hex
         _written_here.add(f"{self.root}/data/{folder}")
-        rows.write.parquet(f"{self.root}/data/{folder}")
+        # ids fill most of the tables; zstd stores them in a third less than Spark's default
+        rows.write.option("compression", "zstd").parquet(f"{self.root}/data/{folder}")
         return folder
 
     def publish(self, changes: Mapping[str, Sequence[str]]) -> int:
