@@ -34,6 +34,7 @@ from marketmart.llm.words import digest_words, list_words, mix, run_hashes
 
 WINDOW = 13
 SLICE_BYTES = 2 << 20  # bounds the memory of a task, which is about 20 times as much
+PART_EDGES = 1 << 18  # edges put in order at once
 LAST_ID = (1 << 63) - 1
 EDGES = "share int, slice long, hashes binary, places binary, ids binary, versions binary, firsts binary"
 COPIES = "slice long, places binary, ids binary, versions binary, firsts binary"
@@ -94,34 +95,52 @@ def _edges(window: int, shares: int):
                 share = (hashes >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)
                 order = np.argsort(share, kind="stable")
                 bounds = np.searchsorted(share[order], np.arange(shares + 1))
-                rows += [(s, name, hashes[order[a:b]].tobytes(), _pack(at[order[a:b]]), *shared)
+                found_by = (shared[0], None, shared[2])  # versions are needed once a slice only
+                rows += [(s, name, hashes[order[a:b]].tobytes(), _pack(at[order[a:b]]), *found_by)
                          for s, (a, b) in enumerate(itertools.pairwise(bounds.tolist())) if b > a]
                 yield from _table(rows, EDGES).to_batches(max_chunksize=256)
+        pa.default_memory_pool().release_unused()  # the process goes on to other tasks
     return run
 
 
+def _mark_copies(hashes: list[np.ndarray], ids: list[np.ndarray]) -> list[np.ndarray]:
+    """Which entries have a larger id than another copy in any of the arrays.
+
+    Ordering entries takes many times their memory, so it is done for one part of the hashes
+    after the other.
+    """
+    parts = np.uint64(sum(map(len, hashes)) // PART_EDGES + 1)
+    copies = [np.zeros(len(h), dtype=bool) for h in hashes]
+    for part in range(int(parts)):
+        at = [np.flatnonzero(h % parts == part) for h in hashes]
+        order, later = _later_copies(np.concatenate([h[a] for h, a in zip(hashes, at)]),
+                                     np.concatenate([d[a] for d, a in zip(ids, at)]))
+        found = np.zeros(len(order), dtype=bool)
+        found[order[later]] = True
+        for mine, a, f in zip(copies, at, np.split(found, np.cumsum([*map(len, at)])[:-1])):
+            mine[a] = f
+    return copies
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Later copies among all edges of one share of the hash range, by slice."""
     hashes, ids, places, rows = [], [], [], []
-    for row in table.to_pylist():
-        if row["hashes"] is None:  # what the slice has settled, and its documents
+    for batch in table.to_batches(max_chunksize=1):
+        if batch.column("hashes").null_count:  # what the slice has settled, and its documents
+            row = batch.to_pylist()[0]
             rows.append(tuple(row[c] for c in ("slice", "places", "ids", "versions", "firsts")))
             continue
-        at = _unpack(row["places"])
+        data = {c: batch.column(c)[0].as_buffer() for c in ("hashes", "places", "ids", "firsts")}
+        at = _unpack(data["places"])
         # a text without words begins where the next one does: take the last that begins there
-        doc = np.searchsorted(_unpack(row["firsts"]), at, side="right") - 1
-        hashes.append(np.frombuffer(row["hashes"], np.uint64))
-        ids.append(_unpack(row["ids"])[doc])
-        places.append((row["slice"], at))
+        doc = np.searchsorted(_unpack(data["firsts"]), at, side="right") - 1
+        hashes.append(np.frombuffer(data["hashes"], np.uint64))
+        ids.append(_unpack(data["ids"])[doc])
+        places.append((batch.column("slice")[0].as_py(), data["places"]))
     if hashes:
-        order, later = _later_copies(np.concatenate(hashes), np.concatenate(ids))
-        copies = np.zeros(len(order), dtype=bool)
-        copies[order[later]] = True
-        end = 0
-        for name, at in places:
-            mine, end = copies[end:end + len(at)], end + len(at)
+        for (name, packed), mine in zip(places, _mark_copies(hashes, ids)):
             if mine.any():
-                rows.append((name, _pack(at[mine]), None, None, None))
+                rows.append((name, _pack(_unpack(packed)[mine]), None, None, None))
     return _table(rows, COPIES)
 
 

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +117,21 @@ def test_a_line_repeated_in_most_rows_is_split_and_whole(spark):
     for r in suffix_dedup.repeated_spans(docs).collect():
         covered[r.doc_id].update(range(r.begin, r.end))
     assert covered[0] == set(range(12, 480)) and all(covered[i] == set(range(480)) for i in range(1, 60))
+
+
+def test_comparing_edges_takes_little_more_memory_than_the_edges():
+    rng, count, rows = np.random.default_rng(3), 1 << 18, []
+    for name in range(8):  # made-up slices of one document each; half of their edges are shared
+        hashes = np.concatenate([np.arange(count // 2), rng.integers(1 << 40, 1 << 62, count // 2)]).astype(np.uint64)
+        places, one = (substring_dedup._pack(x) for x in (np.arange(count), np.array([name])))
+        rows.append((0, name, hashes.tobytes(), places, one, None, substring_dedup._pack(np.array([0]))))
+    table = substring_dedup._table(rows, substring_dedup.EDGES)
+    tracemalloc.start()
+    try:
+        found = substring_dedup._compare(table).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [r["slice"] for r in found] == [*range(1, 8)]
+    assert all((substring_dedup._unpack(r["places"]) == np.arange(count // 2)).all() for r in found)
+    assert peak < 40 * 8 * count
