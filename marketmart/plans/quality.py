@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart import functions as mf
+from marketmart.functions.packing import pack_text, unpack_text
 from marketmart.operators.frames import write_and_read
 from marketmart.schemas import ORDER_TIMES, SOURCE_COLUMNS
 
@@ -215,20 +216,22 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns have no texts and other columns no numbers.
 
     Values are counted within each task first, so a value that fills a column sends one row
-    a task; the second step reads distinct values only.
+    a task; the second step reads distinct values only.  Values travel packed, as most are ids.
     """
     counted, columns = [], []
     for table, df in tables.items():
-        entries = []
-        for name, kind in df.dtypes:
+        entries, own = [], len(columns)
+        for at, (name, kind) in enumerate(df.dtypes):
             value = F.col(f"`{name}`")
             if kind in ("double", "float"):
                 value = F.when(value == 0, F.lit(0.0)).when(~F.isnan(value), value)
             columns.append((table, name, kind in NUMBER_TYPES or kind.startswith("decimal"), None, 0))
-            entries.append(F.struct(F.lit(name).alias("column_name"), F.lit(columns[-1][2]).alias("is_number"),
-                                    value.cast("string").alias("value")))
-        counted.append(df.select(F.explode(F.array(*entries)).alias("e")).select(F.lit(table).alias("table_name"), "e.*")
-                       .groupBy("table_name", "column_name", "is_number", "value").agg(F.count(F.lit(1)).alias("n")))
+            entries.append(F.struct(F.lit(at).alias("at"), pack_text(value.cast("string")).alias("value")))
+        of_column = lambda i: F.array(*[F.lit(c[i]) for c in columns[own:]])[F.col("at")]
+        counted.append(df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+                       .groupBy("at", "value").agg(F.count(F.lit(1)).alias("n"))
+                       .select(F.lit(table).alias("table_name"), of_column(1).alias("column_name"),
+                               of_column(2).alias("is_number"), unpack_text(F.col("value")).alias("value"), "n"))
     # a count of 0 for each column, so that those of empty tables have a row
     listed = next(iter(tables.values())).sparkSession.createDataFrame(
         columns, "table_name string, column_name string, is_number boolean, value string, n bigint")

@@ -80,8 +80,10 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], databas
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    # ids fill most of the tables; zstd stores them in a third less than Spark's default
+    options = {"compression": "zstd"} if fmt == "parquet" else {}
     for name in STAR_TABLES:
-        (tables[name].write.mode("overwrite").format(fmt)
+        (tables[name].write.mode("overwrite").format(fmt).options(**options)
          .option("path", f"{location}/{name}").saveAsTable(f"`{database}`.`{name}`"))
     parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in STAR_TABLES]

@@ -9,10 +9,13 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketmart import jobs
+from marketmart.functions import packing
 from marketmart.plans import quality
-from marketmart.schemas import LINE_TABLES, LOGICAL_SOURCES, SOURCE_COLUMNS
+from marketmart.plans.star import Star
+from marketmart.schemas import LINE_TABLES, LOGICAL_SOURCES, SOURCE_COLUMNS, STAR_TABLES
 from marketmart.sources import raw
 from conftest import sample
 
@@ -215,3 +218,26 @@ def test_profile_of_special_numbers_and_no_rows(spark):
         {"numbers": numbers, "none": spark.createDataFrame([], "t string")}).collect()}
     assert got == {"numbers": (5, 2, 0, 2, 0.0, 2.5, None, None, None, 2),
                    "none": (0, 0, 0, 0, None, None, None, None, None, 0)}
+
+
+def test_packed_texts_come_back_and_stay_apart(spark):
+    digits = "0123456789abcdef" * 2  # made up, as are the others
+    texts = [digits, digits.upper(), digits + "_1", digits + "_é", digits[1:], digits[1:] + "\n", "x" + digits, "", " ", None,
+             "2021-01-31 08:15:00", "2021-01-31 08:15:00\n", "2021-01-31", "20210131081500", "é\x01", "\x00", "\x02"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", packing.pack_text(F.col("t")).alias("p")).select("*", packing.unpack_text(F.col("p")).alias("u"))
+    got = rows.collect()
+    assert [r.u for r in got] == [r.t for r in got] == texts
+    assert len({None if r.p is None else bytes(r.p) for r in got}) == len(texts)
+    assert [len(got[i].p) for i in (0, 10)] == [17, 8]
+
+
+def test_profiles_and_star_tables_shuffle_ids_at_half_their_length(spark):
+    sources = raw.Sources(spark, sample("sf0.001"))
+    packed = Star({t: packing.pack_columns(rows) for t, rows in sources.items()})
+    for t in STAR_TABLES:
+        lean = packing.unpack_columns(packed.table(t))
+        assert lean.schema.simpleString() == Star(sources).table(t).schema.simpleString(), t
+        assert Counter(map(tuple, lean.collect())) == Counter(map(tuple, Star(sources).table(t).collect())), t
+    plan = quality.profile_columns({"sellers": sources["sellers"]})._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(" in plan
