@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from marketmart import functions as mf
+from marketmart.functions.packing import pack_columns, unpack_columns
 from marketmart.plans import star
 from marketmart.schemas import LINE_TABLES, STAR_TABLES, source_schema, star_schema
 from marketmart.sources.raw import _union
@@ -73,7 +74,7 @@ class StarRefresh:
         rows = self.store.read_folders(folders, star_schema(name).add("run", LongType()))
         if len(folders) > 1:
             newest = F.max("run").over(Window.partitionBy(KEYS[name][0]))
-            rows = rows.withColumn("newest", newest).where("run = newest")
+            rows = unpack_columns(pack_columns(rows).withColumn("newest", newest).where("run = newest"))
         return rows.select(*columns.fieldNames())
 
     def ingest(self, batch: Mapping[str, DataFrame], name: str) -> bool:
@@ -99,20 +100,20 @@ class StarRefresh:
         """The rows that a full build over ``sources`` gives for the keys."""
         key, tables = KEYS[name]
         limited = {t: _with_key(sources[t], key).join(keys, key, "left_semi") for t in tables}
-        return star.Star({**sources, **limited}).table(name)
+        return unpack_columns(star.Star({**sources, **limited}).table(name))
 
     def apply(self) -> DataFrame:
         """Merge all recorded but unmerged lines into the star tables; rows per table."""
         known = self.store.folders()
-        new = {t: self.store.read_folders(known[f"new/{t}"], source_schema(t))
+        new = {t: pack_columns(self.store.read_folders(known[f"new/{t}"], source_schema(t)))
                for t in [*LINE_TABLES, *LOOKUPS] if known.get(f"new/{t}")}
         if new:
-            sources = {t: self.lines(t) for t in [*LINE_TABLES, *LOOKUPS]}
+            sources = {t: pack_columns(self.lines(t)) for t in [*LINE_TABLES, *LOOKUPS]}
             run = F.lit(max(self.store.releases())).cast("bigint").alias("run")
             changes: dict[str, Sequence[str]] = {f"new/{t}": [] for t in new}
             for name in STAR_TABLES:
                 if any(t in new and dependent == name for t, dependent in LOOKUPS.items()):
-                    changes[name] = [self.store.write(star.Star(sources).table(name).select("*", run))]
+                    changes[name] = [self.store.write(unpack_columns(star.Star(sources).table(name)).select("*", run))]
                 elif name in ("dim_date", "dim_time"):
                     if "shop_orders" in new:
                         rows = star.Star({"shop_orders": new["shop_orders"]}).table(name)

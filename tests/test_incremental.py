@@ -104,3 +104,13 @@ def test_erased_people_leave_no_rows(spark, scratch):
     assert counts["dim_customer"][0] > counts["dim_customer"][1]
     stored = {f for folders in refresh.store.folders().values() for f in folders}
     assert set(os.listdir(f"{scratch}/data")) == stored
+
+
+def test_refresh_shuffles_ids_at_half_their_length(spark, scratch):
+    refresh, orders = StarRefresh(spark, scratch), Star(raw.Sources(spark, sample("sf0.001"))).dim_order
+    runs = [refresh.store.write(orders.withColumn("run", F.lit(n).cast("bigint"))) for n in (1, 2)]
+    refresh.store.publish({"dim_order": runs})
+    table = refresh.table("dim_order")
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(" in plan.split("Window", 1)[1]  # below the window, and so before its shuffle
+    assert _rows(table) == _rows(orders)
